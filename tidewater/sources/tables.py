@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -25,20 +23,27 @@ def table_schema(spark: SparkSession, base_dir: str, name: str) -> T.StructType:
 def stream_table(
     spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Incremental scan of a table: each file is read once per checkpoint.
+    """Incremental scan of table ``name`` in ``base_dir``; see :func:`stream_path`."""
+    return stream_path(spark, table_path(base_dir, name), max_files_per_trigger)
+
 
-    The folder may hold other tables; a glob filter keeps only files of this
-    one (``<name>.parquet`` itself or part files inside a ``<name>.parquet``
-    folder). The schema is taken from the stored files, never inferred per batch.
+def stream_path(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Incremental scan of Parquet data at ``path``: each file is read once per checkpoint.
+
+    ``path`` may be a folder of part files or a single file; a file is streamed
+    from its folder with a glob filter, since a file stream needs a folder. The
+    schema is taken from the stored files, never inferred per batch.
     """
-    schema = table_schema(spark, base_dir, name)
-    path = table_path(base_dir, name)
+    from tidewater.sources.files import is_dir
+
+    schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path.replace("file:", "")):
+    if is_dir(spark, path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
+    folder, _, file_name = path.rstrip("/").rpartition("/")
+    return reader.option("pathGlobFilter", file_name).parquet(folder)
 
 
 def ensure_schema(spark: SparkSession, schema: str, location: str, comment: str) -> None:
