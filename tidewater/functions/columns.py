@@ -114,9 +114,3 @@ def round_cents_half_even(x: str | Column) -> Column:
     """Round to 2 places the way a float library does: ``rint(x * 100) / 100``."""
     return F.rint(_col(x) * 100) / 100
 
-
-def json_field_is_string(json_text: str | Column, field: str) -> Column:
-    """True when top-level ``field`` of a JSON object is a JSON string value."""
-    parsed = F.try_parse_json(_col(json_text))
-    kind = F.schema_of_variant(F.variant_get(parsed, f"$.{field}", "variant"))
-    return kind == "STRING"
