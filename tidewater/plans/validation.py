@@ -28,6 +28,7 @@ CUSTOMER_RAW_CONTRACT = (
 )
 
 BRONZE_TABLES = ("customer_raw", "lineitem_raw", "partsupp_raw")
+OFFERS_PER_PART = 4
 
 
 def revenue_reconciliation(lineitem: DataFrame, mart: DataFrame) -> DataFrame:
@@ -126,6 +127,26 @@ def column_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.column_profile(read_table(spark, tables_dir, "accidents"))
 
 
+def expected_bronze_sizes(spark: SparkSession, tables_dir: str) -> dict[str, int]:
+    """Expected bronze sizes from the source system: one row per source customer
+    and line, and four supplier offers per part (the TPC-H cardinality rule).
+
+    Bronze tables above these sizes hold extra versions or copies; below them,
+    missed loads.
+    """
+    counts = {t: read_table(spark, tables_dir, t).count() for t in ("customer", "lineitem", "part")}
+    return {
+        "customer_raw": counts["customer"],
+        "lineitem_raw": counts["lineitem"],
+        "partsupp_raw": OFFERS_PER_PART * counts["part"],
+    }
+
+
+def volume_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    expected = expected_bronze_sizes(spark, tables_dir)
+    return V.volume_check({t: read_table(spark, tables_dir, t) for t in expected}, expected)
+
+
 def revenue_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = {n: read_table(spark, tables_dir, n) for n in ("lineitem", "orders", "customer", "nation", "region")}
     mart = gold.monthly_revenue_by_region(t["lineitem"], t["orders"], t["customer"], t["nation"], t["region"])
@@ -223,3 +244,13 @@ SELECT '{CHECKED_REGION}' AS region, DATE '{CHECKED_MONTH.isoformat()}' AS month
        d.v AS detail_revenue, CAST(g.v - d.v AS DECIMAL(38,4)) AS difference
 FROM g, d
 """
+
+VOLUME_CHECK_SQL = """
+WITH c AS (
+  SELECT 'customer_raw' AS table_name, (SELECT count(*) FROM customer_raw) AS a, (SELECT count(*) FROM customer) AS e
+  UNION ALL SELECT 'lineitem_raw', (SELECT count(*) FROM lineitem_raw), (SELECT count(*) FROM lineitem)
+  UNION ALL SELECT 'partsupp_raw', (SELECT count(*) FROM partsupp_raw), 4 * (SELECT count(*) FROM part))
+SELECT table_name, CAST(a AS BIGINT) AS actual_rows, CAST(e AS BIGINT) AS expected_rows,
+       CAST(a - e AS BIGINT) AS difference, a = e AS matches
+FROM c
+"""
