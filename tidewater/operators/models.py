@@ -84,21 +84,23 @@ def elbow_curve(
     """``(k, within-cluster sum of squares)`` for each k.
 
     k = 1 is computed exactly from the variances (MLlib needs k >= 2). The
-    assembled vectors are persisted across the fits, since every k-means
-    round reads them again.
+    feature columns and their vectors are persisted across the fits, since
+    every k-means round and every cost pass reads them again.
     """
-    vectors = assemble(df.select(*columns), columns).select(FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
+    points = df.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = assemble(points, columns).select(FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         out = []
         for k in ks:
             if k == 1:
-                out.append((1, single_cluster_cost(df, columns)))
+                out.append((1, single_cluster_cost(points, columns)))
             else:
                 centres = fit_centres(vectors, k, seed, max_iter)
-                out.append((k, within_cluster_cost(df, columns, centres)))
+                out.append((k, within_cluster_cost(points, columns, centres)))
         return out
     finally:
         vectors.unpersist()
+        points.unpersist()
 
 
 def fit_principal_components(
