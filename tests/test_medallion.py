@@ -108,3 +108,45 @@ def test_valid_lines_sample_rows_are_clean_rows(spark, sf01):
     assert len(rows) == 10
     clean = M.clean_table(spark.read.parquet(os.path.join(sf01, "lineitem_raw.parquet")), "lineitem")
     assert sample.exceptAll(clean).count() == 0
+
+
+def test_refresh_logs_one_event_per_batch_with_every_source_row(spark, sf001, scratch_dir):
+    layout = M.Layout(f"{scratch_dir}/events")
+    M.medallion_refresh(spark, sf001, layout, FIXED)
+    log = spark.read.parquet(layout.events())
+    bronze = {r.table_name: r.rows for r in log.where("layer = 'bronze'").groupBy("table_name").agg(
+        F.sum("num_input_rows").alias("rows")).collect()}
+    for t in ("customer", "orders", "lineitem", "part", "supplier", "nation", "region"):
+        assert bronze[f"{t}_raw"] == spark.read.parquet(f"{sf001}/{t}.parquet").count()
+    assert log.select("run_id", "batch_id").distinct().count() == log.count()
+
+
+def test_recent_events_are_the_newest_first(spark):
+    from tidewater.streaming.events import EVENT_SCHEMA, recent_events
+
+    base = dt.datetime(2026, 1, 1)
+    # Made-up progress events: two layers, distinct times.
+    rows = [(base + dt.timedelta(minutes=i), "bronze" if i % 2 else "silver", f"t{i}", "run", i, i, 1, "{}")
+            for i in range(250)]
+    log = spark.createDataFrame(rows, EVENT_SCHEMA)
+    top = recent_events(log, n=100).collect()
+    assert [r.batch_id for r in top] == list(range(249, 149, -1))
+    only_silver = recent_events(log, layer="silver", n=5).collect()
+    assert [r.batch_id for r in only_silver] == [248, 246, 244, 242, 240]
+
+
+def test_table_inventory_reports_missing_and_misnamed_tables(spark, scratch_dir):
+    from tidewater.operators.validation import table_inventory
+
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS inv_a LOCATION '{scratch_dir}/inv_a'")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS inv_b LOCATION '{scratch_dir}/inv_b'")
+    for name in ("x_raw", "y_raw", "Odd"):
+        spark.range(1).write.mode("overwrite").parquet(f"{scratch_dir}/tbl_{name}")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS inv_a.{name} USING parquet LOCATION '{scratch_dir}/tbl_{name}'")
+    spark.range(1).createOrReplaceTempView("inv_view_raw")
+    out = {r.layer: r for r in table_inventory(
+        spark, {"inv_a": ["x_raw", "z_raw"], "inv_b": []}, {"inv_a": r"^[a-z_]+_raw$", "inv_b": ".*"}
+    ).collect()}
+    assert (out["inv_a"].table_count, out["inv_a"].named_ok) == (3, 2)
+    assert out["inv_a"].missing_tables == ["z_raw"] and not out["inv_a"].passed
+    assert out["inv_b"].table_count == 0 and out["inv_b"].passed

@@ -143,3 +143,51 @@ def read_back_counts(spark: SparkSession, outputs: Mapping[str, tuple[str, str]]
         )
     return _union(parts)
 
+
+
+def table_inventory(spark: SparkSession, expected: Mapping[str, Sequence[str]], patterns: Mapping[str, str]) -> DataFrame:
+    """Per catalog schema: its tables, how many follow the naming pattern, and
+    which expected tables are missing.
+
+    ``expected`` maps each schema to the table names it must hold and
+    ``patterns`` each schema to a regular expression its table names must
+    match. Temporary views are not tables and are left out. Only catalog
+    metadata is read, never table rows.
+    """
+    listed = _union(
+        [
+            spark.sql(f"SHOW TABLES IN {schema}").where(~F.col("isTemporary")).select(
+                F.lit(schema).alias("layer"), F.col("tableName").alias("table_name")
+            )
+            for schema in expected
+        ]
+    )
+    pattern = F.lit(None).cast("string")
+    for schema, regex in patterns.items():
+        pattern = F.when(F.col("layer") == schema, F.lit(regex)).otherwise(pattern)
+    found = listed.groupBy("layer").agg(
+        F.count(F.lit(1)).cast("bigint").alias("table_count"),
+        F.count_if(F.regexp_like("table_name", pattern)).cast("bigint").alias("named_ok"),
+    )
+    wanted = spark.createDataFrame(
+        [(schema, name) for schema, names in expected.items() for name in names], "layer string, table_name string"
+    )
+    missing = wanted.join(listed, ["layer", "table_name"], "left_anti").groupBy("layer").agg(
+        F.sort_array(F.collect_list("table_name")).alias("missing_tables")
+    )
+    layers = spark.createDataFrame([(schema,) for schema in expected], "layer string")
+    return (
+        layers.join(found, "layer", "left")
+        .join(missing, "layer", "left")
+        .select(
+            "layer",
+            F.coalesce("table_count", F.lit(0).cast("bigint")).alias("table_count"),
+            F.coalesce("named_ok", F.lit(0).cast("bigint")).alias("named_ok"),
+            F.coalesce("missing_tables", F.array().cast("array<string>")).alias("missing_tables"),
+        )
+        .withColumn(
+            "passed",
+            (F.size("missing_tables") == 0) & (F.col("named_ok") == F.col("table_count")),
+        )
+        .orderBy("layer")
+    )

@@ -20,7 +20,9 @@ from tidewater.operators import quality as Q
 from tidewater.operators.cleaning import INGEST_TS, trim_columns
 from tidewater.plans import gold
 from tidewater.sources.tables import ensure_schema, read_table, register_table, stream_path, stream_table
-from tidewater.streaming.clean import clean_rows, clean_to_silver
+from tidewater.streaming.clean import clean_rows, clean_to_silver, rule_metrics
+from tidewater.operators.validation import table_inventory
+from tidewater.streaming.events import append_events, progress_events, recent_events
 from tidewater.streaming.ingest import ingest_to_bronze
 from tidewater.streaming.upsert import Snapshot, latest_per_key, upsert_stream
 from tidewater.workspace import run_dir
@@ -73,6 +75,9 @@ class Layout:
     def rule_metrics(self) -> str:
         return f"{self.root}/_metrics/silver_rules"
 
+    def events(self) -> str:
+        return f"{self.root}/_events"
+
     def schema_location(self, layer: str) -> str:
         return f"{self.root}/{layer}.db"
 
@@ -98,13 +103,14 @@ def refresh_bronze(
     ingest_ts = ingest_ts or _dt.datetime.now(_dt.timezone.utc)
     out = {}
     for t in tables:
-        ingest_to_bronze(
+        query = ingest_to_bronze(
             stream_table(spark, sources_dir, t),
             f"{SOURCE_CATALOG}.{t}",
             layout.bronze(t),
             layout.checkpoint("bronze", t),
             ingest_ts,
         )
+        append_events(spark, layout.events(), progress_events(query, "bronze", f"{t}_raw"))
         out[t] = register_table(spark, f"bronze.{t}_raw", layout.bronze(t), f"Raw {t} rows, appended per load")
     return out
 
@@ -116,13 +122,16 @@ def refresh_silver_table(spark: SparkSession, layout: Layout, table: str, raw_pa
     if spec.upsert_keys:
         trimmed = trim_columns(stream, spec.trimmed)
         snapshot = Snapshot(spark, layout.silver(table), spec.upsert_keys, INGEST_TS)
-        upsert_stream(trimmed, snapshot, layout.checkpoint("silver", table))
+        query = upsert_stream(trimmed, snapshot, layout.checkpoint("silver", table))
+        append_events(spark, layout.events(), progress_events(query, "silver", f"{table}_clean"))
         version = snapshot.latest_version()
         register_table(spark, f"silver.{table}_clean", snapshot.version_path(version), f"Current {table} rows, one per key")
         return []
-    metrics = clean_to_silver(
+    query = clean_to_silver(
         stream, spec.trimmed, spec.rules, layout.silver(table), layout.checkpoint("silver", table), f"{table}_rules"
     )
+    append_events(spark, layout.events(), progress_events(query, "silver", f"{table}_clean"))
+    metrics = rule_metrics(query, f"{table}_rules")
     register_table(spark, f"silver.{table}_clean", layout.silver(table), f"{table} rows passing every rule")
     if metrics:
         rows = [(table, m["batch_id"], json.dumps({k: v for k, v in m.items() if k != "batch_id"})) for m in metrics]
@@ -296,6 +305,33 @@ def medallion_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return medallion_refresh(spark, tables_dir, Layout(run_dir(spark, "medallion")))
 
 
+# Table names each layer must follow: ``<table>_raw`` in bronze, ``<table>_clean`` in silver.
+LAYER_PATTERNS = {"bronze": r"^[a-z0-9_]+_raw$", "silver": r"^[a-z0-9_]+_clean$", "gold": r"^[a-z0-9_]+$"}
+
+
+def expected_tables(sources: Sequence[str]) -> dict[str, list[str]]:
+    """The tables a refresh of ``sources`` writes, per layer."""
+    return {
+        "bronze": [f"{t}_raw" for t in sources],
+        "silver": [f"{t}_clean" for t in sources],
+        "gold": list(MARTS),
+    }
+
+
+def table_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh all layers, then check each layer's tables exist and are named by its pattern."""
+    medallion_refresh(spark, tables_dir, Layout(run_dir(spark, "table_inventory")))
+    sources = [t for t in TABLE_ORDER if _has_table(spark, tables_dir, t)]
+    return table_inventory(spark, expected_tables(sources), LAYER_PATTERNS)
+
+
+def recent_run_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh all layers, then list the newest 100 micro-batch events of the run log."""
+    layout = Layout(run_dir(spark, "run_events"))
+    medallion_refresh(spark, tables_dir, layout)
+    return recent_events(spark.read.parquet(layout.events()), n=100)
+
+
 def valid_lines_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten clean order lines for a quick look (the scan stops once ten are found)."""
     return clean_table(read_table(spark, tables_dir, "lineitem_raw"), "lineitem").limit(10)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators.cleaning import trim_columns
 from tidewater.operators.quality import Rules, observe_rules, quality_gate
@@ -27,16 +28,22 @@ def clean_to_silver(
     target_path: str,
     checkpoint_path: str,
     metrics_name: str,
-) -> list[dict]:
-    """Run one refresh of a clean table and return per-batch rule metrics.
+) -> StreamingQuery:
+    """Run one refresh of a clean table and return the finished query.
 
-    Each metrics entry holds ``batch_id``, ``tested`` and ``passed__<rule>``
-    counts, taken before the gate so that every rule sees every row.
+    The per-rule counts of each batch are observed under ``metrics_name``,
+    before the gate so that every rule sees every row; :func:`rule_metrics`
+    reads them from the query.
     """
     trimmed_stream = trim_columns(raw_stream, trimmed)
     observed = observe_rules(trimmed_stream, rules, metrics_name) if rules else trimmed_stream
     query = start_append(quality_gate(observed, rules), target_path, checkpoint_path)
     query.awaitTermination()
+    return query
+
+
+def rule_metrics(query: StreamingQuery, metrics_name: str) -> list[dict]:
+    """Per-batch ``batch_id``, ``tested`` and ``passed__<rule>`` counts of a clean run."""
     metrics = []
     for progress in query.recentProgress:
         values = (progress.observedMetrics or {}).get(metrics_name)
