@@ -64,18 +64,34 @@ def single_cluster_cost(df: DataFrame, columns: Sequence[str]) -> float:
     return float(row["n"]) * sum(float(row[f"v{i}"] or 0.0) for i in range(len(columns)))
 
 
-def fit_centres(
+def fit_kmeans(
     vectors: DataFrame, k: int, seed: int, max_iter: int = 300, features: str = FEATURES
-) -> list[list[float]]:
-    """k-means centres, sorted in lexicographic order of their coordinates.
+) -> tuple[list[list[float]], float | None]:
+    """k-means centres, sorted in lexicographic order of their coordinates,
+    and the within-cluster sum of squares when the fit converged.
 
     Iterates until no centre moves (tolerance 0) or ``max_iter`` rounds, so
     a converged result is a fixed point: each centre is the mean of the rows
     nearest to it. Sorting makes cluster numbers independent of the
     initialisation order.
+
+    MLlib sums the squared distances in the pass that assigns rows to the
+    centres it is about to update. Once no centre moves, those are the final
+    centres, so the reported cost is exact; without convergence it belongs to
+    the previous centres and ``None`` is returned instead.
     """
     model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=0.0, featuresCol=features).fit(vectors)
-    return sorted([[float(x) for x in c] for c in model.clusterCenters()])
+    centres = sorted([[float(x) for x in c] for c in model.clusterCenters()])
+    summary = model.summary
+    converged = summary.numIter < max_iter
+    return centres, float(summary.trainingCost) if converged else None
+
+
+def fit_centres(
+    vectors: DataFrame, k: int, seed: int, max_iter: int = 300, features: str = FEATURES
+) -> list[list[float]]:
+    """The sorted centres of :func:`fit_kmeans`."""
+    return fit_kmeans(vectors, k, seed, max_iter, features)[0]
 
 
 def elbow_curve(
@@ -83,9 +99,11 @@ def elbow_curve(
 ) -> list[tuple[int, float]]:
     """``(k, within-cluster sum of squares)`` for each k.
 
-    k = 1 is computed exactly from the variances (MLlib needs k >= 2). The
-    feature columns and their vectors are persisted across the fits, since
-    every k-means round and every cost pass reads them again.
+    k = 1 is computed exactly from the variances (MLlib needs k >= 2). A
+    converged fit brings its own cost; otherwise one more aggregate measures
+    the rows against the final centres. The feature columns and their
+    vectors are persisted across the fits, since every k-means round reads
+    them again.
     """
     points = df.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
     vectors = assemble(points, columns).select(FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
@@ -95,8 +113,10 @@ def elbow_curve(
             if k == 1:
                 out.append((1, single_cluster_cost(points, columns)))
             else:
-                centres = fit_centres(vectors, k, seed, max_iter)
-                out.append((k, within_cluster_cost(points, columns, centres)))
+                centres, cost = fit_kmeans(vectors, k, seed, max_iter)
+                if cost is None:
+                    cost = within_cluster_cost(points, columns, centres)
+                out.append((k, cost))
         return out
     finally:
         vectors.unpersist()
