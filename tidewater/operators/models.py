@@ -11,8 +11,9 @@ whole-stage code generation and needs no vector column or Python.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -95,29 +96,43 @@ def fit_centres(
 
 
 def elbow_curve(
-    df: DataFrame, columns: Sequence[str], ks: Iterable[int], seed: int, max_iter: int = 300
+    df: DataFrame,
+    columns: Sequence[str],
+    ks: Iterable[int],
+    seed: int,
+    max_iter: int = 300,
+    parallelism: int = 4,
 ) -> list[tuple[int, float]]:
     """``(k, within-cluster sum of squares)`` for each k.
 
     k = 1 is computed exactly from the variances (MLlib needs k >= 2). A
     converged fit brings its own cost; otherwise one more aggregate measures
     the rows against the final centres. The feature columns and their
-    vectors are persisted across the fits, since every k-means round reads
-    them again.
+    vectors are persisted and materialised once, since every k-means round
+    reads them again.
+
+    The fits are independent, so up to ``parallelism`` of them are submitted
+    at once from driver threads (as MLlib's model selection does). Each
+    k-means round is a short job; running several side by side keeps the
+    executors busy between rounds. Every fit keeps its own seed, so results
+    do not depend on the order in which they finish.
     """
     points = df.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
     vectors = assemble(points, columns).select(FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def cost_at(k: int) -> tuple[int, float]:
+        if k == 1:
+            return 1, single_cluster_cost(points, columns)
+        centres, cost = fit_kmeans(vectors, k, seed, max_iter)
+        if cost is None:
+            cost = within_cluster_cost(points, columns, centres)
+        return k, cost
+
     try:
-        out = []
-        for k in ks:
-            if k == 1:
-                out.append((1, single_cluster_cost(points, columns)))
-            else:
-                centres, cost = fit_kmeans(vectors, k, seed, max_iter)
-                if cost is None:
-                    cost = within_cluster_cost(points, columns, centres)
-                out.append((k, cost))
-        return out
+        vectors.count()
+        ks = list(ks)
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(ks)))) as pool:
+            return list(pool.map(inheritable_thread_target(points.sparkSession)(cost_at), ks))
     finally:
         vectors.unpersist()
         points.unpersist()
