@@ -99,6 +99,60 @@ def global_rank(
     )
 
 
+# Groups whose per-task spans are broadcast to the numbering join; a table of
+# spans has at most one row per group plus one per task.
+BROADCAST_SPAN_ROWS = 1_000_000
+
+
+def number_within(df: DataFrame, group_col: str, *order: Column, number_col: str = "number") -> DataFrame:
+    """Add ``number_col`` = ``row_number() OVER (PARTITION BY group_col ORDER BY order) - 1``.
+
+    A window partitioned by the group sends each group to one task, so a group
+    with billions of rows would not fit. Here the rows are sorted globally by
+    ``(group_col, order)`` - a range-partitioned sort that splits large groups
+    over many tasks - and each row's number is its position inside its task
+    plus the rows of the same group held by earlier tasks:
+
+    1. the sorted rows get a task-local position from
+       ``monotonically_increasing_id`` and are checkpointed once, so the
+       positions do not change when later steps read them;
+    2. one row per (group, task) span gives the span's first position and row
+       count; spans of one group are added up in task order (a table of at
+       most one row per group plus one per task);
+    3. each row's number is the rows before its span plus its place in the span.
+
+    ``order`` should make the order total within a group, as for any
+    ``row_number``; ties are otherwise numbered in an arbitrary order.
+    """
+    spark = df.sparkSession
+    shared_root(spark)
+    low_bits = (1 << 33) - 1
+    tagged = (
+        df.orderBy(F.col(group_col).asc_nulls_first(), *order)
+        .withColumn("_id", F.monotonically_increasing_id())
+        .withColumn("_task", F.shiftright(F.col("_id"), 33))
+        .withColumn("_pos", F.col("_id").bitwiseAND(F.lit(low_bits)))
+        .drop("_id")
+        .checkpoint()
+    )
+    spans = tagged.groupBy(group_col, "_task").agg(
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_span_rows")
+    )
+    before = Window.partitionBy(group_col).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = spans.select(
+        group_col,
+        "_task",
+        "_first",
+        F.coalesce(F.sum("_span_rows").over(before), F.lit(0)).alias("_before"),
+    ).checkpoint()
+    if offsets.count() <= BROADCAST_SPAN_ROWS:
+        offsets = F.broadcast(offsets)
+    same_span = tagged[group_col].eqNullSafe(offsets[group_col]) & (tagged["_task"] == offsets["_task"])
+    joined = tagged.join(offsets, same_span)
+    number = (F.col("_before") + F.col("_pos") - F.col("_first")).alias(number_col)
+    return joined.select(*[tagged[c] for c in df.columns], number)
+
+
 def top_k(df: DataFrame, k: int, *order: Column) -> DataFrame:
     """First ``k`` rows by ``order`` (planned as a per-task top-k and a final merge)."""
     return df.orderBy(*order).limit(k)
