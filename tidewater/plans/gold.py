@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.columns import line_revenue, money, month_start, value_segment
 from tidewater.operators.relational import global_rank, top_k
 from tidewater.sources.tables import ensure_schema, publish_table, read_table
-from tidewater.workspace import run_dir
+from tidewater.workspace import run_dir, shared_root
 
 GOLD_SCHEMA = "gold"
 
@@ -106,11 +106,22 @@ def customer_lifetime_value(lineitem: DataFrame, orders: DataFrame, customer: Da
 
 def top_products(lineitem: DataFrame, part: DataFrame) -> DataFrame:
     """Every sold product with revenue, quantity, distinct orders and its
-    revenue rank over all products (ties share a rank)."""
-    per_part = lineitem.groupBy("l_partkey").agg(
-        F.sum(line_revenue()).cast("decimal(38,4)").alias("total_revenue"),
-        F.sum(money("l_quantity")).cast("decimal(28,2)").alias("total_quantity"),
-        F.count_distinct("l_orderkey").cast("bigint").alias("order_count"),
+    revenue rank over all products (ties share a rank).
+
+    The distinct order count is a second aggregate over (product, order)
+    groups rather than ``count(DISTINCT)`` beside the sums, which Spark would
+    plan by expanding every line once per aggregate kind. Both steps combine
+    map-side; a NULL order key forms a group that adds its revenue but is not
+    counted as an order.
+    """
+    per_order = lineitem.groupBy("l_partkey", "l_orderkey").agg(
+        F.sum(line_revenue()).alias("_revenue"),
+        F.sum(money("l_quantity")).alias("_quantity"),
+    )
+    per_part = per_order.groupBy("l_partkey").agg(
+        F.sum("_revenue").cast("decimal(38,4)").alias("total_revenue"),
+        F.sum("_quantity").cast("decimal(28,2)").alias("total_quantity"),
+        F.count("l_orderkey").cast("bigint").alias("order_count"),
     )
     products = per_part.join(
         part.select("p_partkey", "p_name", "p_type"), F.col("l_partkey") == F.col("p_partkey")
@@ -122,7 +133,10 @@ def top_products(lineitem: DataFrame, part: DataFrame) -> DataFrame:
         "total_quantity",
         "order_count",
     )
-    ranked = global_rank(products, "total_revenue", "revenue_rank", descending=True)
+    # The ranking reads the products twice (value counts, then the rank join);
+    # saving them once keeps the line aggregate to a single pass.
+    shared_root(products.sparkSession)
+    ranked = global_rank(products.checkpoint(), "total_revenue", "revenue_rank", descending=True)
     return ranked.select(
         "product_key", "product_name", "product_type", "total_revenue",
         "total_quantity", "order_count", "revenue_rank",
