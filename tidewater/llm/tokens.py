@@ -9,6 +9,7 @@ which proposals stand. Only the words that fail are merged rule by rule.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import json
 import os
@@ -24,11 +25,14 @@ from tidewater.llm.text import _BYTE_CODES, Prefixes, blocks, ranges
 
 #: How byte-level vocabularies split a text into words.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-KNOWN_WORDS = 500_000  # encoded words kept per task; beyond it the memory starts anew
+KNOWN_WORDS = 500_000  # encoded words kept in memory; beyond it they are gathered anew
 FEW = 64  # so few words are matched one by one
 SHORT = 64  # bytes of a word whose pairs are simply searched for the lowest rank
 NO_RANK = 1 << 60
 
+#: Encoded words per vocabulary; a worker process keeps them from task to task.
+_known_words: dict[str, dict[str, bytes]] = {}
+
 
 def _byte_letters() -> dict[str, int]:
     """The letters that byte-level vocabularies write for bytes: printable ones stand for themselves."""
@@ -42,6 +46,7 @@ class Vocabulary:
 
     def __init__(self, definition: dict):
         model, letters = definition["model"], _byte_letters()
+        self.name = hashlib.sha256(json.dumps(definition, sort_keys=True).encode()).hexdigest()
         to_bytes = lambda token: bytes(letters[c] for c in token)
         self.special = {t["content"]: t["id"] for t in definition["added_tokens"]}
         ids = {to_bytes(t): i for t, i in model["vocab"].items() if t not in self.special}
@@ -196,8 +201,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")") if vocabulary.special else None
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, bytes] = {s: np.array([i], np.int32).tobytes() for s, i in vocabulary.special.items()}
-        first = dict(known)
+        first = {s: np.array([i], np.int32).tobytes() for s, i in vocabulary.special.items()}
+        known = _known_words.setdefault(vocabulary.name, dict(first))
         for batch in batches:
             for block in blocks(batch["text"]):
                 data, split = block.data.tobytes(), []
@@ -209,7 +214,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                         split.append(WORD.findall(text))
                 new = list(set().union(*split) - known.keys())
                 if len(known) + len(new) > KNOWN_WORDS:
-                    known = dict(first)
+                    known.clear()
+                    known.update(first)
                     new = list(set().union(*split) - known.keys())
                 known.update(zip(new, vocabulary.encoded_words([w.encode() for w in new])))
                 ids = [b"".join(map(known.__getitem__, words)) for words in split]
