@@ -100,6 +100,11 @@ class Prefixes:
     def stretch(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self._sums[end] - self._sums[start]) * self._inverse[start])
 
+    def rolling(self, size: int) -> np.ndarray:
+        """The hashes of all stretches of ``size`` codes."""
+        n = max(len(self._sums) - size, 0)
+        return mix((self._sums[size : size + n] - self._sums[:n]) * self._inverse[:n])
+
 
 @dataclass
 class Words:
