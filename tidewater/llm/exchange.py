@@ -21,14 +21,16 @@ PACKED = "bucket int, docs binary, counts binary, places binary, keys binary"
 
 
 def distinct_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text``, the ``first_id`` of equal texts and their number ``copies``.
+    """``doc_id``, ``text``, whether an equal text has a smaller id (``copy``), and the number of equal texts (``copies``).
 
     Rows that repeat a ``doc_id`` count once, rows without one are left out.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).where("doc_id IS NOT NULL")
     digests = docs.select("doc_id", F.md5(F.col("text").cast("binary")).alias("digest"))
     groups = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count_distinct("doc_id").alias("copies"))
-    known = digests.join(groups, "digest").groupBy("doc_id").agg(F.min("first_id").alias("first_id"), F.max("copies").alias("copies"))
+    known = digests.join(groups, "digest").groupBy("doc_id").agg(
+        F.max(F.col("doc_id") != F.col("first_id")).alias("copy"), F.max("copies").alias("copies")
+    )
     return docs.dropDuplicates(["doc_id"]).join(known, "doc_id")
 
 

@@ -91,7 +91,7 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
                     "n_removed": pa.array(removed, pa.int64()), "text": pa.array(left, pa.string()),
                 })
 
-    first = texts.where("doc_id = first_id").select("doc_id", "text")
+    first = texts.where("NOT copy").select("doc_id", "text")
     repeated = marked(first.mapInArrow(anchors, PACKED), _again, "anchors")
     extended = first.join(repeated, "doc_id").mapInArrow(windows, PACKED)
     return texts.join(marked(extended, _again, "windows"), "doc_id", "left").mapInArrow(

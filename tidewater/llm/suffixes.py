@@ -221,14 +221,14 @@ def without_earlier(docs: DataFrame, length: int = 50) -> DataFrame:
                     "n_removed": pa.array(rows[0], pa.int64()), "n_spans": pa.array(rows[1], pa.int64()), "kept": pa.array(rows[2], pa.binary()),
                 })
 
-    first = texts.where("doc_id = first_id").select("doc_id", "text")
+    first = texts.where("NOT copy").select("doc_id", "text")
     settled = marked(first.mapInArrow(cut, PACKED), _settled, "settled")
     pieces = "bucket int, docs binary, hashes binary, starts binary, sizes binary, pieces binary"
     sorted_ = first.join(settled, "doc_id").mapInArrow(open_pieces, pieces).groupBy("bucket").applyInArrow(compare, "doc_id long, starts binary")
     starts = sorted_.groupBy("doc_id").agg(F.collect_list("starts").alias("starts"))
     return (
         texts.join(settled, "doc_id", "left").join(starts, "doc_id", "left")
-        .select("doc_id", "text", (F.col("doc_id") != F.col("first_id")).alias("copy"), "settled", "starts")
+        .select("doc_id", "text", "copy", "settled", "starts")
         .mapInArrow(kept, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     )
 
