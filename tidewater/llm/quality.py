@@ -142,23 +142,22 @@ def fit(docs: DataFrame, labels: DataFrame, most_rows: int = 5_000, hidden: int
     return Model(vectors, centre, scale, layers, _temperature(_forward(layers, x[cut:])[1], y[cut:]))
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """``doc_id`` and quality ``score`` (0 to 1, calibrated) of every whole text.
+def score(docs: DataFrame, model: Model, columns: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The given ``columns`` and the quality ``score`` (0 to 1, calibrated) of every row, by its whole ``text``.
 
     NULL and empty texts pool to the zero vector and are scored as such;
-    repeated rows are scored each, and other columns are ignored.
+    repeated rows are scored each.
     """
+    docs = docs.select(*columns, F.col("text").alias("_scored"))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch["text"]):
+            for block in blocks(batch["_scored"]):
                 pooled = _pool(*_word_ids(block), model.vectors)
-                yield pa.record_batch({
-                    "doc_id": batch["doc_id"].slice(block.first, block.rows),
-                    "score": pa.array(model.probability(pooled)),
-                })
+                rows = [batch[c].slice(block.first, block.rows) for c in range(len(columns))]
+                yield pa.record_batch([*rows, pa.array(model.probability(pooled))], [*columns, "score"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scored, "doc_id long, score double")
+    return docs.mapInArrow(scored, docs.select(*columns, F.lit(0.0).alias("score")).schema)
 
 
 def fitted_on_tables(spark: SparkSession, docs: DataFrame, tables: str) -> Model:

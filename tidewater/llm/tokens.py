@@ -254,6 +254,17 @@ def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return kept.mapInArrow(decoded, kept.select("*", F.lit(None).cast("string").alias("decoded")).schema)
 
 
+def with_digests(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``doc_id``, ``n_tokens`` and digests of the ``token_ids`` (decimal, joined by commas) and of their decoded text."""
+    return decode(tokens.select("doc_id", "token_ids"), vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        "token_ids",
+    )
+
+
 def token_round_trip(spark: SparkSession, tables: str, vocabulary: str | None = None) -> DataFrame:
     """Encode every document, decode the tokens again, and give digests of both.
 
@@ -262,9 +273,4 @@ def token_round_trip(spark: SparkSession, tables: str, vocabulary: str | None =
     """
     loaded = load(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
-    return decode(encode(docs, loaded).drop("text"), loaded).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
-    )
+    return with_digests(encode(docs, loaded), loaded).drop("token_ids")
