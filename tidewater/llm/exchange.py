@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.text import mix
+
 BUCKET_BYTES = 32 << 20  # of text whose hashes meet in one bucket
 PACKED = "bucket int, docs binary, counts binary, places binary, keys binary"
 
@@ -40,6 +42,17 @@ def bucket_count(docs: DataFrame) -> int:
     return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """The values with all their first bytes first, and so on: small integers then compress well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _from_planes(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    parts = [np.frombuffer(cell, np.uint8).reshape(size, -1).T for cell in column.to_pylist()]
+    return np.ascontiguousarray(np.concatenate(parts)).view(kind).ravel() if parts else np.zeros(0, kind)
+
+
 def packed(ids: np.ndarray, docs: np.ndarray, places: np.ndarray, keys: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Rows for ``PACKED``: key and place of entries whose rows ``docs`` (ascending) have the given ``ids``."""
     bucket = (keys >> np.uint64(32)) % np.uint64(buckets)
@@ -50,9 +63,9 @@ def packed(ids: np.ndarray, docs: np.ndarray, places: np.ndarray, keys: np.ndarr
         at = order[low:high]
         begins = np.flatnonzero(np.diff(docs[at], prepend=-1))
         rows["bucket"].append(int(bucket[at[0]]))
-        rows["docs"].append(ids[docs[at[begins]]].astype(np.int64).tobytes())
-        rows["counts"].append(np.diff(np.append(begins, len(at))).astype(np.int32).tobytes())
-        rows["places"].append(places[at].astype(np.int32).tobytes())
+        rows["docs"].append(_planes(ids[docs[at[begins]]].astype(np.int64)))
+        rows["counts"].append(_planes(np.diff(np.append(begins, len(at))).astype(np.int32)))
+        rows["places"].append(_planes(places[at].astype(np.int32)))
         rows["keys"].append(keys[at].tobytes())
     types = [pa.int32(), *[pa.binary()] * 4]
     return pa.record_batch([pa.array(v, t) for v, t in zip(rows.values(), types)], list(rows))
@@ -62,32 +75,55 @@ def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def by_document(ids: np.ndarray, values: np.ndarray) -> tuple[list[int], list[bytes]]:
-    """32-bit values gathered per document id."""
+def by_document(ids: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """Distinct document ids, and the 32-bit values of each."""
     order = np.argsort(ids, kind="stable")
     ids, values = ids[order], values[order].astype(np.int32)
-    bounds = np.append(np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1]))), len(ids)) if len(ids) else np.zeros(1, int)
-    return ids[bounds[:-1]].tolist(), [values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+    begins = np.flatnonzero(np.diff(ids, prepend=ids[:1] - 1))
+    return ids[begins], [values[a:b].tobytes() for a, b in zip(begins, np.append(begins[1:], len(ids)))]
+
+
+def dealt_by_document(ids: np.ndarray, values: np.ndarray, parts: int) -> pa.Table:
+    """Marks on their way to their documents: a row for each of ``parts`` ranges of hashed ids that has any."""
+    part = (mix(ids.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    begins = np.flatnonzero(np.diff(part[order], prepend=-1))
+    bounds = list(zip(begins, np.append(begins[1:], len(order))))
+    return pa.table({
+        "part": pa.array(part[order][begins], pa.int32()),
+        "docs": pa.array([ids[order[a:b]].astype(np.int64).tobytes() for a, b in bounds], pa.binary()),
+        "marks": pa.array([values[order[a:b]].astype(np.int32).tobytes() for a, b in bounds], pa.binary()),
+    })
+
+
+MARKS = "part int, docs binary, marks binary"
+
+
+def gathered(marks: DataFrame, name: str) -> DataFrame:
+    """One row per document with all its marks, packed in the column ``name``."""
+
+    def gather(table: pa.Table) -> pa.Table:
+        ids, values = by_document(_joined(table["docs"], np.int64), _joined(table["marks"], np.int32))
+        return pa.table({"doc_id": pa.array(ids), name: pa.array(values, pa.binary())})
+
+    return marks.groupBy("part").applyInArrow(gather, f"doc_id long, {name} binary")
 
 
-def marked(entries: DataFrame, choose: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]], name: str) -> DataFrame:
-    """``doc_id`` and a list ``name`` of packed marks, from what ``choose`` says about each bucket.
+def marked(entries: DataFrame, choose: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]], parts: int, name: str) -> DataFrame:
+    """``doc_id`` and packed marks ``name``, from what ``choose`` says about each bucket of ``entries``.
 
     ``choose`` gets the document ids, places and keys of all entries of a
     bucket and returns the entries to mark with their marks.
     """
 
     def decide(table: pa.Table) -> pa.Table:
-        ids = np.repeat(_joined(table["docs"], np.int64), _joined(table["counts"], np.int32))
-        at, marks = choose(ids, _joined(table["places"], np.int32), _joined(table["keys"], np.uint64))
-        docs, values = by_document(ids[at], marks)
-        return pa.table({"doc_id": pa.array(docs, pa.int64()), name: pa.array(values, pa.binary())})
+        ids = np.repeat(_from_planes(table["docs"], np.int64), _from_planes(table["counts"], np.int32))
+        at, marks = choose(ids, _from_planes(table["places"], np.int32), _joined(table["keys"], np.uint64))
+        return dealt_by_document(ids[at], marks, parts)
 
-    found = entries.groupBy("bucket").applyInArrow(decide, f"doc_id long, {name} binary")
-    return found.groupBy("doc_id").agg(F.collect_list(name).alias(name))
+    return gathered(entries.groupBy("bucket").applyInArrow(decide, MARKS), name)
 
 
 def marks_of(column: pa.Array, i: int) -> np.ndarray:
-    """The marks of row ``i`` of a column made by ``marked``."""
-    lists = column[i].as_py()
-    return np.frombuffer(b"".join(lists), np.int32).astype(np.int64) if lists else np.zeros(0, np.int64)
+    """The marks of row ``i`` of a column made by ``gathered``."""
+    return np.frombuffer(column[i].as_py() or b"", np.int32).astype(np.int64)

@@ -112,7 +112,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     n = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bounds = sorted(set(docs.approxQuantile("doc_id", [i / n for i in range(1, n)], 0.25 / n)))
-    dealer = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="place", outputCol="range")
+    dealer = Bucketizer(splits=[-math.inf, *(bounds or [0.0]), math.inf], inputCol="place", outputCol="range")
     id_ = F.coalesce("doc_id", F.lit(-(1 << 63)))
     ranged = dealer.transform(docs.withColumns({"id": id_, "place": id_.cast("double")})).withColumn("range", F.col("range").cast("int"))
     firsts = sorted((r.range, r.id) for r in ranged.groupBy("range").agg(F.max("id").alias("id")).collect())

@@ -92,9 +92,9 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
                 })
 
     first = texts.where("NOT copy").select("doc_id", "text")
-    repeated = marked(first.mapInArrow(anchors, PACKED), _again, "anchors")
+    repeated = marked(first.mapInArrow(anchors, PACKED), _again, buckets, "anchors")
     extended = first.join(repeated, "doc_id").mapInArrow(windows, PACKED)
-    return texts.join(marked(extended, _again, "windows"), "doc_id", "left").mapInArrow(
+    return texts.join(marked(extended, _again, buckets, "windows"), "doc_id", "left").mapInArrow(
         kept, "doc_id long, n_words long, n_removed long, text string"
     )
 

@@ -98,7 +98,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     queries = queries.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
     n_docs, n_blocks = docs.count(), -(-queries.count() // QUERIES_AT_ONCE)
-    length = docs.agg(F.avg(F.regexp_count("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+")))).first()[0] or 1.0
+    length = docs.agg(F.avg(F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+")))).first()[0] or 1.0
     answer = None
     for part in range(n_blocks):
         block = _gathered(queries.where(F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)) == part))

@@ -19,18 +19,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.exchange import PACKED, bucket_count, by_document, distinct_texts, marked, marks_of, packed
+from tidewater.llm.exchange import MARKS, PACKED, bucket_count, dealt_by_document, distinct_texts, gathered, marked, marks_of, packed
 from tidewater.llm.text import _BYTE_CODES, Block, Prefixes, blocks, covered, ranges
 
-SORTED_BYTES = 2 << 20  # suffixes sorted together, unless one hash has more
+SORTED_BYTES = 1 << 20  # suffixes sorted together, unless one hash has more
 
 
-def _names(*symbols: np.ndarray) -> np.ndarray:
-    """Numbers from 1 that order rows of symbols as the rows themselves."""
-    name = symbols[0]
+def _order(keys: np.ndarray) -> np.ndarray:
+    """The stable order of non-negative integers; key and place share one value where they fit, which sorts faster."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)) >> (63 - bits):
+        return np.argsort(keys, kind="stable")
+    return np.sort((keys << bits) | np.arange(len(keys))) & ((1 << bits) - 1)
+
+
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    """Numbers from 1 that are equal and ordered as the keys."""
+    order, ranks = _order(keys), np.empty(len(keys), np.int64)
+    ranks[order] = np.cumsum(np.diff(keys[order], prepend=-1) > 0)
+    return ranks
+
+
+def _combined(*symbols: np.ndarray) -> np.ndarray:
+    """Integers that order rows of symbols as the rows themselves."""
+    keys, most = symbols[0], 1 << (62 - len(symbols[0]).bit_length())
     for more in symbols[1:]:
-        name = np.unique(name * (int(more.max(initial=0)) + 1) + more, return_inverse=True)[1]
-    return name + 1
+        size = int(more.max(initial=0)) + 1
+        if (int(keys.max(initial=0)) + 1) * size > most:
+            keys = _ranks(keys)
+        keys = keys * size + more
+    return keys
 
 
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
@@ -44,25 +62,20 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     if n < 3:
         return np.lexsort((symbols[1 : n + 1], symbols[:n]))
     sample = np.concatenate((np.arange(1, size, 3), np.arange(2, size, 3)))
-    names = _names(symbols[sample], symbols[sample + 1], symbols[sample + 2])
-    if depth > 3 and names.max() < len(sample):
-        order = suffix_order(names, -(-depth // 3))
-    else:
-        order = np.argsort(names, kind="stable")
+    names = _ranks(_combined(symbols[sample], symbols[sample + 1], symbols[sample + 2]))
+    order = suffix_order(names, -(-depth // 3)) if depth > 3 and names.max() < len(sample) else _order(names)
     rank = np.zeros(size + 3, np.int64)
     rank[sample[order]] = np.arange(1, len(sample) + 1)
 
     rest, first, second = np.arange(0, size, 3), np.arange(1, size, 3), np.arange(2, size, 3)
-    base = size + 1
-    by_one = lambda at: symbols[at] * base + rank[at + 1]
+    by_one = lambda at: symbols[at] * (size + 1) + rank[at + 1]
+    rest = rest[_order(by_one(rest))]
     both = np.concatenate((rest, second))
-    pairs = _names(symbols[both], symbols[both + 1]) * base + rank[both + 2]
-    rest_pairs, second_pairs = pairs[: len(rest)], pairs[len(rest) :]
+    pairs = _combined(symbols[both], symbols[both + 1], rank[both + 2])
     # How many sampled suffixes come before each of the others: those of either class, by a key both share.
-    ahead = np.searchsorted(np.sort(by_one(first)), by_one(rest)) + np.searchsorted(np.sort(second_pairs), rest_pairs)
-    turn = np.argsort(by_one(rest), kind="stable")
-    slots = np.concatenate((2 * ahead[turn], 2 * np.arange(len(sample)) + 1))
-    merged = np.concatenate((rest[turn], sample[order]))[np.argsort(slots, kind="stable")]
+    ahead = np.searchsorted(np.sort(by_one(first)), by_one(rest)) + np.searchsorted(np.sort(pairs[len(rest) :]), pairs[: len(rest)])
+    slots = np.concatenate((2 * ahead, 2 * np.arange(len(sample)) + 1))
+    merged = np.concatenate((rest, sample[order]))[_order(slots)]
     return merged[merged < n]
 
 
@@ -78,7 +91,7 @@ class Neighbourhoods:
 
 
 def neighbourhoods(block: Block, length: int) -> Neighbourhoods:
-    gram = max(1, length // 3)
+    gram = max(1, 2 * length // 5)
     codes = Prefixes(_BYTE_CODES[block.data])
     least, width, wanted = codes.rolling(gram), 1, length - gram + 1
     while width < wanted:
@@ -189,8 +202,7 @@ def without_earlier(docs: DataFrame, length: int = 50) -> DataFrame:
             piece, offset = _repeated_starts(pieces[ranges(begins[own], sizes[own])], sizes[own], docs_[own], length)
             ids.append(docs_[own][piece])
             places.append(starts[own][piece] + offset)
-        found = by_document(np.concatenate(ids), np.concatenate(places))
-        return pa.table({"doc_id": pa.array(found[0], pa.int64()), "starts": pa.array(found[1], pa.binary())})
+        return dealt_by_document(np.concatenate(ids), np.concatenate(places), buckets)
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -222,10 +234,10 @@ def without_earlier(docs: DataFrame, length: int = 50) -> DataFrame:
                 })
 
     first = texts.where("NOT copy").select("doc_id", "text")
-    settled = marked(first.mapInArrow(cut, PACKED), _settled, "settled")
+    settled = marked(first.mapInArrow(cut, PACKED), _settled, buckets, "settled")
     pieces = "bucket int, docs binary, hashes binary, starts binary, sizes binary, pieces binary"
-    sorted_ = first.join(settled, "doc_id").mapInArrow(open_pieces, pieces).groupBy("bucket").applyInArrow(compare, "doc_id long, starts binary")
-    starts = sorted_.groupBy("doc_id").agg(F.collect_list("starts").alias("starts"))
+    sorted_ = first.join(settled, "doc_id").mapInArrow(open_pieces, pieces).groupBy("bucket").applyInArrow(compare, MARKS)
+    starts = gathered(sorted_, "starts")
     return (
         texts.join(settled, "doc_id", "left").join(starts, "doc_id", "left")
         .select("doc_id", "text", "copy", "settled", "starts")
