@@ -69,9 +69,9 @@ def _random_indexing(ids: np.ndarray, first: np.ndarray) -> np.ndarray:
     for step in NEIGHBOURS:
         there = np.clip(order + step, 0, len(ids) - 1)
         inside = (doc[there] == doc[order]) & (there == order + step)
-        for low in range(0, SIZE, 8):  # a few columns at a time keep memory small
-            around = index[:, low : low + 8][ids[there]] * inside[:, None]
-            vectors[used, low : low + 8] += np.add.reduceat(around, begins, axis=0)
+        for low in range(0, SIZE, 4):  # a few columns at a time keep memory small
+            around = index[:, low : low + 4][ids[there]] * inside[:, None]
+            vectors[used, low : low + 4] += np.add.reduceat(around, begins, axis=0)
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
 
 
@@ -116,7 +116,7 @@ def _labelled_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             })
 
 
-def fit(docs: DataFrame, labels: DataFrame, most_rows: int = 5_000, hidden: int = 24, rounds: int = 2_000) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, most_rows: int = 4_000, hidden: int = 24, rounds: int = 2_000) -> Model:
     """Fit vectors, network and temperature on ``docs(doc_id, text)`` and ``labels(doc_id, label)``.
 
     A repeatable sample of about ``most_rows`` labelled rows at most is used,

@@ -25,7 +25,7 @@ from tidewater.llm.text import _BYTE_CODES, Prefixes, blocks, ranges
 
 #: How byte-level vocabularies split a text into words.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-KNOWN_WORDS = 500_000  # encoded words kept in memory; beyond it they are gathered anew
+KNOWN_WORDS = 200_000  # encoded words kept in memory; beyond it they are gathered anew
 FEW = 64  # so few words are matched one by one
 SHORT = 64  # bytes of a word whose pairs are simply searched for the lowest rank
 NO_RANK = 1 << 60
