@@ -4,33 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-# Declared payload of a delay message.
-PAYLOAD_SCHEMA = T.StructType(
-    [T.StructField("dest", T.StringType()), T.StructField("arr_delay", T.DoubleType())]
-)
-
-
 def decode_messages(envelopes: DataFrame) -> DataFrame:
     """``(partition, offset, value, dest, arr_delay)`` from raw envelopes.
 
-    ``value`` is the payload as UTF-8 text. The payload is parsed with the
-    declared schema: a field that is absent, JSON null or of the wrong type is
-    NULL without affecting the other, and malformed JSON gives NULL for both.
-    A JSON parser would render a non-string ``dest`` (a number, an object) as
-    text, so ``dest`` is kept only when the JSON value is a string.
+    ``value`` is the payload as UTF-8 text. ``dest`` is kept only when it is a
+    JSON string and ``arr_delay`` only when it is a JSON number; either is NULL
+    otherwise, without affecting the other. Malformed JSON, text behind the
+    object included, gives NULL for both.
     """
+    # A JSON parser stops at the end of the first value; inside brackets, trailing text is an error.
     text = F.col("value").cast("string")
-    parsed = F.from_json(text, PAYLOAD_SCHEMA)
-    dest_is_string = F.expr("schema_of_variant(variant_get(try_parse_json(CAST(value AS STRING)), '$.dest')) = 'STRING'")
-    return envelopes.select(
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    opened = envelopes.select("partition", "offset", text.alias("value"), wrapped.alias("_json"))
+    alone = "size(try_variant_get(_json, '$', 'array<variant>')) = 1"
+    kind = "schema_of_variant(try_variant_get(_json, '$[0].{0}', 'variant'))"
+    return opened.select(
         "partition",
         "offset",
-        text.alias("value"),
-        F.when(dest_is_string, parsed["dest"]).alias("dest"),
-        parsed["arr_delay"].alias("arr_delay"),
+        "value",
+        F.expr(f"CASE WHEN {alone} AND {kind.format('dest')} = 'STRING' THEN try_variant_get(_json, '$[0].dest', 'string') END").alias("dest"),
+        F.expr(
+            f"CASE WHEN {alone} AND {kind.format('arr_delay')} RLIKE '^(BIGINT|DECIMAL|DOUBLE|FLOAT)' "
+            "THEN try_variant_get(_json, '$[0].arr_delay', 'double') END"
+        ).alias("arr_delay"),
     )
 
 
