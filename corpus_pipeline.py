@@ -51,7 +51,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, with digests of the ids and of the text they decode to."""
     vocabulary = tokens.load(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return tokens.with_digests(tokens.encode(docs.select("doc_id", "text"), vocabulary), vocabulary)
+    return tokens.encode_with_digests(docs, vocabulary)
 
 
 STAGES = [

@@ -98,9 +98,13 @@ def test_tokens_are_those_of_the_tokenizers_library(spark):
     texts = ["".join(pick.choice(odd) for _ in range(pick.randint(0, 90))) for _ in range(600)]
     texts += ["a" * 5_000, " " * 900, "<|endoftext|>x <|endoftext|>", "", None, "I'll don't WE'RE"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    digests = {r.doc_id: r for r in tokens.encode_with_digests(docs, vocabulary).collect()}
     for r in tokens.decode(tokens.encode(docs, vocabulary), vocabulary).collect():
         ids = reference.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
         assert r.token_ids == ids and r.decoded == (texts[r.doc_id] or "")
+        found, sha = digests[r.doc_id], lambda text: hashlib.sha256(text.encode()).hexdigest()
+        assert (found.token_ids, found.n_tokens) == (ids, len(ids))
+        assert (found.ids_sha256, found.decoded_sha256) == (sha(",".join(map(str, ids))), sha(r.decoded))
 
 
 def test_sources_meet_their_targets_to_the_word(docs, rows):

@@ -13,7 +13,7 @@ import hashlib
 import heapq
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,9 @@ KNOWN_WORDS = 200_000  # encoded words kept in memory; beyond it they are gather
 FEW = 64  # so few words are matched one by one
 SHORT = 64  # bytes of a word whose pairs are simply searched for the lowest rank
 NO_RANK = 1 << 60
+DECODED_TOKENS = 1 << 18  # decoded at once, unless one document has more
+
+Batches = Iterator[pa.RecordBatch]
 
 #: Encoded words per vocabulary; a worker process keeps them from task to task.
 _known_words: dict[str, dict[str, bytes]] = {}
@@ -192,15 +195,11 @@ def load(path: str) -> Vocabulary:
         return Vocabulary(json.load(file))
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``docs`` with the column ``token_ids``: the tokens of its whole ``text``.
-
-    The text of a special token becomes that token. NULL counts as empty, an
-    empty text has no tokens; a column of that name is replaced, others stay.
-    """
+def _encoder(vocabulary: Vocabulary) -> Callable[[Batches], Batches]:
+    """Adds ``token_ids`` to batches with a ``text``, in smaller batches."""
     special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")") if vocabulary.special else None
 
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encoded(batches: Batches) -> Batches:
         first = {s: np.array([i], np.int32).tobytes() for s, i in vocabulary.special.items()}
         known = _known_words.setdefault(vocabulary.name, dict(first))
         for batch in batches:
@@ -224,24 +223,21 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
                 yield pa.record_batch([*rows.columns, lists], [*rows.schema.names, "token_ids"])
 
-    kept = docs.drop("token_ids")
-    return kept.mapInArrow(encoded, kept.select("*", F.lit(None).cast("array<int>").alias("token_ids")).schema)
-
+    return encoded
 
-def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``tokens`` with the column ``decoded``: the text of its ``token_ids``, special tokens included.
 
-    NULL and empty lists give the empty text; bytes that are no valid text
-    become replacement characters. A column of that name is replaced.
-    """
+def _decoder(vocabulary: Vocabulary) -> Callable[[Batches], Batches]:
+    """Adds ``decoded`` to batches with ``token_ids``, in smaller batches."""
     flat = np.frombuffer(b"".join(vocabulary.tokens), np.uint8)
     lengths = np.array([len(t) for t in vocabulary.tokens])
     starts = np.cumsum(lengths) - lengths
 
-    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decoded(batches: Batches) -> Batches:
         for batch in batches:
-            for low in range(0, batch.num_rows, 256):
-                rows = batch.slice(low, 256)
+            sizes = batch["token_ids"].value_lengths().fill_null(0).to_numpy()
+            bounds = np.append(np.flatnonzero(np.diff(np.cumsum(sizes) // DECODED_TOKENS, prepend=-1)), batch.num_rows).tolist()
+            for low, high in zip(bounds[:-1], bounds[1:]):
+                rows = batch.slice(low, high - low)
                 lists = rows["token_ids"]
                 counts = lists.value_lengths().fill_null(0).to_numpy()
                 ids = lists.flatten().to_numpy()
@@ -250,13 +246,43 @@ def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 texts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
                 yield pa.record_batch([*rows.columns, pa.array(texts, pa.string())], [*rows.schema.names, "decoded"])
 
+    return decoded
+
+
+def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``docs`` with the column ``token_ids``: the tokens of its whole ``text``.
+
+    The text of a special token becomes that token. NULL counts as empty, an
+    empty text has no tokens; a column of that name is replaced, others stay.
+    """
+    kept = docs.drop("token_ids")
+    return kept.mapInArrow(_encoder(vocabulary), kept.select("*", F.lit(None).cast("array<int>").alias("token_ids")).schema)
+
+
+def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``tokens`` with the column ``decoded``: the text of its ``token_ids``, special tokens included.
+
+    NULL and empty lists give the empty text; bytes that are no valid text
+    become replacement characters. A column of that name is replaced.
+    """
     kept = tokens.drop("decoded")
-    return kept.mapInArrow(decoded, kept.select("*", F.lit(None).cast("string").alias("decoded")).schema)
+    return kept.mapInArrow(_decoder(vocabulary), kept.select("*", F.lit(None).cast("string").alias("decoded")).schema)
+
+
+def encode_with_digests(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``doc_id``, ``token_ids``, their number, and digests of the ids (decimal, joined by commas) and of the text they decode to.
+
+    Texts are encoded and decoded in one pass, so a task has one Python worker and one vocabulary.
+    """
+    encoded, decoded = _encoder(vocabulary), _decoder(vocabulary)
 
+    def both(batches: Batches) -> Batches:
+        for batch in decoded(encoded(batches)):
+            yield batch.select(["doc_id", "token_ids", "decoded"])
 
-def with_digests(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and digests of the ``token_ids`` (decimal, joined by commas) and of their decoded text."""
-    return decode(tokens.select("doc_id", "token_ids"), vocabulary).select(
+    docs = docs.select("doc_id", "text")
+    columns = docs.select("doc_id", F.lit(None).cast("array<int>").alias("token_ids"), F.lit(None).cast("string").alias("decoded"))
+    return docs.mapInArrow(both, columns.schema).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
@@ -272,5 +298,4 @@ def token_round_trip(spark: SparkSession, tables: str, vocabulary: str | None =
     in the folder that the environment variable TOKENIZER_DIR names.
     """
     loaded = load(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
-    return with_digests(encode(docs, loaded), loaded).drop("token_ids")
+    return encode_with_digests(spark.read.parquet(f"{tables}/documents.parquet"), loaded).drop("token_ids")
