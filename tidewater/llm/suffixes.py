@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.exchange import MARKS, PACKED, bucket_count, dealt_by_document, distinct_texts, gathered, marked, marks_of, packed
 from tidewater.llm.text import _BYTE_CODES, Block, Prefixes, blocks, covered, ranges
+from tidewater.workspace import run_dir
 
 SORTED_BYTES = 1 << 20  # suffixes sorted together, unless one hash has more
 
@@ -234,7 +235,10 @@ def without_earlier(docs: DataFrame, length: int = 50) -> DataFrame:
                 })
 
     first = texts.where("NOT copy").select("doc_id", "text")
-    settled = marked(first.mapInArrow(cut, PACKED), _settled, buckets, "settled")
+    # Two joins need these marks; as a table, they are exchanged once.
+    folder = run_dir(docs.sparkSession, "earlier_strings")
+    marked(first.mapInArrow(cut, PACKED), _settled, buckets, "settled").write.parquet(folder)
+    settled = docs.sparkSession.read.parquet(folder)
     pieces = "bucket int, docs binary, hashes binary, starts binary, sizes binary, pieces binary"
     sorted_ = first.join(settled, "doc_id").mapInArrow(open_pieces, pieces).groupBy("bucket").applyInArrow(compare, MARKS)
     starts = gathered(sorted_, "starts")
