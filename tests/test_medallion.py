@@ -150,3 +150,24 @@ def test_table_inventory_reports_missing_and_misnamed_tables(spark, scratch_dir)
     assert (out["inv_a"].table_count, out["inv_a"].named_ok) == (3, 2)
     assert out["inv_a"].missing_tables == ["z_raw"] and not out["inv_a"].passed
     assert out["inv_b"].table_count == 0 and out["inv_b"].passed
+
+
+def test_every_batch_is_logged_and_counted_beyond_the_kept_progress(spark, scratch_dir):
+    # Made-up offers in five files: ten rows each, one with a negative cost and one without a quantity.
+    schema = "ps_partkey long, ps_suppkey long, ps_availqty int, ps_supplycost decimal(18,2), ps_comment string"
+    for i in range(5):
+        rows = [(i, j, None if j == 1 else 5, Decimal(-1 if j == 0 else 1), " x ") for j in range(10)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/offers")
+    layout, kept = M.Layout(f"{scratch_dir}/layers"), "spark.sql.streaming.numRecentProgressUpdates"
+    M.create_schemas(spark, layout)
+    spark.conf.set(kept, "2")
+    try:
+        M.refresh_silver(spark, layout, {"partsupp": f"{scratch_dir}/offers"}, max_files_per_trigger=1)
+    finally:
+        spark.conf.unset(kept)
+    events = spark.read.parquet(layout.events()).where("num_input_rows > 0")
+    assert events.count() == 5 and events.agg(F.sum("num_input_rows")).first()[0] == 50
+    counts = spark.read.parquet(layout.rule_metrics()).groupBy("rule_name").agg(F.sum("tested"), F.sum("passed"), F.sum("failed"))
+    assert sorted(map(tuple, counts.collect())) == [
+        ("valid_partsupp_keys", 50, 50, 0), ("valid_quantity", 50, 45, 5), ("valid_supplycost", 50, 45, 5)]
+    assert spark.table("silver.partsupp_clean").count() == 40

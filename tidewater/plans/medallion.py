@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as _dt
-import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators import quality as Q
 from tidewater.operators.cleaning import INGEST_TS, trim_columns
@@ -22,7 +22,7 @@ from tidewater.plans import gold
 from tidewater.sources.tables import ensure_schema, read_table, register_table, stream_path, stream_table
 from tidewater.streaming.clean import clean_rows, clean_to_silver, rule_metrics
 from tidewater.operators.validation import table_inventory
-from tidewater.streaming.events import append_events, progress_events, recent_events
+from tidewater.streaming.events import RunReports, append_events, progress_events, recent_events
 from tidewater.streaming.ingest import ingest_to_bronze
 from tidewater.streaming.upsert import Snapshot, latest_per_key, upsert_stream
 from tidewater.workspace import run_dir
@@ -98,53 +98,58 @@ def refresh_bronze(
     sources_dir: str,
     tables: Sequence[str],
     ingest_ts: _dt.datetime | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> dict[str, DataFrame]:
-    """Append the unread rows of each source table to ``bronze.<t>_raw``."""
+    """Append the unread rows of each source table to ``bronze.<t>_raw``, all tables side by side."""
     ingest_ts = ingest_ts or _dt.datetime.now(_dt.timezone.utc)
-    out = {}
-    for t in tables:
-        query = ingest_to_bronze(
-            stream_table(spark, sources_dir, t),
-            f"{SOURCE_CATALOG}.{t}",
-            layout.bronze(t),
-            layout.checkpoint("bronze", t),
-            ingest_ts,
-        )
-        append_events(spark, layout.events(), progress_events(query, "bronze", f"{t}_raw"))
-        out[t] = register_table(spark, f"bronze.{t}_raw", layout.bronze(t), f"Raw {t} rows, appended per load")
-    return out
+    with RunReports(spark) as reports:
+        queries = {
+            t: ingest_to_bronze(
+                stream_table(spark, sources_dir, t, max_files_per_trigger),
+                f"{SOURCE_CATALOG}.{t}", layout.bronze(t), layout.checkpoint("bronze", t), ingest_ts,
+            )
+            for t in tables
+        }
+        events = [e for t, query in queries.items() for e in progress_events(reports.of(query), "bronze", f"{t}_raw")]
+    append_events(spark, layout.events(), events)
+    return {t: register_table(spark, f"bronze.{t}_raw", layout.bronze(t), f"Raw {t} rows, appended per load") for t in tables}
 
 
-def refresh_silver_table(spark: SparkSession, layout: Layout, table: str, raw_path: str) -> list[dict]:
-    """Clean one table from the bronze rows at ``raw_path``; returns rule metrics."""
-    spec = SILVER[table]
-    stream = stream_path(spark, raw_path)
+RULE_COUNTS_SCHEMA = "table_name string, rule_name string, run_id string, batch_id long, tested long, passed long, failed long"
+
+
+def _start_silver(spark: SparkSession, layout: Layout, table: str, stream: DataFrame) -> StreamingQuery:
+    spec, checkpoint = SILVER[table], layout.checkpoint("silver", table)
     if spec.upsert_keys:
-        trimmed = trim_columns(stream, spec.trimmed)
         snapshot = Snapshot(spark, layout.silver(table), spec.upsert_keys, INGEST_TS)
-        query = upsert_stream(trimmed, snapshot, layout.checkpoint("silver", table))
-        append_events(spark, layout.events(), progress_events(query, "silver", f"{table}_clean"))
-        version = snapshot.latest_version()
-        register_table(spark, f"silver.{table}_clean", snapshot.version_path(version), f"Current {table} rows, one per key")
-        return []
-    query = clean_to_silver(
-        stream, spec.trimmed, spec.rules, layout.silver(table), layout.checkpoint("silver", table), f"{table}_rules"
-    )
-    append_events(spark, layout.events(), progress_events(query, "silver", f"{table}_clean"))
-    metrics = rule_metrics(query, f"{table}_rules")
-    register_table(spark, f"silver.{table}_clean", layout.silver(table), f"{table} rows passing every rule")
-    if metrics:
-        rows = [(table, m["batch_id"], json.dumps({k: v for k, v in m.items() if k != "batch_id"})) for m in metrics]
-        spark.createDataFrame(rows, "table_name string, batch_id long, counts string").write.mode("append").parquet(
-            layout.rule_metrics()
-        )
-    return metrics
+        return upsert_stream(trim_columns(stream, spec.trimmed), snapshot, checkpoint, wait=False)
+    return clean_to_silver(stream, spec.trimmed, spec.rules, layout.silver(table), checkpoint, f"{table}_rules")
 
 
-def refresh_silver(spark: SparkSession, layout: Layout, raw_paths: Mapping[str, str]) -> None:
-    for t in TABLE_ORDER:
-        if t in raw_paths:
-            refresh_silver_table(spark, layout, t, raw_paths[t])
+def refresh_silver(
+    spark: SparkSession, layout: Layout, raw_paths: Mapping[str, str], max_files_per_trigger: int | None = None
+) -> None:
+    """Clean the unread bronze rows of all tables side by side.
+
+    Every batch leaves one event, and one row per quality rule with the rows
+    that it tested, passed and failed.
+    """
+    tables, events, counts = [t for t in TABLE_ORDER if t in raw_paths], [], []
+    with RunReports(spark) as reports:
+        queries = {t: _start_silver(spark, layout, t, stream_path(spark, raw_paths[t], max_files_per_trigger)) for t in tables}
+        for t, query in queries.items():
+            batches = reports.of(query)
+            events += progress_events(batches, "silver", f"{t}_clean")
+            counts += [(t, *row) for row in rule_metrics(batches, f"{t}_rules", SILVER[t].rules)]
+    append_events(spark, layout.events(), events)
+    if counts:
+        spark.createDataFrame(counts, RULE_COUNTS_SCHEMA).write.mode("append").parquet(layout.rule_metrics())
+    for t in tables:
+        path, comment = layout.silver(t), f"{t} rows passing every rule"
+        if keys := SILVER[t].upsert_keys:
+            snapshot = Snapshot(spark, path, keys, INGEST_TS)
+            path, comment = snapshot.version_path(snapshot.latest_version()), f"Current {t} rows, one per key"
+        register_table(spark, f"silver.{t}_clean", path, comment)
 
 
 def refresh_gold(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
@@ -267,7 +272,7 @@ def _silver_from_raw(spark: SparkSession, tables_dir: str, table: str, job: str)
     layout = _layout(spark, job)
     from tidewater.sources.tables import table_path
 
-    refresh_silver_table(spark, layout, table, table_path(tables_dir, f"{table}_raw"))
+    refresh_silver(spark, layout, {table: table_path(tables_dir, f"{table}_raw")})
     return spark.table(f"silver.{table}_clean")
 
 

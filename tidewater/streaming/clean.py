@@ -1,7 +1,7 @@
 """Streaming clean: trim text columns, then keep rows passing every quality rule.
 
 Stateless: each micro-batch is cleaned on its own; exact copies stay. The
-per-rule pass counts of every batch are observed on the way and returned.
+per-rule pass counts of every batch are observed on the way and reported.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tidewater.operators.cleaning import trim_columns
 from tidewater.operators.quality import Rules, observe_rules, quality_gate
@@ -29,26 +30,24 @@ def clean_to_silver(
     checkpoint_path: str,
     metrics_name: str,
 ) -> StreamingQuery:
-    """Run one refresh of a clean table and return the finished query.
+    """Start one refresh of a clean table and return the running query.
 
     The per-rule counts of each batch are observed under ``metrics_name``,
     before the gate so that every rule sees every row; :func:`rule_metrics`
-    reads them from the query.
+    reads them from the query's reports.
     """
     trimmed_stream = trim_columns(raw_stream, trimmed)
     observed = observe_rules(trimmed_stream, rules, metrics_name) if rules else trimmed_stream
-    query = start_append(quality_gate(observed, rules), target_path, checkpoint_path)
-    query.awaitTermination()
-    return query
+    return start_append(quality_gate(observed, rules), target_path, checkpoint_path)
 
 
-def rule_metrics(query: StreamingQuery, metrics_name: str) -> list[dict]:
-    """Per-batch ``batch_id``, ``tested`` and ``passed__<rule>`` counts of a clean run."""
+def rule_metrics(reports: Iterable[StreamingQueryProgress], metrics_name: str, rules: Rules) -> list[tuple]:
+    """``(rule_name, run_id, batch_id, tested, passed, failed)`` for every rule and batch of a clean run."""
     metrics = []
-    for progress in query.recentProgress:
+    for progress in reports:
         values = (progress.observedMetrics or {}).get(metrics_name)
         if values is not None:
-            entry = {"batch_id": progress.batchId}
-            entry.update(values.asDict())
-            metrics.append(entry)
+            for rule in rules:
+                tested, passed = values["tested"], values[f"passed__{rule}"]
+                metrics.append((rule, str(progress.runId), progress.batchId, tested, passed, tested - passed))
     return metrics

@@ -43,12 +43,9 @@ def ingest_to_bronze(
     checkpoint_path: str,
     ingest_ts: _dt.datetime | None = None,
 ) -> StreamingQuery:
-    """Run one load: stamp the unread rows of the streaming ``source`` and append them.
+    """Start one load: stamp the unread rows of the streaming ``source`` and append them.
 
     ``ingest_ts`` defaults to the start of this run, one value for all its rows.
-    Returns the finished query (its ``recentProgress`` lists the batches).
+    Returns the running query, so that several loads can run side by side.
     """
-    stamped = audit_stamp(source, source_name, ingest_ts)
-    query = start_append(stamped, target_path, checkpoint_path)
-    query.awaitTermination()
-    return query
+    return start_append(audit_stamp(source, source_name, ingest_ts), target_path, checkpoint_path)

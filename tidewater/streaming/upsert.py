@@ -93,13 +93,14 @@ def upsert_stream(
     snapshot: Snapshot,
     checkpoint_path: str,
     available_now: bool = True,
+    wait: bool = True,
 ) -> StreamingQuery:
-    """Run the change stream into ``snapshot`` and wait for the available rows."""
+    """Run the change stream into ``snapshot``; ``wait`` for the available rows or return the running query."""
     writer = changes.writeStream.foreachBatch(snapshot.merge_batch).option(
         "checkpointLocation", checkpoint_path
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
-    if available_now:
+    if available_now and wait:
         query.awaitTermination()
     return query
