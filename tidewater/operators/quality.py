@@ -48,16 +48,14 @@ def rule_holds(predicate: str) -> Column:
     return F.coalesce(F.expr(predicate), F.lit(False))
 
 
-def all_rules_hold(rules: Rules) -> Column:
-    cond = F.lit(True)
-    for predicate in rules.values():
-        cond = cond & rule_holds(predicate)
-    return cond
-
-
 def quality_gate(df: DataFrame, rules: Rules) -> DataFrame:
-    """Keep the rows that pass every rule; works on batches and streams."""
-    return df.where(all_rules_hold(rules)) if rules else df
+    """Keep the rows that pass every rule; works on batches and streams.
+
+    A filter drops NULL as it drops false, so the plain rules suffice and can reach the scan.
+    """
+    for predicate in rules.values():
+        df = df.where(predicate)
+    return df
 
 
 def observe_rules(df: DataFrame, rules: Rules, name: str) -> DataFrame:
