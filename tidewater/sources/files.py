@@ -29,3 +29,9 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling run has written itself."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)

@@ -2,11 +2,13 @@
 
 Parquet has no MERGE, and a table cannot be overwritten while it is read. So
 each micro-batch writes a new version of the snapshot into its own folder,
-``v=<batch id>``: the previous version and the batch are reduced per key to the
-row with the greatest ``(sequence, tie-breakers)``. A replayed batch reads the
-same predecessor and rewrites the same version, so replays change nothing, and
-because the reduction is a maximum the result does not depend on how rows are
-split into batches or in which order the batches arrive.
+``v=<number>``: the latest version and the batch are reduced per key to the row
+with the greatest ``(sequence, tie-breakers)``. Because the reduction is a
+maximum, the result does not depend on how rows are split into batches or in
+which order they arrive, and a replayed batch changes nothing. Versions are
+numbered by the snapshot itself, so a stream with a new checkpoint adds to what
+is there. Of the versions that one run writes, the two newest stay; those of
+earlier runs are left alone.
 
 Where the table format has MERGE (Delta, Iceberg), the same reduction of the
 batch can feed a ``MERGE INTO`` instead of a rewrite.
@@ -16,11 +18,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.sources.files import exists, list_dirs
+from tidewater.sources.files import exists, list_dirs, remove
 
 _VERSION_PREFIX = "v="
 
@@ -30,15 +32,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], sequence: str) -> DataFra
 
     Rows that tie on the sequence are ordered by every other column (a NULL
     below any value), so the winner is the same however the input is split.
-    ``max_by`` combines map-side, so a key with many versions is no hot spot.
+    The maximum combines map-side, so a key with many versions is no hot spot.
     """
     others = [c for c in df.columns if c not in keys and c != sequence]
-    order: Column = F.struct(
-        F.col(sequence).alias("_seq"),
-        *[F.struct(F.col(c).isNotNull().alias("p"), F.col(c).alias("v")).alias(f"_t{i}") for i, c in enumerate(others)],
-    )
-    row = F.struct(*[F.col(c) for c in df.columns])
-    return df.groupBy(*keys).agg(F.max_by(row, order).alias("_row")).select("_row.*")
+    latest = df.groupBy(*keys).agg(F.max(F.struct(sequence, *others)).alias("_row"))
+    return latest.select(*[F.col(c) if c in keys else F.col("_row")[c].alias(c) for c in df.columns])
 
 
 class Snapshot:
@@ -50,6 +48,7 @@ class Snapshot:
         self.keys = list(keys)
         self.sequence = sequence
         self.schema = schema
+        self._written: list[str] = []  # folders of the versions that this run wrote and has not removed
 
     def _versions(self) -> list[int]:
         out = []
@@ -61,9 +60,8 @@ class Snapshot:
     def version_path(self, version: int) -> str:
         return f"{self.path}/{_VERSION_PREFIX}{version}"
 
-    def latest_version(self, before: int | None = None) -> int | None:
-        versions = [v for v in self._versions() if before is None or v < before]
-        return versions[-1] if versions else None
+    def latest_version(self) -> int | None:
+        return max(self._versions(), default=None)
 
     def read(self, version: int | None = None) -> DataFrame | None:
         version = self.latest_version() if version is None else version
@@ -80,12 +78,15 @@ class Snapshot:
         return df
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """foreachBatch body: fold ``batch`` into the version before ``batch_id``."""
-        previous = self.read(self.latest_version(before=batch_id))
+        """foreachBatch body: fold ``batch`` into the latest version; its id does not matter."""
+        latest = self.latest_version()
+        previous = self.read(latest)
         combined = batch if previous is None else previous.unionByName(batch.select(*previous.columns))
-        latest_per_key(combined, self.keys, self.sequence).write.mode("overwrite").parquet(
-            self.version_path(batch_id)
-        )
+        path = self.version_path(0 if latest is None else latest + 1)
+        latest_per_key(combined, self.keys, self.sequence).write.mode("overwrite").parquet(path)
+        self._written.append(path)
+        while len(self._written) > 2:
+            remove(self.spark, self._written.pop(0))
 
 
 def upsert_stream(
