@@ -71,7 +71,7 @@ def fit_kmeans(
     """k-means centres, sorted in lexicographic order of their coordinates,
     and the within-cluster sum of squares when the fit converged.
 
-    Iterates until no centre moves (tolerance 0) or ``max_iter`` rounds, so
+    Iterates until no centre moves (by more than 1e-9) or ``max_iter`` rounds, so
     a converged result is a fixed point: each centre is the mean of the rows
     nearest to it. Sorting makes cluster numbers independent of the
     initialisation order.
@@ -81,7 +81,7 @@ def fit_kmeans(
     centres, so the reported cost is exact; without convergence it belongs to
     the previous centres and ``None`` is returned instead.
     """
-    model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=0.0, featuresCol=features).fit(vectors)
+    model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=1e-9, featuresCol=features).fit(vectors)
     centres = sorted([[float(x) for x in c] for c in model.clusterCenters()])
     summary = model.summary
     converged = summary.numIter < max_iter
