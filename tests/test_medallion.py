@@ -81,12 +81,27 @@ def test_upsert_is_independent_of_batching_and_replay(spark, scratch_dir):
         upsert_stream(stream, snap, f"{scratch_dir}/{name}/cp")
         assert sorted(snap.current().collect()) == expected, name
     # Replaying the last batch leaves the snapshot unchanged.
-    last = snap.latest_version()
-    snap.merge_batch(spark.createDataFrame([rows[j] for j in order[-1]], schema), last)
+    snap.merge_batch(spark.createDataFrame([rows[j] for j in order[-1]], schema), 2)
     assert sorted(snap.current().collect()) == expected
     # A stale update arriving later changes nothing.
-    snap.merge_batch(spark.createDataFrame([(1, "stale", t(1))], schema), last + 1)
+    snap.merge_batch(spark.createDataFrame([(1, "stale", t(1))], schema), 3)
     assert sorted(snap.current().collect()) == expected
+    assert len(os.listdir(snap.path)) == 2
+    # A stream with a new checkpoint adds to what is there.
+    _write_batches(spark, [(9, "new", t(9))], schema, f"{scratch_dir}/more", [[0]])
+    more = spark.readStream.schema(schema).parquet(f"{scratch_dir}/more/*")
+    again = Snapshot(spark, snap.path, ["k"], "_ingest_ts")
+    upsert_stream(more, again, f"{scratch_dir}/more_cp")
+    assert sorted(again.current().collect()) == [*expected, (9, "new", t(9))]
+    assert len(os.listdir(snap.path)) == 3
+
+
+def test_inventory_counts_only_tables_of_its_own_folder(spark, sf001):
+    before = M.table_inventory_job(spark, sf001).collect()
+    M.silver_partsupp_clean_job(spark, sf001)
+    after = M.table_inventory_job(spark, sf001).collect()
+    assert before == after and all(r.passed for r in after)
+    assert {r.layer: r.table_count for r in after} == {"bronze": 7, "silver": 7, "gold": 3}
 
 
 def test_silver_refresh_matches_reference_sql(spark, sf01):

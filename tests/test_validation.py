@@ -19,8 +19,7 @@ from tests.oracle import assert_same_rows
         (PV.ingest_history_job, PV.INGEST_HISTORY_SQL, True),
         (PV.freshness_job, PV.FRESHNESS_SQL, False),
         (PV.column_profile_job, PV.COLUMN_PROFILE_SQL, False),
-        (PV.revenue_reconciliation_job, PV.REVENUE_RECONCILIATION_SQL, False),
-        (PV.cell_reconciliation_job, PV.CELL_RECONCILIATION_SQL, False),
+        (PV.volume_check_job, PV.VOLUME_CHECK_SQL, False),
     ],
 )
 def test_jobs_match_reference_sql(spark, sf01, job, sql, ordered):
@@ -39,6 +38,21 @@ def test_cell_reconciliation_difference_is_zero(spark, sf01):
     assert row.gold_revenue is not None and row.difference == 0
 
 
+def test_cell_reconciliation_finds_a_damaged_stored_cell(spark, sf01, scratch_dir):
+    from tidewater.plans import gold
+
+    cell = (F.col("region") == PV.CHECKED_REGION) & (F.col("month") == F.lit(PV.CHECKED_MONTH))
+    damaged = F.when(cell, F.col("revenue") + 5).otherwise(F.col("revenue")).cast("decimal(38,4)")
+    gold.monthly_revenue_by_region_job(spark, sf01).withColumn("revenue", damaged).write.parquet(f"{scratch_dir}/mart")
+    assert PV.cell_reconciliation_job(spark, sf01, spark.read.parquet(f"{scratch_dir}/mart")).first().difference == 5
+
+
+def test_volume_check_job_takes_the_expected_sizes_as_given(spark, sf001):
+    n = spark.read.parquet(os.path.join(sf001, "customer_raw.parquet")).count()
+    rows = PV.volume_check_job(spark, sf001, {"customer_raw": n, "partsupp_raw": 1}).collect()
+    assert [(r.table_name, r.expected_rows, r.matches) for r in rows] == [("customer_raw", n, True), ("partsupp_raw", 1, False)]
+
+
 def test_missing_cell_gives_nulls(spark, sf001):
     from tidewater.plans import gold
     from tidewater.sources.tables import read_table

@@ -4,6 +4,7 @@ one distributed aggregate over the checked table."""
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,18 +146,23 @@ def read_back_counts(spark: SparkSession, outputs: Mapping[str, tuple[str, str]]
 
 
 
-def table_inventory(spark: SparkSession, expected: Mapping[str, Sequence[str]], patterns: Mapping[str, str]) -> DataFrame:
+def table_inventory(
+    spark: SparkSession, expected: Mapping[str, Sequence[str]], patterns: Mapping[str, str], root: str = ""
+) -> DataFrame:
     """Per catalog schema: its tables, how many follow the naming pattern, and
     which expected tables are missing.
 
     ``expected`` maps each schema to the table names it must hold and
     ``patterns`` each schema to a regular expression its table names must
-    match. Temporary views are not tables and are left out. Only catalog
-    metadata is read, never table rows.
+    match. Only tables stored under ``root`` count, if one is given, so what other loads left in
+    the same schemas can neither add to the numbers nor hide a missing table.
+    Temporary views are not tables and are left out. Only catalog metadata is
+    read, never table rows.
     """
+    stored_here = F.col("information").contains(f"{urlparse(root).path.rstrip('/')}/")
     listed = _union(
         [
-            spark.sql(f"SHOW TABLES IN {schema}").where(~F.col("isTemporary")).select(
+            spark.sql(f"SHOW TABLE EXTENDED IN {schema} LIKE '*'").where(~F.col("isTemporary") & stored_here).select(
                 F.lit(schema).alias("layer"), F.col("tableName").alias("table_name")
             )
             for schema in expected

@@ -199,7 +199,7 @@ def top_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_gold(spark, mart, "top_products", TOP_PRODUCTS_COMMENT)
 
 
-# The reference start date lies past this data's orders; 2000-01-01 falls inside it.
+# Months from this one on count as recent, unless the caller names another.
 DEFAULT_RECENT_START = _dt.date(2000, 1, 1)
 
 
@@ -214,89 +214,3 @@ def top_high_value_customers_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 def top_ranked_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_ranked_products(top_products(*_tables(spark, tables_dir, "lineitem", "part")))
-
-
-# ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views under their names)
-# ---------------------------------------------------------------------------
-
-LINE_REVENUE_SQL = "CAST(l_extendedprice AS DECIMAL(18,2)) * (1 - CAST(l_discount AS DECIMAL(18,2)))"
-
-MONTHLY_REVENUE_BY_REGION_SQL = f"""
-SELECT r.r_name AS region,
-       CAST(date_trunc('month', CAST(o.o_orderdate AS DATE)) AS DATE) AS month,
-       CAST(SUM({LINE_REVENUE_SQL}) AS DECIMAL(38,4)) AS revenue
-FROM lineitem l
-JOIN orders o ON l.l_orderkey = o.o_orderkey
-JOIN customer c ON o.o_custkey = c.c_custkey
-JOIN nation n ON c.c_nationkey = n.n_nationkey
-JOIN region r ON n.n_regionkey = r.r_regionkey
-GROUP BY 1, 2
-"""
-
-# Average order value is computed in integer units of 1e-6 with half-up
-# rounding, so the reference stays exact (decimal division would give a double).
-CUSTOMER_LIFETIME_VALUE_SQL = f"""
-WITH per_customer AS (
-  SELECT c.c_custkey, c.c_name,
-         COUNT(DISTINCT o.o_orderkey) AS total_orders,
-         CAST(SUM({LINE_REVENUE_SQL}) AS DECIMAL(38,4)) AS total_revenue,
-         MIN(CAST(o.o_orderdate AS DATE)) AS first_order_date,
-         MAX(CAST(o.o_orderdate AS DATE)) AS last_order_date
-  FROM lineitem l
-  JOIN orders o ON l.l_orderkey = o.o_orderkey
-  JOIN customer c ON o.o_custkey = c.c_custkey
-  GROUP BY c.c_custkey, c.c_name
-), scaled AS (
-  SELECT *, CAST(total_revenue * 10000 AS HUGEINT) * 100 AS micro FROM per_customer
-), avg_micro AS (
-  SELECT *, CASE WHEN micro >= 0 THEN (2 * micro + total_orders) // (2 * total_orders)
-                 ELSE -((2 * (-micro) + total_orders) // (2 * total_orders)) END AS am
-  FROM scaled
-)
-SELECT CAST(c_custkey AS BIGINT) AS customer_key,
-       c_name AS customer_name,
-       CAST(total_orders AS BIGINT) AS total_orders,
-       total_revenue,
-       CAST((CASE WHEN am < 0 THEN '-' ELSE '' END) || CAST(abs(am) // 1000000 AS VARCHAR) || '.' ||
-            lpad(CAST(abs(am) % 1000000 AS VARCHAR), 6, '0') AS DECIMAL(38,6)) AS avg_order_value,
-       first_order_date, last_order_date,
-       CASE WHEN total_revenue >= 500000 THEN 'High Value'
-            WHEN total_revenue >= 100000 THEN 'Medium Value'
-            ELSE 'Low Value' END AS value_segment
-FROM avg_micro
-"""
-
-TOP_PRODUCTS_SQL = f"""
-WITH per_part AS (
-  SELECT p.p_partkey, p.p_name, p.p_type,
-         CAST(SUM({LINE_REVENUE_SQL}) AS DECIMAL(38,4)) AS total_revenue,
-         CAST(SUM(CAST(l.l_quantity AS DECIMAL(18,2))) AS DECIMAL(28,2)) AS total_quantity,
-         COUNT(DISTINCT l.l_orderkey) AS order_count
-  FROM lineitem l JOIN part p ON l.l_partkey = p.p_partkey
-  GROUP BY p.p_partkey, p.p_name, p.p_type
-)
-SELECT CAST(p_partkey AS BIGINT) AS product_key, p_name AS product_name, p_type AS product_type,
-       total_revenue, total_quantity, CAST(order_count AS BIGINT) AS order_count,
-       CAST(RANK() OVER (ORDER BY total_revenue DESC) AS INTEGER) AS revenue_rank
-FROM per_part
-"""
-
-RECENT_REGION_REVENUE_SQL = f"""
-SELECT * FROM ({MONTHLY_REVENUE_BY_REGION_SQL}) m
-WHERE month >= DATE '2000-01-01'
-ORDER BY revenue DESC, region, month
-"""
-
-TOP_HIGH_VALUE_CUSTOMERS_SQL = f"""
-SELECT * FROM ({CUSTOMER_LIFETIME_VALUE_SQL}) m
-WHERE value_segment = 'High Value'
-ORDER BY total_revenue DESC, customer_key
-LIMIT 20
-"""
-
-TOP_RANKED_PRODUCTS_SQL = f"""
-SELECT * FROM ({TOP_PRODUCTS_SQL}) m
-WHERE revenue_rank <= 10
-ORDER BY revenue_rank, product_key
-"""

@@ -325,9 +325,10 @@ def expected_tables(sources: Sequence[str]) -> dict[str, list[str]]:
 
 def table_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh all layers, then check each layer's tables exist and are named by its pattern."""
-    medallion_refresh(spark, tables_dir, Layout(run_dir(spark, "table_inventory")))
+    layout = Layout(run_dir(spark, "table_inventory"))
+    medallion_refresh(spark, tables_dir, layout)
     sources = [t for t in TABLE_ORDER if _has_table(spark, tables_dir, t)]
-    return table_inventory(spark, expected_tables(sources), LAYER_PATTERNS)
+    return table_inventory(spark, expected_tables(sources), LAYER_PATTERNS, layout.root)
 
 
 def recent_run_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -456,7 +457,13 @@ UNION ALL SELECT 'silver', 'part_clean', (SELECT count(*) FROM part WHERE {_rule
 UNION ALL SELECT 'silver', 'supplier_clean', (SELECT count(*) FROM supplier WHERE {_rules_sql(Q.SUPPLIER_RULES)})
 UNION ALL SELECT 'silver', 'nation_clean', (SELECT count(*) FROM nation WHERE {_rules_sql(Q.NATION_RULES)})
 UNION ALL SELECT 'silver', 'region_clean', (SELECT count(*) FROM region WHERE {_rules_sql(Q.REGION_RULES)})
-UNION ALL SELECT 'gold', 'monthly_revenue_by_region', (SELECT count(*) FROM ({gold.MONTHLY_REVENUE_BY_REGION_SQL}) a)
-UNION ALL SELECT 'gold', 'customer_lifetime_value', (SELECT count(*) FROM ({gold.CUSTOMER_LIFETIME_VALUE_SQL}) b)
-UNION ALL SELECT 'gold', 'top_products', (SELECT count(*) FROM ({gold.TOP_PRODUCTS_SQL}) c)
+UNION ALL SELECT 'gold', 'monthly_revenue_by_region', (
+  SELECT count(DISTINCT (n_regionkey, date_trunc('month', CAST(o_orderdate AS DATE))))
+  FROM orders, customer, nation
+  WHERE o_custkey = c_custkey AND c_nationkey = n_nationkey
+    AND o_orderkey IN (SELECT l_orderkey FROM lineitem) AND n_regionkey IN (SELECT r_regionkey FROM region))
+UNION ALL SELECT 'gold', 'customer_lifetime_value', (
+  SELECT count(*) FROM customer
+  WHERE c_custkey IN (SELECT o_custkey FROM orders WHERE o_orderkey IN (SELECT l_orderkey FROM lineitem)))
+UNION ALL SELECT 'gold', 'top_products', (SELECT count(*) FROM part WHERE p_partkey IN (SELECT l_partkey FROM lineitem))
 """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,6 @@ CUSTOMER_RAW_CONTRACT = (
 )
 
 BRONZE_TABLES = ("customer_raw", "lineitem_raw", "partsupp_raw")
-OFFERS_PER_PART = 4
 
 
 def revenue_reconciliation(lineitem: DataFrame, mart: DataFrame) -> DataFrame:
@@ -68,11 +68,9 @@ def cell_reconciliation(
         & (F.col("o_orderdate") < F.lit(next_month).cast(orders.schema["o_orderdate"].dataType))
     ).where(month_start("o_orderdate") == F.lit(month))
     regions = gold.customer_regions(customer, nation, region.where(F.col("r_name") == region_name))
-    detail = (
-        gold.revenue_per_order(lineitem)
-        .join(month_orders.select("o_orderkey", "o_custkey"), "o_orderkey")
-        .join(regions, F.col("o_custkey") == F.col("c_custkey"))
-        .agg(F.sum("revenue").cast("decimal(38,4)").alias("detail_revenue"))
+    cell_orders = month_orders.join(regions, F.col("o_custkey") == F.col("c_custkey")).select("o_orderkey")
+    detail = lineitem.join(cell_orders, F.col("l_orderkey") == F.col("o_orderkey")).agg(
+        F.sum(line_revenue()).cast("decimal(38,4)").alias("detail_revenue")
     )
     stored = mart.where((F.col("region") == region_name) & (F.col("month") == F.lit(month))).agg(
         F.sum("revenue").cast("decimal(38,4)").alias("v")
@@ -127,23 +125,12 @@ def column_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.column_profile(read_table(spark, tables_dir, "accidents"))
 
 
-def expected_bronze_sizes(spark: SparkSession, tables_dir: str) -> dict[str, int]:
-    """Expected bronze sizes from the source system: one row per source customer
-    and line, and four supplier offers per part (the TPC-H cardinality rule).
-
-    Bronze tables above these sizes hold extra versions or copies; below them,
-    missed loads.
-    """
-    counts = {t: read_table(spark, tables_dir, t).count() for t in ("customer", "lineitem", "part")}
-    return {
-        "customer_raw": counts["customer"],
-        "lineitem_raw": counts["lineitem"],
-        "partsupp_raw": OFFERS_PER_PART * counts["part"],
-    }
+# Rows of the source tables at scale factor 5, the size of a full production load.
+EXPECTED_ROWS = {"customer_raw": 750_000, "lineitem_raw": 30_000_000, "partsupp_raw": 4_000_000}
 
 
-def volume_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    expected = expected_bronze_sizes(spark, tables_dir)
+def volume_check_job(spark: SparkSession, tables_dir: str, expected: Mapping[str, int] = EXPECTED_ROWS) -> DataFrame:
+    """Row counts against ``expected`` (table name to rows); pass the sizes of your own load."""
     return V.volume_check({t: read_table(spark, tables_dir, t) for t in expected}, expected)
 
 
@@ -158,9 +145,10 @@ CHECKED_REGION = "EUROPE"
 CHECKED_MONTH = _dt.date(1998, 3, 1)
 
 
-def cell_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cell_reconciliation_job(spark: SparkSession, tables_dir: str, mart: DataFrame | None = None) -> DataFrame:
+    """Check one cell of the stored revenue ``mart``; without one, the mart is published first and read back."""
     t = {n: read_table(spark, tables_dir, n) for n in ("lineitem", "orders", "customer", "nation", "region")}
-    mart = gold.monthly_revenue_by_region(t["lineitem"], t["orders"], t["customer"], t["nation"], t["region"])
+    mart = gold.monthly_revenue_by_region_job(spark, tables_dir) if mart is None else mart
     return cell_reconciliation(
         mart, t["lineitem"], t["orders"], t["customer"], t["nation"], t["region"], CHECKED_REGION, CHECKED_MONTH
     )
@@ -224,33 +212,8 @@ SELECT t.column_name, CAST(t.ordinal_position - 1 AS INTEGER) AS position, t.dat
 FROM types t JOIN present p ON p.column_name = t.column_name, total
 """
 
-REVENUE_RECONCILIATION_SQL = f"""
-SELECT 'Direct Calculation' AS method, CAST(SUM({gold.LINE_REVENUE_SQL}) AS DECIMAL(38,4)) AS total_revenue FROM lineitem
-UNION ALL
-SELECT 'Gold Table Sum', CAST(SUM(revenue) AS DECIMAL(38,4)) FROM ({gold.MONTHLY_REVENUE_BY_REGION_SQL}) m
-"""
-
-CELL_RECONCILIATION_SQL = f"""
-WITH mart AS ({gold.MONTHLY_REVENUE_BY_REGION_SQL}),
-g AS (SELECT CAST(SUM(revenue) AS DECIMAL(38,4)) AS v FROM mart
-      WHERE region = '{CHECKED_REGION}' AND month = DATE '{CHECKED_MONTH.isoformat()}'),
-d AS (SELECT CAST(SUM({gold.LINE_REVENUE_SQL}) AS DECIMAL(38,4)) AS v
-      FROM lineitem l JOIN orders o ON l.l_orderkey = o.o_orderkey
-      JOIN customer c ON o.o_custkey = c.c_custkey JOIN nation n ON c.c_nationkey = n.n_nationkey
-      JOIN region r ON n.n_regionkey = r.r_regionkey
-      WHERE r.r_name = '{CHECKED_REGION}'
-        AND date_trunc('month', CAST(o.o_orderdate AS DATE)) = DATE '{CHECKED_MONTH.isoformat()}')
-SELECT '{CHECKED_REGION}' AS region, DATE '{CHECKED_MONTH.isoformat()}' AS month, g.v AS gold_revenue,
-       d.v AS detail_revenue, CAST(g.v - d.v AS DECIMAL(38,4)) AS difference
-FROM g, d
-"""
-
-VOLUME_CHECK_SQL = """
-WITH c AS (
-  SELECT 'customer_raw' AS table_name, (SELECT count(*) FROM customer_raw) AS a, (SELECT count(*) FROM customer) AS e
-  UNION ALL SELECT 'lineitem_raw', (SELECT count(*) FROM lineitem_raw), (SELECT count(*) FROM lineitem)
-  UNION ALL SELECT 'partsupp_raw', (SELECT count(*) FROM partsupp_raw), 4 * (SELECT count(*) FROM part))
-SELECT table_name, CAST(a AS BIGINT) AS actual_rows, CAST(e AS BIGINT) AS expected_rows,
-       CAST(a - e AS BIGINT) AS difference, a = e AS matches
-FROM c
-"""
+VOLUME_CHECK_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS actual_rows, CAST({n} AS BIGINT) AS expected_rows, "
+    f"count(*) - {n} AS difference, count(*) = {n} AS matches FROM {t}"
+    for t, n in EXPECTED_ROWS.items()
+)
