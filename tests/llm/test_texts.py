@@ -12,6 +12,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidewater.llm import fingerprints, licences, mixing, near_duplicates, passages, quality, search, suffixes, tokens, toxicity
@@ -139,6 +140,18 @@ def test_fingerprints_estimate_the_weighted_overlap(docs, rows):
     assert prints == {i: r.fingerprint for i, r in found.items()}
 
 
+def test_fingerprints_of_long_texts_estimate_the_weighted_overlap():
+    near, true = [], []
+    for seed in range(2):
+        pick = np.random.default_rng(seed)
+        common = ["often so"] * 40_000  # two pairs that occur 40,000 times
+        texts = [" ".join([*common, *map(str, pick.integers(0, 1 << 40, 300_000))]) for _ in range(2)]
+        a, b = (Counter(zip(w, w[1:])) for w in map(str.split, texts))
+        near.append(fingerprints.likeness(*(fingerprints.signatures(pa.array([t])) for t in texts))[0])
+        true.append(sum((a & b).values()) / sum((a | b).values()))
+    assert abs(np.mean(near) - np.mean(true)) < 0.08
+
+
 def test_search_ranks_by_bm25_over_all_documents(docs, rows):
     terms = {i: Counter(re.findall(r"[0-9A-Za-z\x80-\U0010ffff]+", (t or "").lower())) for i, t, *_ in rows}
     mean, frequency = sum(sum(c.values()) for c in terms.values()) / len(terms), Counter(w for c in terms.values() for w in c)

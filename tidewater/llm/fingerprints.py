@@ -18,27 +18,41 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.text import blocks, sequences, words
+from tidewater.llm.text import blocks, mix, sequences, words
 
 SAMPLES = 64
 TERM_WORDS = 2
-_DRAW_BITS = 16
+_TERMS_AT_ONCE = 1 << 14
 _LOW = np.uint64(0xFFFFFFFF)
 
-_rng = np.random.default_rng(17)
-_FACTORS = _rng.integers(1, 1 << 63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-#: Variates that a term's hash chooses from: r and c are gamma(2, 1), b is uniform.
-_R = _rng.gamma(2, 1, 1 << _DRAW_BITS)
-_LOG_C = np.log(_rng.gamma(2, 1, 1 << _DRAW_BITS))
-_B = _rng.random(1 << _DRAW_BITS)
+_FACTORS = np.random.default_rng(17).integers(1, 1 << 63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def _ordered(log_value: np.ndarray) -> np.ndarray:
-    """Values as integers of the same order, in the upper half of 64 bits."""
-    return np.exp(log_value).astype(np.float32).view(np.uint32).astype(np.uint64) << np.uint64(32)
+def _uniform(bits: np.ndarray, size: int, kind: type = np.float32) -> np.ndarray:
+    """Integers of ``size`` bits as numbers between 0 and 1."""
+    return (bits.astype(kind) + kind(0.5)) * kind(0.5**size)
 
 
-_ONCE = _ordered(_LOG_C - _R * (1 - _B))  # the draw of a term that occurs once
+def _draws(terms: np.ndarray, often: np.ndarray, log_weight: np.ndarray, factor: np.uint64) -> np.ndarray:
+    """The value of each term for one sample (upper half, in order) and its name (lower half).
+
+    A sample needs r and c from gamma(2, 1) and b from the uniform distribution.
+    With u, v, w, x uniform by the term's hash, r is -log(u v), b is log(v) / log(u v)
+    and c is -log(w x); a term that occurs once then has the value c u.
+    """
+    drawn = terms * factor
+    drawn ^= drawn >> np.uint64(32)
+    drawn *= np.uint64(0xD6E8FEB86659FD93)
+    drawn ^= drawn >> np.uint64(32)
+    low, high = (drawn & _LOW).astype(np.uint32), (drawn >> np.uint64(32)).astype(np.uint32)
+    value = -_uniform(high, 32) * np.log(_uniform(low >> np.uint32(16), 16) * _uniform(low & np.uint32(0xFFFF), 16))
+    if len(often):
+        log_u, log_v = (np.log(_uniform(bits, 32, np.float64)) for bits in (high[often], mix(drawn[often]) >> np.uint64(32)))
+        r = -log_u - log_v
+        t = np.floor((log_weight - log_v) / r)
+        value[often] *= np.exp(-t * r)
+        low[often] += (t.astype(np.int64) * 0x9E3779B1).astype(np.uint32)
+    return value.view(np.uint32).astype(np.uint64) << np.uint64(32) | low
 
 
 def signatures(texts: pa.Array) -> np.ndarray:
@@ -59,17 +73,13 @@ def signatures(texts: pa.Array) -> np.ndarray:
         if len(some):
             terms, weight = np.concatenate(distinct), np.concatenate(weights)
             starts, often = (np.cumsum(sizes) - sizes)[some], np.flatnonzero(weight > 1)
-            log_weight = np.log(weight[often])
+            log_weight, value = np.log(weight[often]), np.empty(len(terms), np.uint64)
+            cuts = [*range(0, len(terms), _TERMS_AT_ONCE), len(terms)]
+            places = np.searchsorted(often, cuts)
             for k, factor in enumerate(_FACTORS):
-                drawn = terms * factor
-                at = drawn >> np.uint64(64 - _DRAW_BITS)
-                # The lower half tells apart terms that chose the same variates.
-                value = _ONCE[at] | (drawn & _LOW)
-                r, b = _R[at[often]], _B[at[often]]
-                t = np.floor(log_weight / r + b)
-                name = drawn[often] + t.astype(np.int64).view(np.uint64) * np.uint64(0x9E3779B1)
-                value[often] = _ordered(_LOG_C[at[often]] - r * (t - b + 1)) | (name & _LOW)
-                least = np.minimum.reduceat(value, starts) * np.uint64(0x9E3779B97F4A7C15)
+                for low, high, a, b in zip(cuts[:-1], cuts[1:], places[:-1], places[1:]):
+                    value[low:high] = _draws(terms[low:high], often[a:b] - low, log_weight[a:b], factor)
+                least = (np.minimum.reduceat(value, starts) & _LOW) * np.uint64(0x9E3779B97F4A7C15)
                 part[some, k] = least >> np.uint64(48)
         parts.append(part)
     return np.concatenate(parts) if parts else np.zeros((0, SAMPLES), np.uint16)
