@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -175,6 +176,21 @@ def test_licences_match_in_their_canonical_form(spark):
     assert found == {1: ("MIT", ["MIT"]), 2: (None, []), 3: (None, []), 4: (None, []), 5: (None, ["MIT"])}
 
 
+def test_complete_licence_files_are_found(spark):
+    texts, holder = licences.TEXTS, "Copyright (c) 2021 A. Person. All rights reserved.\n\n"
+    wrapped = lambda text: "\n\n".join(textwrap.fill(p, 60) for p in text.split("\n\n"))
+    files = {
+        "MIT": f"MIT License\n\n{holder}{wrapped(texts['MIT'])}", "ISC": f"The ISC License (ISC)\n\n{holder}{texts['ISC']}",
+        "BSD-2-Clause": f"BSD 2-Clause License\n\n{holder}" + re.sub(r"(?m)^\d\.", "*", texts["BSD-2-Clause"].split("\n\n", 1)[1]),
+        "BSD-3-Clause": f"{holder}" + texts["BSD-3-Clause"].split("\n\n", 1)[1].replace("the University", "Example Inc.").replace("REGENTS", "COPYRIGHT HOLDERS"),
+        "Apache-2.0": texts["Apache-2.0"].split("   APPENDIX")[0], "GPL-2.0": texts["GPL-2.0"], "GPL-3.0": texts["GPL-3.0"].replace("https:", "http:"),
+        "MPL-2.0": texts["MPL-2.0"], "LGPL-2.1": texts["LGPL-2.1"], "Unlicense": texts["Unlicense"],
+    }
+    docs = spark.createDataFrame(list(enumerate(files.values())), "doc_id long, text string")
+    found = {r.doc_id: r.licence for r in licences.find_licences(docs, licences.known_licences(spark)).collect()}
+    assert [found[i] for i in range(len(files))] == list(files)
+
+
 @pytest.mark.parametrize(("job", "label", "least"), [(toxicity.toxicity_scores, "toxic", 0.9), (quality.quality_scores, "quality", 0.95)])
 def test_classifiers_are_right_on_held_out_rows(spark, sf01, job, label, least):
     scored = job(spark, sf01).join(spark.read.parquet(f"{sf01}/labels.parquet"), "doc_id").where("held_out").collect()

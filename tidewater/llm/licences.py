@@ -1,6 +1,6 @@
 """Licence texts and notices, found by the digest of their canonical form.
 
-A text is lower-cased, loses its copyright lines and punctuation, and gets one
+A text is lower-cased, loses its title, copyright lines and punctuation, and gets one
 spelling for words that licences write in several ways. Its digest is then
 joined with the digests of known licences. Only whole units match: the whole
 text, or a whole line of it. All steps are DataFrame functions.
@@ -8,60 +8,80 @@ text, or a whole line of it. All steps are DataFrame functions.
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Spellings that licences use for the same words, in lower case and without spaces.
-SPELLINGS = {"licence": "license", "copyrightowner": "copyrightholder", "favour": "favor", "organisation": "organization"}
+SPELLINGS = {"licence": "license", "copyrightowner": "copyrightholder", "favour": "favor", "organisation": "organization", "https": "http"}
 #: What does not count in a comparison, line ends apart.
 PUNCTUATION = " \t\r\f\v\u00a0!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~\u2018\u2019\u201c\u201d\u2013\u2014\u2022\u00a9\u00ae\u2122"
 
-#: Public licence texts by their SPDX identifier, without title and copyright line.
-TEXTS = {
-    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use,
-copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software
-is furnished to do so, subject to the following conditions:
-The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
-MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE
-FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION
-WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
-    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
-granted, provided that the above copyright notice and this permission notice appear in all copies.
-THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES
-OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR
-ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS
-ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
-    "Zlib": """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held
-liable for any damages arising from the use of this software.
-Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and
-redistribute it freely, subject to the following restrictions:
-1. The origin of this software must not be misrepresented; you must not claim that you wrote the original software. If you use this
-software in a product, an acknowledgment in the product documentation would be appreciated but is not required.
-2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software.
-3. This notice may not be removed or altered from any source distribution.""",
-}
+#: Public licence texts by their SPDX identifier.
+TEXTS = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in (files("tidewater.llm") / "licence_texts").iterdir() if f.name.endswith(".txt")}
+#: Where the terms end; what follows in a licence says how to apply it, and copies often leave it out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
+_GNU = {"GPL": "General Public License", "LGPL": "Lesser General Public License", "AGPL": "Affero General Public License", "GFDL": "Free Documentation License"}
+_CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+#: What notices call the licences.
+NAMES = {
+    "MIT": ["MIT License", "MIT"], "ISC": ["ISC License"], "Zlib": ["zlib License"], "0BSD": ["Zero-Clause BSD License", "BSD Zero Clause License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache 2.0"],
+    "BSL-1.0": ["Boost Software License, Version 1.0", "Boost Software License 1.0"], "Unlicense": ["Unlicense"],
+    "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal", "Creative Commons CC0 1.0 Universal"],
+    **{f"MPL-{v}": [f"Mozilla Public License, Version {v}", f"Mozilla Public License {v}", f"Mozilla Public License, v. {v}", f"MPL {v}"] for v in ("1.1", "2.0")},
+    **{
+        f"{short}-{v}": [
+            name for n in {v, v.removesuffix(".0")} for gnu in ("GNU ", "")
+            for name in (f"{gnu}{_GNU[short]}, version {n}", f"{gnu}{_GNU[short]} v{n}", f"{gnu}{_GNU[short]} {n}", f"{gnu}{short} v{n}", f"{gnu}{short} {n}", f"{gnu}{short} version {n}")
+        ]
+        for short, versions in {"GPL": ("1.0", "2.0", "3.0"), "LGPL": ("2.1", "3.0"), "AGPL": ("3.0",), "GFDL": ("1.2", "1.3")}.items() for v in versions
+    },
+    **{
+        f"CC-{kind}-{v}": [f"CC {kind} {v}", *(f"Creative Commons {name} {v}{rest}" for rest in ("", " License", " International License", " International"))]
+        for kind, name in _CREATIVE_COMMONS.items() for v in ("3.0", "4.0")
+    },
+}
 #: One-line notices by the licence they name.
 NOTICES = {
-    "MIT": ["Released under the MIT License.", "Licensed under the MIT License.", "This project is licensed under the MIT License."],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "Released under the Apache License, Version 2.0."],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "Licensed under the GNU General Public License, version 3.",
-    ],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under CC BY-NC 4.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under CC BY 4.0."],
+    licence: [f"SPDX-License-Identifier: {licence}"] + [
+        f"{subject}{verb} under {the}{name}."
+        for subject in ("", *(f"This {what} is " for what in ("work", "project", "software", "program", "library", "code", "file")))
+        for verb in ("licensed", "released", "distributed", "available", "made available") for the in ("the ", "") for name in names
+    ]
+    for licence, names in NAMES.items()
 }
 
+#: Canonical title lines, which copies of a licence leave out or word differently.
+TITLE = (
+    "^(the)?(new|revised|modified|simplified|original|zeroclause|[023]clause)?(mit|expat|isc|zlib|0?bsd|apache|boost|gnu|mozilla|artistic|unlicense)"
+    "([a-z0-9]{0,30}license[a-z0-9]{0,30})?$|^license$|^version[0-9]{1,2}[a-z]*[0-9]{0,6}$|^http[a-z]*licenses$"
+)
+TITLE_LINES = 4  # titles stand among the first lines
+#: Canonical wording around the names of people and organisations, which differ from copy to copy.
+NAMED = "(neitherthenameof|softwareisprovidedby|innoeventshall)[^\n]{1,120}?(northenames|asis|beliable)"
+
 
 def canonical_lines(text: Column) -> Column:
-    """The lines of a text, copyright lines left out, in a form that is equal for equal licences."""
-    text = F.translate(F.lower(text), PUNCTUATION, "")
+    """The lines of a text, copyright lines and list signs left out, in a form that is equal for equal licences."""
+    text = F.regexp_replace(F.lower(text), r"(?m)^[ \t]*(?:\(?[0-9a-z][.)]|[*-])[ \t]+", "")
+    text = F.translate(text, PUNCTUATION, "")
     for spelling, common in SPELLINGS.items():
         text = F.replace(text, F.lit(spelling), F.lit(common))
-    return F.filter(F.split(text, "\n"), lambda line: (line != "") & ~line.rlike("^(copyright)?c?[0-9]{4}"))
+    return F.filter(F.split(text, "\n"), lambda line: (line != "") & ~line.rlike("^(copyright)?c?[0-9]{4}|^copyrightc?(yyyy|year)|^copyrightcthe|^allrightsreserved$"))
+
+
+def canonical_text(lines: Column) -> Column:
+    """A whole text from its canonical lines, without title and names."""
+    body = F.filter(lines, lambda line, i: (i >= TITLE_LINES) | ~line.rlike(TITLE))
+    return F.regexp_replace(F.array_join(body, ""), NAMED, "$1$2")
 
 
 def digest(text: Column) -> Column:
@@ -70,7 +90,8 @@ def digest(text: Column) -> Column:
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """``text`` and ``licence`` of the built-in licences and notices."""
-    rows = [(t, name) for name, t in TEXTS.items()] + [(t, name) for name, notices in NOTICES.items() for t in notices]
+    terms = [(t[: t.index(END_OF_TERMS) + len(END_OF_TERMS)], name) for name, t in TEXTS.items() if END_OF_TERMS in t]
+    rows = [(t, name) for name, t in TEXTS.items()] + terms + [(t, name) for name, notices in NOTICES.items() for t in notices]
     return spark.createDataFrame(rows, "text string, licence string")
 
 
@@ -83,12 +104,11 @@ def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     texts. Rows that repeat a ``doc_id`` get the findings of all of them, rows
     without one get none; other columns are ignored.
     """
-    whole = lambda lines: F.array_join(lines, "")
-    known = known.select("licence", whole(canonical_lines(F.col("text"))).alias("text")).where("text <> ''")
+    known = known.select("licence", canonical_text(canonical_lines(F.col("text"))).alias("text")).where("text <> ''")
     known = known.groupBy(digest(F.col("text")).alias("digest")).agg(F.min("licence").alias("licence"))
     unit = lambda is_whole, text: F.struct(F.lit(is_whole).alias("whole"), digest(text).alias("digest"))
     lines = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("_id"), canonical_lines(F.col("text")).alias("lines"))
-    units = F.concat(F.array(unit(True, whole(F.col("lines")))), F.transform("lines", lambda line: unit(False, line)))
+    units = F.concat(F.array(unit(True, canonical_text(F.col("lines")))), F.transform("lines", lambda line: unit(False, line)))
     found = (
         lines.select("_id", F.explode(units).alias("unit")).select("_id", "unit.*").join(F.broadcast(known), "digest")
         .groupBy("_id").agg(F.min(F.when(F.col("whole"), F.col("licence"))).alias("licence"), F.sort_array(F.collect_set("licence")).alias("notices"))
