@@ -69,8 +69,9 @@ def test_repeated_passages_go_everywhere(docs, rows):
         assert (r.n_words, r.n_removed, r.text) == (len(own), len(gone), " ".join(w for k, w in enumerate(own) if k not in gone))
 
 
-def test_earlier_strings_go_from_later_documents(docs, rows):
-    found, seen = {r.doc_id: r for r in suffixes.without_earlier(docs, 50).collect()}, set()
+@pytest.mark.parametrize("sorted_bytes", [suffixes.SORTED_BYTES, 50])
+def test_earlier_strings_go_from_later_documents(docs, rows, sorted_bytes):
+    found, seen = {r.doc_id: r for r in suffixes.without_earlier(docs, 50, sorted_bytes).collect()}, set()
     for i, raw in sorted((i, (t or "").encode()) for i, t, *_ in rows):
         gone = bytearray(len(raw))
         for k in range(len(raw) - 49):
@@ -83,6 +84,13 @@ def test_earlier_strings_go_from_later_documents(docs, rows):
     assert not found
 
 
+def test_neighbourhoods_of_a_common_line_are_not_sorted_by_one_task():
+    ids, hashes = np.arange(3_000), np.repeat(np.array([7, 8], np.uint64), [2_990, 10]) << np.uint64(32)
+    at, marks = suffixes._settled(ids, np.zeros(3_000, np.int32), hashes | ids.astype(np.uint64), 100)
+    fates = dict(zip(at.tolist(), (marks % 3).tolist()))
+    assert fates == {i: suffixes.DEALT if i < 2_990 else suffixes.SORTED for i in range(3_000)}
+
+
 def test_suffixes_are_sorted_to_any_depth():
     pick = random.Random(3)
     for _ in range(200):

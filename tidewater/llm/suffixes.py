@@ -6,16 +6,20 @@ equal hashes. A neighbourhood that an earlier document holds in the same form is
 settled by its digest; one whose hash stands nowhere else cannot match. All
 others go to the task of their hash, which sorts their suffixes by the
 difference-cover algorithm: sort the triples at two of three positions, recurse
-on their names, merge the remaining suffixes in, and compare neighbours.
+on their names, merge the remaining suffixes in, and compare neighbours. Where
+too many neighbourhoods share a hash to be sorted by one task, their strings are
+dealt out by digests of their own, so that equal strings still meet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +27,9 @@ from tidewater.llm.exchange import MARKS, PACKED, bucket_count, dealt_by_documen
 from tidewater.llm.text import _BYTE_CODES, Block, Prefixes, blocks, covered, ranges
 from tidewater.workspace import run_dir
 
-SORTED_BYTES = 1 << 20  # suffixes sorted together, unless one hash has more
+SORTED_BYTES = 1 << 20  # suffixes sorted together; a hash with more neighbourhoods than fit is dealt out by string
+#: What becomes of a neighbourhood: an earlier document holds it alike, its suffixes are sorted, or its strings are dealt out.
+HELD, SORTED, DEALT = range(3)
 
 
 def _order(keys: np.ndarray) -> np.ndarray:
@@ -109,8 +115,8 @@ def neighbourhoods(block: Block, length: int) -> Neighbourhoods:
     return Neighbourhoods(doc[new], low, high, keys, np.searchsorted(doc[new], np.arange(block.rows + 1)))
 
 
-def _settled(ids: np.ndarray, places: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Twice the place of what an earlier document holds alike; one more for what has to be sorted."""
+def _settled(ids: np.ndarray, places: np.ndarray, keys: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Three times the place of every neighbourhood that may go, plus what becomes of it; up to ``most`` of a hash are sorted."""
     if not len(keys):
         return np.zeros(0, int), np.zeros(0, int)
     order = np.lexsort((ids, keys))
@@ -123,7 +129,18 @@ def _settled(ids: np.ndarray, places: np.ndarray, keys: np.ndarray) -> tuple[np.
     forms = np.add.reduceat(new.astype(np.int64), starts)
     several = (forms > 1) & (np.minimum.reduceat(ids_, starts) < np.maximum.reduceat(ids_, starts))
     at = np.flatnonzero(earlier | several[group])
-    return order[at], 2 * places[order[at]].astype(np.int64) + ~earlier[at]
+    fate = np.where(earlier, HELD, np.where(forms > most, DEALT, SORTED)[group])
+    return order[at], 3 * places[order[at]].astype(np.int64) + fate[at]
+
+
+def _later(docs: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The entries whose key an earlier document has too."""
+    order = np.argsort(keys, kind="stable")
+    if not len(order):
+        return order
+    starts = np.flatnonzero(np.concatenate(([True], keys[order][1:] != keys[order][:-1])))
+    earliest = np.repeat(np.minimum.reduceat(docs[order], starts), np.diff(np.append(starts, len(order))))
+    return order[docs[order] > earliest]
 
 
 def _repeated_starts(text: np.ndarray, sizes: np.ndarray, docs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -143,7 +160,7 @@ def _repeated_starts(text: np.ndarray, sizes: np.ndarray, docs: np.ndarray, leng
     return piece[hit], hit - begins[piece[hit]]
 
 
-def without_earlier(docs: DataFrame, length: int = 50) -> DataFrame:
+def without_earlier(docs: DataFrame, length: int = 50, sorted_bytes: int = SORTED_BYTES) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the ``kept`` bytes of ``docs(doc_id, text)``.
 
     A byte of the UTF-8 text goes if a string of ``length`` bytes that covers
@@ -151,6 +168,7 @@ def without_earlier(docs: DataFrame, length: int = 50) -> DataFrame:
     the input and never cross documents. ``n_spans`` counts the unbroken runs
     of removed bytes. NULL texts count as empty; rows that repeat a ``doc_id``
     count once, rows without one are left out. Other columns are ignored.
+    ``sorted_bytes`` bounds what is sorted together and does not change the result.
     """
     texts, buckets = distinct_texts(docs), bucket_count(docs)
 
@@ -161,13 +179,31 @@ def without_earlier(docs: DataFrame, length: int = 50) -> DataFrame:
                 found = neighbourhoods(block, length)
                 yield packed(ids[block.first :], found.doc, np.arange(len(found.doc)) - found.first[found.doc], found.keys, buckets)
 
+    def single_strings(ids: np.ndarray, block: Block, found: Neighbourhoods, at: np.ndarray) -> pa.RecordBatch:
+        """Rows like those of ``open_pieces``, with a digest for each string and no sizes."""
+        counts = found.high[at] - found.low[at] + 1
+        starts, doc = ranges(found.low[at], counts), np.repeat(found.doc[at], counts)
+        keys = Prefixes(_BYTE_CODES[block.data]).stretch(starts, starts + length)
+        bucket = ((keys >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        begins = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+        parts = [order[a:b] for a, b in zip(begins, np.append(begins[1:], len(order)))]
+        cells = lambda values: pa.array([values[part].tobytes() for part in parts], pa.binary())
+        none = pa.array([b""] * len(parts), pa.binary())
+        return pa.record_batch({
+            "bucket": pa.array(bucket[order][begins], pa.int32()), "docs": cells(ids[doc].astype(np.int64)), "hashes": none,
+            "starts": cells((starts - block.offsets[doc]).astype(np.int32)), "sizes": none, "pieces": cells(keys),
+        })
+
     def open_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
             for block in blocks(batch["text"]):
                 marks = [marks_of(batch["settled"], block.first + i) for i in range(block.rows)]
                 found = neighbourhoods(block, length)
-                at = np.concatenate([m[m % 2 == 1] // 2 + found.first[i] for i, m in enumerate(marks)])
+                at, apart = (np.concatenate([m[m % 3 == fate] // 3 + found.first[i] for i, m in enumerate(marks)]) for fate in (SORTED, DEALT))
+                if len(apart):
+                    yield single_strings(ids[block.first :], block, found, apart)
                 hashes = found.keys[at] >> np.uint64(32)
                 order = np.argsort(hashes % np.uint64(buckets), kind="stable")
                 at, hashes = at[order], hashes[order]
@@ -189,15 +225,20 @@ def without_earlier(docs: DataFrame, length: int = 50) -> DataFrame:
 
     def compare(table: pa.Table) -> pa.Table:
         read = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
+        whole = pc.greater(pc.binary_length(table["sizes"]), 0)
+        everything, table = table, table.filter(pc.invert(whole))
+        docs_, starts = read("docs", np.int64), read("starts", np.int32)
+        later = _later(docs_, read("pieces", np.uint64))
+        ids, places = [docs_[later]], [starts[later]]
+        table = everything.filter(whole)
         docs_, hashes, sizes = read("docs", np.int64), read("hashes", np.uint32), read("sizes", np.int32).astype(np.int64)
         starts, pieces = read("starts", np.int32), read("pieces", np.uint8)
         begins, order = np.cumsum(sizes) - sizes, np.argsort(hashes, kind="stable")
         # Whole hashes are sorted together up to a size that bounds the memory.
-        new = np.concatenate(([True], hashes[order][1:] != hashes[order][:-1]))
+        new = np.diff(hashes[order].astype(np.int64), prepend=-1) > 0
         total = np.cumsum(sizes[order]) - sizes[order]
-        share = (total[np.flatnonzero(new)] // SORTED_BYTES)[np.cumsum(new) - 1]
+        share = (total[np.flatnonzero(new)] // sorted_bytes)[np.cumsum(new) - 1]
         bounds = np.append(np.flatnonzero(np.diff(share, prepend=-1)), len(order))
-        ids, places = [], []
         for a, b in zip(bounds[:-1], bounds[1:]):
             own = order[a:b]
             piece, offset = _repeated_starts(pieces[ranges(begins[own], sizes[own])], sizes[own], docs_[own], length)
@@ -218,7 +259,7 @@ def without_earlier(docs: DataFrame, length: int = 50) -> DataFrame:
                         high.append([end])
                         continue
                     marks = marks_of(batch["settled"], block.first + i)
-                    at = marks[marks % 2 == 0] // 2 + found.first[i]
+                    at = marks[marks % 3 == HELD] // 3 + found.first[i]
                     starts = marks_of(batch["starts"], block.first + i) + begin
                     low += [found.low[at], starts]
                     high += [found.high[at] + length, starts + length]
@@ -237,7 +278,8 @@ def without_earlier(docs: DataFrame, length: int = 50) -> DataFrame:
     first = texts.where("NOT copy").select("doc_id", "text")
     # Two joins need these marks; as a table, they are exchanged once.
     folder = run_dir(docs.sparkSession, "earlier_strings")
-    marked(first.mapInArrow(cut, PACKED), _settled, buckets, "settled").write.parquet(folder)
+    settle = partial(_settled, most=sorted_bytes // length)
+    marked(first.mapInArrow(cut, PACKED), settle, buckets, "settled").write.parquet(folder)
     settled = docs.sparkSession.read.parquet(folder)
     pieces = "bucket int, docs binary, hashes binary, starts binary, sizes binary, pieces binary"
     sorted_ = first.join(settled, "doc_id").mapInArrow(open_pieces, pieces).groupBy("bucket").applyInArrow(compare, MARKS)
