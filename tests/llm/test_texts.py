@@ -60,6 +60,16 @@ def test_near_duplicates_are_the_components_of_all_linked_pairs(docs, rows):
     assert found == {i: (len(sets[i]), c, c == i) for i, c in smallest.items()}
 
 
+def test_near_duplicates_are_found_among_many_pages_of_one_template(spark):
+    template, pages, pairs = " ".join(f"t{k}" for k in range(180)), 20_000, 2_000
+    own = [[f"p{i}w{k}" for k in range(20)] for i in range(pages)]
+    for i in range(pairs):
+        own[pages - 1 - i][:10] = own[i][:10]  # 190 of 210 words in common; other pages share 180 of 220
+    docs = spark.createDataFrame([(i, f"{template} {' '.join(w)}") for i, w in enumerate(own)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs, 1, 85).collect()}
+    assert found == {i: pages - 1 - i if i >= pages - pairs else i for i in range(pages)}
+
+
 def test_repeated_passages_go_everywhere(docs, rows):
     words = {i: WORD.findall(t or "") for i, t, *_ in rows}
     runs = Counter(tuple(w[k : k + 35]) for w in words.values() for k in range(len(w) - 34))

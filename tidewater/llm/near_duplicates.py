@@ -5,6 +5,9 @@ are sorted by key, so that similar ones stand next to each other, and runs that
 share a long enough common prefix become candidates. A dense region is read in
 overlapping windows of its sorted order: the more documents it holds, the longer
 is the prefix that neighbours share. Links are confirmed on whole shingle sets.
+
+Pages of one template can fill a region that no prefix divides. Documents of
+regions larger than a window are therefore also compared by their rare shingles.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ SHARED = 2  # values that candidates share at least
 WINDOW_DOCS = 1_024
 WINDOW_SHINGLES = 2_000_000
 CARRIED_ROWS = 100_000
+RARE_DOCS = 512  # documents of crowded regions that hold a rare shingle, at most
 
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, ORDERS * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -176,6 +180,81 @@ def _confirmed(percent: int, shingle: int):
     return links
 
 
+def _shingle_counts(shingle: int):
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch["text"]):
+                values, counts = np.unique(np.concatenate(_shingle_sets(block, shingle)), return_counts=True)
+                yield pa.record_batch({"shingle": pa.array(values.view(np.int64)), "n": pa.array(counts.astype(np.int64))})
+
+    return counted
+
+
+def _by_rarity(common: np.ndarray, percent: int, shingle: int):
+    """Per document its numbers of common and rare shingles, a digest of the common ones, and rare ones to meet by.
+
+    Sets of n shingles that are linked share one of the first n - ceil(n * percent / 100) + 1
+    in any order that holds for all sets; here rare shingles come first.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch["text"]):
+                rows: list[list] = [[], [], [], []]
+                for s in _shingle_sets(block, shingle):
+                    is_common = np.isin(s, common, assume_unique=True)
+                    rare = s[~is_common]
+                    rows[0].append(len(s) - len(rare))
+                    rows[1].append(len(rare))
+                    rows[2].append(int(mix(s[is_common]).sum(dtype=np.uint64).view(np.int64)))
+                    rows[3].append(rare[: len(s) * (100 - percent) // 100 + 1].view(np.int64))
+                yield pa.record_batch({
+                    "doc_id": batch["doc_id"].slice(block.first, block.rows), "n_common": pa.array(rows[0], pa.int64()),
+                    "n_rare": pa.array(rows[1], pa.int64()), "common": pa.array(rows[2], pa.int64()), "rare": pa.array(rows[3], pa.list_(pa.int64())),
+                })
+
+    return split
+
+
+def _crowded_links(keyed: DataFrame, texts: DataFrame, links: DataFrame, percent: int, shingle: int) -> DataFrame | None:
+    """Further links among the documents of regions that are larger than a window; None without such regions."""
+    regions = keyed.select(F.xxhash64("order", F.substring("key", 1, 4 * SHARED)).alias("region"), "doc_id", "n_shingles")
+    crowded = regions.groupBy("region").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size")).where(
+        (F.col("n") > WINDOW_DOCS) | ((F.col("n") > 2) & (F.col("size") > WINDOW_SHINGLES))
+    ).select("region").checkpoint()
+    if crowded.isEmpty():
+        return None
+    members = regions.join(F.broadcast(crowded), "region").select("doc_id").distinct()
+    texts = texts.join(members, "doc_id", "left_semi").checkpoint()
+    counts = texts.mapInArrow(_shingle_counts(shingle), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    common = np.sort(counts.where(F.col("n") > RARE_DOCS).select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
+    parts = texts.mapInArrow(_by_rarity(common, percent, shingle), "doc_id long, n_common long, n_rare long, common long, rare array<long>").checkpoint()
+
+    # Of documents with the same common shingles, the one with the fewest others is linked with all that any is linked with by these alone.
+    least = parts.where("n_common > 0").groupBy("common", "n_common").agg(F.min(F.struct("n_rare", "doc_id")).alias("least"))
+    alike = parts.join(least, ["common", "n_common"]).where(
+        (F.col("doc_id") != F.col("least.doc_id")) & (100 * F.col("n_common") >= percent * (F.col("n_common") + F.col("n_rare") + F.col("least.n_rare")))
+    ).select(F.col("doc_id").alias("a"), F.col("least.doc_id").alias("b"))
+
+    # Holders of a rare shingle are compared unless they are known to belong together.
+    known = components(links.union(alike)).select(F.col("node").alias("doc_id"), "component")
+    holders = parts.join(known, "doc_id", "left").select(F.explode("rare").alias("shingle"), "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    groups = (
+        holders.groupBy("shingle").agg(F.sort_array(F.collect_list("doc_id")).alias("ids"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("low <> high").select(F.xxhash64("ids").alias("group"), "ids").dropDuplicates(["group"])
+        .select("group", F.explode("ids").alias("doc_id"))
+    )
+    return alike.union(_links(groups, texts, percent, shingle))
+
+
+def _links(groups: DataFrame, texts: DataFrame, percent: int, shingle: int) -> DataFrame:
+    return (
+        groups.join(texts, "doc_id").select("group", "doc_id", "text")
+        .repartition("group").sortWithinPartitions("group", "doc_id")
+        .mapInArrow(_confirmed(percent, shingle), "a long, b long")
+    )
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every row of ``docs(doc_id, text)``.
 
@@ -190,25 +269,25 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     Equal sets are joined by digest before the search. Two different sets meet
     if any of the orders puts them side by side, which for pairs exactly at the
     limit fails about once in 100,000 (at 85 percent) or 25,000 (at 80); more
-    similar pairs fail less often.
+    similar pairs fail less often. Where more documents are alike than a window
+    holds, all pairs that share enough rare shingles meet, and so do those with
+    the same common ones.
     """
     shared_root(docs.sparkSession)
     signed = signatures(docs, shingle).checkpoint()
     known = signed.where("doc_id IS NOT NULL AND digest IS NOT NULL")
     first = known.groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "keys")).alias("of"))
     orders = F.expr(f"transform(sequence(0, {ORDERS - 1}), i -> substring(of.keys, i * {4 * DEPTH} + 1, {4 * DEPTH}))")
+    keyed = first.select(F.posexplode(orders).alias("order", "key"), "of.doc_id", "of.n_shingles")
     windows = (
-        first.select(F.posexplode(orders).alias("order", "key"), "of.doc_id", "of.n_shingles")
-        .repartitionByRange("order", "key").sortWithinPartitions("order", "key")
+        keyed.repartitionByRange("order", "key").sortWithinPartitions("order", "key")
         .mapInArrow(_windows, "group long, doc_id long")
         .distinct()
     )
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
-    links = (
-        windows.join(texts, "doc_id").select("group", "doc_id", "text")
-        .repartition("group").sortWithinPartitions("group", "doc_id")
-        .mapInArrow(_confirmed(percent, shingle), "a long, b long")
-    )
+    links = _links(windows, texts, percent, shingle).checkpoint()
+    more = _crowded_links(keyed, texts, links, percent, shingle)
+    links = links if more is None else links.union(more)
     labels = components(links).withColumnRenamed("node", "first_id")
     ids = first.select("digest", F.col("of.doc_id").alias("first_id"))
     return (
