@@ -17,6 +17,7 @@ import pyarrow as pa
 import pytest
 
 from tidewater.llm import fingerprints, licences, mixing, near_duplicates, passages, quality, search, suffixes, tokens, toxicity
+from tidewater.llm.text import LETTERS, blocks, words
 
 WORD = re.compile(r"[^ \t-\r]+")
 SCHEMA = "doc_id long, text string, source string, score double, copy boolean"
@@ -194,6 +195,17 @@ def test_licences_match_in_their_canonical_form(spark):
     assert found == {1: ("MIT", ["MIT"]), 2: (None, []), 3: (None, []), 4: (None, []), 5: (None, ["MIT"])}
 
 
+def test_search_ranks_ties_by_id_in_any_order_of_the_table():
+    text = "one two three"
+    terms = np.unique(words(next(blocks(pa.array([text]))), LETTERS, lower=True).hash)
+    queries = search.Queries(np.array([0]), terms, np.zeros(3, np.int64), np.arange(4))
+    batch = lambda ids: pa.record_batch({"doc_id": pa.array(ids), "text": pa.array([text] * len(ids))})
+    for length in range(1, 30):
+        best = search._searcher(queries, np.array([0.1, 0.2, 0.3]), length, 2)
+        found = [i for b in best(iter([batch([8, 9]), batch([1, 2])])) for i in b["doc_id"].to_pylist()]
+        assert sorted(found) == [1, 2]
+
+
 def test_complete_licence_files_are_found(spark):
     texts, holder = licences.TEXTS, "Copyright (c) 2021 A. Person. All rights reserved.\n\n"
     wrapped = lambda text: "\n\n".join(textwrap.fill(p, 60) for p in text.split("\n\n"))

@@ -136,8 +136,8 @@ def _searcher(queries: Queries, weights: np.ndarray, length: float, k: int):
                 score = np.bincount(query * block.rows + np.repeat(doc[rare], each), np.repeat(impact[rare], each), n * block.rows).reshape(n, block.rows)
                 index = np.zeros((len(common), block.rows))
                 index[slot[term[~rare]], doc[~rare]] = impact[~rare]
-                # What the common terms can add at most in this block decides who reads on.
-                alive = np.flatnonzero(score.max(1, initial=0) + holds @ index.max(1, initial=0) >= bar)
+                # What the common terms can add at most in this block decides who reads on; the bar may have been rounded up.
+                alive = np.flatnonzero(score.max(1, initial=0) + holds @ index.max(1, initial=0) >= bar - 0.000001)
                 score = np.round(score[alive] + holds[alive] @ index, 6)
                 q, d = np.nonzero((score > 0) & (score >= bar[alive][:, None]))
                 best = tuple(np.concatenate(x) for x in zip(best, (alive[q], ids[block.first + d], score[q, d])))
