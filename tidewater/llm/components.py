@@ -11,27 +11,26 @@ from tidewater.workspace import shared_root
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (the smallest node reachable) of every node in ``links(a, b)``.
 
-    Each round maps every node to its smallest neighbour and contracts the
-    links, so their number falls quickly; nothing is collected, and each round
-    is checkpointed, so a lost executor repeats at most one round. Links with a
-    NULL end or to the node itself are ignored.
+    Each round merges every node into the neighbour that comes first in a
+    random order, which is another one in every round. Whatever the shape of
+    the links, long chains included, about half of the nodes go, so the rounds
+    grow with the logarithm of their number. Nothing is collected, and each
+    round is checkpointed, so a lost executor repeats at most one round. Links
+    with a NULL end or to the node itself are ignored.
     """
     shared_root(links.sparkSession)
-    links = links.select(F.col("a").alias("a"), F.col("b").alias("b")).where("a <> b")
+    links = links.select("a", "b").where("a <> b")
     links = links.union(links.select("b", "a")).distinct().checkpoint()
-    labels = None
-    while True:
-        to = links.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("to")).checkpoint()
-        if labels is None:
-            labels = to.select(F.col("a").alias("node"), F.col("to").alias("component"))
-        else:
-            labels = labels.join(to, F.col("component") == F.col("a"), "left").select(
-                "node", F.coalesce("to", "component").alias("component")
-            ).checkpoint()
+    labels, round_ = links.select(F.col("a").alias("node"), F.col("a").alias("merged")).distinct(), 0
+    while not links.isEmpty():
+        ranked = lambda name: F.struct(F.xxhash64(F.lit(round_), name).alias("rank"), F.col(name).alias("id"))
+        to = links.groupBy("a").agg(F.min(ranked("b")).alias("b")).select("a", F.least(ranked("a"), "b")["id"].alias("to")).checkpoint()
+        labels = labels.join(to, F.col("merged") == F.col("a"), "left").select("node", F.coalesce("to", "merged").alias("merged")).checkpoint()
         ends = to.select(F.col("a").alias("b"), F.col("to").alias("to_b"))
         links = (
             links.join(to, "a").join(ends, "b").where("to <> to_b")
             .select(F.col("to").alias("a"), F.col("to_b").alias("b")).distinct().checkpoint()
         )
-        if links.isEmpty():
-            return labels
+        round_ += 1
+    least = labels.groupBy("merged").agg(F.min("node").alias("component"))
+    return labels.join(least, "merged").select("node", "component")
