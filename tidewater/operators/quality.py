@@ -6,7 +6,7 @@ true; NULL counts as a failure, so passed + failed always equals tested.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,15 +58,22 @@ def quality_gate(df: DataFrame, rules: Rules) -> DataFrame:
     return df
 
 
-def observe_rules(df: DataFrame, rules: Rules, name: str) -> DataFrame:
-    """Attach per-batch metrics ``tested`` and ``passed__<rule>`` to ``df``.
+def failed_rules(rules: Rules) -> Column:
+    """The names of all rules that a row fails, in alphabetical order."""
+    return F.array_compact(F.array(*[F.when(~rule_holds(rules[name]), F.lit(name)) for name in sorted(rules)]))
 
-    The counts are gathered while the rows flow (``DataFrame.observe``), with
-    no extra pass over the data; streams report them in each batch's progress.
+
+def rule_counts(checked: DataFrame, rules: Rules, by: Sequence[str]) -> DataFrame:
+    """``(rule_name, *by, tested, passed, failed)`` from rows that carry their ``failed_rules``.
+
+    Every rule appears for every group, those without failures included.
     """
-    metrics = [F.count(F.lit(1)).alias("tested")]
-    metrics += [F.count_if(rule_holds(p)).alias(f"passed__{r}") for r, p in rules.items()]
-    return df.observe(name, *metrics)
+    failures = [F.count_if(F.array_contains("failed_rules", name)).alias(f"f{i}") for i, name in enumerate(rules)]
+    counts = checked.groupBy(*by).agg(F.count(F.lit(1)).alias("tested"), *failures)
+    stacked = ", ".join(f"'{name}', f{i}" for i, name in enumerate(rules))
+    return counts.selectExpr(*by, "tested", f"stack({len(rules)}, {stacked}) AS (rule_name, failed)").select(
+        "rule_name", *by, "tested", (F.col("tested") - F.col("failed")).alias("passed"), "failed"
+    )
 
 
 def rule_report(df: DataFrame, rules: Rules, table_name: str) -> DataFrame:

@@ -14,17 +14,19 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators import quality as Q
 from tidewater.operators.cleaning import INGEST_TS, trim_columns
-from tidewater.plans import gold
-from tidewater.sources.tables import ensure_schema, read_table, register_table, stream_path, stream_table
-from tidewater.streaming.clean import clean_rows, clean_to_silver, rule_metrics
 from tidewater.operators.validation import table_inventory
+from tidewater.plans import gold
+from tidewater.sources.files import exists
+from tidewater.sources.tables import ensure_schema, publish_table, read_table, register_table, stream_path, stream_table, table_path
+from tidewater.sources.versions import Versions
+from tidewater.streaming.batches import start_batches
+from tidewater.streaming.clean import RuleGate, clean_rows
 from tidewater.streaming.events import RunReports, append_events, progress_events, recent_events
 from tidewater.streaming.ingest import ingest_to_bronze
-from tidewater.streaming.upsert import Snapshot, latest_per_key, upsert_stream
+from tidewater.streaming.upsert import Snapshot, latest_per_key
 from tidewater.workspace import run_dir
 
 
@@ -50,7 +52,6 @@ SILVER: dict[str, SilverSpec] = {
 }
 
 TABLE_ORDER = ("customer", "orders", "lineitem", "part", "supplier", "partsupp", "nation", "region")
-MARTS = ("monthly_revenue_by_region", "customer_lifetime_value", "top_products")
 SOURCE_CATALOG = "tpch"
 
 
@@ -72,6 +73,12 @@ class Layout:
     def checkpoint(self, layer: str, table: str) -> str:
         return f"{self.root}/_checkpoints/{layer}/{table}"
 
+    def rejected(self, table: str) -> str:
+        return f"{self.root}/quality/{table}_rejected"
+
+    def rule_results(self) -> str:
+        return f"{self.root}/quality/rule_results"
+
     def rule_metrics(self) -> str:
         return f"{self.root}/_metrics/silver_rules"
 
@@ -86,22 +93,24 @@ def create_schemas(spark: SparkSession, layout: Layout) -> None:
     ensure_schema(spark, "bronze", layout.schema_location("bronze"), "Raw rows as loaded, with audit columns")
     ensure_schema(spark, "silver", layout.schema_location("silver"), "Trimmed, rule-checked and upserted tables")
     ensure_schema(spark, "gold", layout.schema_location("gold"), "Business marts")
+    ensure_schema(spark, "quality", layout.schema_location("quality"), "Rejected rows and rule results of the clean layer")
 
 
 # ---------------------------------------------------------------------------
 # Layers
 # ---------------------------------------------------------------------------
 
-def refresh_bronze(
+def append_to_bronze(
     spark: SparkSession,
     layout: Layout,
     sources_dir: str,
     tables: Sequence[str],
     ingest_ts: _dt.datetime | None = None,
     max_files_per_trigger: int | None = None,
-) -> dict[str, DataFrame]:
-    """Append the unread rows of each source table to ``bronze.<t>_raw``, all tables side by side."""
+) -> dict[str, int]:
+    """Append the unread rows of each source table to ``bronze.<t>_raw``, all tables side by side; returns how many."""
     ingest_ts = ingest_ts or _dt.datetime.now(_dt.timezone.utc)
+    events, new_rows = [], {}
     with RunReports(spark) as reports:
         queries = {
             t: ingest_to_bronze(
@@ -110,67 +119,123 @@ def refresh_bronze(
             )
             for t in tables
         }
-        events = [e for t, query in queries.items() for e in progress_events(reports.of(query), "bronze", f"{t}_raw")]
+        for t, query in queries.items():
+            batches = reports.of(query)
+            events += progress_events(batches, "bronze", f"{t}_raw")
+            new_rows[t] = sum(int(b.numInputRows or 0) for b in batches)
     append_events(spark, layout.events(), events)
-    return {t: register_table(spark, f"bronze.{t}_raw", layout.bronze(t), f"Raw {t} rows, appended per load") for t in tables}
+    for t in tables:
+        register_table(spark, f"bronze.{t}_raw", layout.bronze(t), f"Raw {t} rows, appended per load")
+    return new_rows
+
+
+def refresh_bronze(
+    spark: SparkSession,
+    layout: Layout,
+    sources_dir: str,
+    tables: Sequence[str],
+    ingest_ts: _dt.datetime | None = None,
+    max_files_per_trigger: int | None = None,
+) -> dict[str, DataFrame]:
+    """``append_to_bronze``, returning the stored tables."""
+    append_to_bronze(spark, layout, sources_dir, tables, ingest_ts, max_files_per_trigger)
+    return {t: spark.table(f"bronze.{t}_raw") for t in tables}
 
 
-RULE_COUNTS_SCHEMA = "table_name string, rule_name string, run_id string, batch_id long, tested long, passed long, failed long"
+def _silver_snapshot(spark: SparkSession, layout: Layout, table: str) -> Snapshot:
+    return Snapshot(spark, layout.silver(table), SILVER[table].upsert_keys, INGEST_TS)
 
 
-def _start_silver(spark: SparkSession, layout: Layout, table: str, stream: DataFrame) -> StreamingQuery:
-    spec, checkpoint = SILVER[table], layout.checkpoint("silver", table)
-    if spec.upsert_keys:
-        snapshot = Snapshot(spark, layout.silver(table), spec.upsert_keys, INGEST_TS)
-        return upsert_stream(trim_columns(stream, spec.trimmed), snapshot, checkpoint, wait=False)
-    return clean_to_silver(stream, spec.trimmed, spec.rules, layout.silver(table), checkpoint, f"{table}_rules")
+def _merge_trimmed(snapshot: Snapshot, trimmed: Sequence[str]):
+    return lambda batch, batch_id: snapshot.merge_batch(trim_columns(batch, trimmed), batch_id)
 
 
 def refresh_silver(
     spark: SparkSession, layout: Layout, raw_paths: Mapping[str, str], max_files_per_trigger: int | None = None
-) -> None:
-    """Clean the unread bronze rows of all tables side by side.
+) -> dict[str, int]:
+    """Clean the unread bronze rows of all tables side by side; returns how many rows were read of each.
 
-    Every batch leaves one event, and one row per quality rule with the rows
-    that it tested, passed and failed.
+    Rejected rows and the rule results of every load are written with each
+    batch, so they stay right wherever a run stops. ``quality.<t>_rejected``
+    and ``quality.rule_results`` show them.
     """
-    tables, events, counts = [t for t in TABLE_ORDER if t in raw_paths], [], []
+    tables, events, new_rows = [t for t in TABLE_ORDER if t in raw_paths], [], {}
+    ruled = [t for t in tables if SILVER[t].rules]
     with RunReports(spark) as reports:
-        queries = {t: _start_silver(spark, layout, t, stream_path(spark, raw_paths[t], max_files_per_trigger)) for t in tables}
+        queries, read = {}, {}
+        for t in tables:
+            spec = SILVER[t]
+            if spec.upsert_keys:
+                process = _merge_trimmed(_silver_snapshot(spark, layout, t), spec.trimmed)
+            else:
+                process = RuleGate(t, spec.trimmed, spec.rules, layout.silver(t), layout.rejected(t), layout.rule_metrics()).check_batch
+            queries[t], read[t] = start_batches(
+                stream_path(spark, raw_paths[t], max_files_per_trigger), process, layout.checkpoint("silver", t)
+            )
         for t, query in queries.items():
-            batches = reports.of(query)
-            events += progress_events(batches, "silver", f"{t}_clean")
-            counts += [(t, *row) for row in rule_metrics(batches, f"{t}_rules", SILVER[t].rules)]
+            events += progress_events(reports.of(query), "silver", f"{t}_clean", read[t])
+            new_rows[t] = sum(read[t].values())
     append_events(spark, layout.events(), events)
-    if counts:
-        spark.createDataFrame(counts, RULE_COUNTS_SCHEMA).write.mode("append").parquet(layout.rule_metrics())
     for t in tables:
-        path, comment = layout.silver(t), f"{t} rows passing every rule"
-        if keys := SILVER[t].upsert_keys:
-            snapshot = Snapshot(spark, path, keys, INGEST_TS)
-            path, comment = snapshot.version_path(snapshot.latest_version()), f"Current {t} rows, one per key"
-        register_table(spark, f"silver.{t}_clean", path, comment)
-
-
-def refresh_gold(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
-    """Recompute the three marts from the silver tables and overwrite them."""
-    s = {t: spark.table(f"silver.{t}_clean") for t in ("lineitem", "orders", "customer", "nation", "region", "part")}
-    marts = {
-        "monthly_revenue_by_region": (
-            gold.monthly_revenue_by_region(s["lineitem"], s["orders"], s["customer"], s["nation"], s["region"]),
-            gold.MONTHLY_REVENUE_COMMENT,
-        ),
-        "customer_lifetime_value": (
-            gold.customer_lifetime_value(s["lineitem"], s["orders"], s["customer"]),
-            gold.LIFETIME_VALUE_COMMENT,
-        ),
-        "top_products": (gold.top_products(s["lineitem"], s["part"]), gold.TOP_PRODUCTS_COMMENT),
+        if t in ruled:
+            register_table(spark, f"silver.{t}_clean", layout.silver(t), f"{t} rows passing every rule", nested=True)
+            register_table(spark, f"quality.{t}_rejected", layout.rejected(t), f"{t} rows failing a rule, with the names of the rules", nested=True)
+        else:
+            snapshot = _silver_snapshot(spark, layout, t)
+            register_table(spark, f"silver.{t}_clean", snapshot.version_path(snapshot.latest_version()), f"Current {t} rows, one per key")
+            snapshot.drop_superseded()
+    if ruled:
+        publish_rule_results(spark, layout)
+    return new_rows
+
+
+def publish_rule_results(spark: SparkSession, layout: Layout) -> DataFrame:
+    """``quality.rule_results``: rows that each rule tested, passed and failed in every load, however it was split into batches."""
+    counts = spark.read.parquet(layout.rule_metrics()).groupBy("table_name", "rule_name", "load_ts")
+    results = counts.agg(*[F.sum(c).cast("bigint").alias(c) for c in ("tested", "passed", "failed")])
+    comment = "Rows that each quality rule tested, passed and failed, per load of a table"
+    table = publish_table(spark, results.coalesce(1), "quality.rule_results", layout.rule_results(), comment)
+    Versions(spark, layout.rule_results()).drop_superseded()
+    return table
+
+
+# Key, revenue column and comment of every mart.
+MART_KEYS = {
+    "monthly_revenue_by_region": (("region", "month"), "revenue", gold.MONTHLY_REVENUE_COMMENT),
+    "customer_lifetime_value": (("customer_key",), "total_revenue", gold.LIFETIME_VALUE_COMMENT),
+    "top_products": (("product_key",), "total_revenue", gold.TOP_PRODUCTS_COMMENT),
+}
+MARTS = tuple(MART_KEYS)
+
+
+def clean_tables(spark: SparkSession) -> dict[str, DataFrame]:
+    """The clean tables that the marts are made from."""
+    return {t: spark.table(f"silver.{t}_clean") for t in ("lineitem", "orders", "customer", "nation", "region", "part")}
+
+
+def compute_marts(clean: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The three marts from clean tables, by name."""
+    s = clean
+    return {
+        "monthly_revenue_by_region": gold.monthly_revenue_by_region(s["lineitem"], s["orders"], s["customer"], s["nation"], s["region"]),
+        "customer_lifetime_value": gold.customer_lifetime_value(s["lineitem"], s["orders"], s["customer"]),
+        "top_products": gold.top_products(s["lineitem"], s["part"]),
     }
-    out = {}
-    for name, (df, comment) in marts.items():
-        df.write.mode("overwrite").parquet(layout.gold(name))
-        out[name] = register_table(spark, f"gold.{name}", layout.gold(name), comment)
-    return out
+
+
+def refresh_gold(spark: SparkSession, layout: Layout, clean: Mapping[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Recompute the three marts from the clean tables and publish them together.
+
+    Every mart is written in full before the first table is switched to its
+    new version. A refresh that fails on the way publishes nothing, and the
+    next one writes over what it has left.
+    """
+    marts = compute_marts(clean or clean_tables(spark))
+    written = {name: Versions(spark, layout.gold(name)).write(df) for name, df in marts.items()}
+    tables = {name: register_table(spark, f"gold.{name}", path, MART_KEYS[name][2]) for name, path in written.items()}
+    for name in written:
+        Versions(spark, layout.gold(name)).drop_superseded()
+    return tables
 
 
 def table_counts(spark: SparkSession, tables: Sequence[tuple[str, str]]) -> DataFrame:
@@ -187,24 +252,34 @@ def table_counts(spark: SparkSession, tables: Sequence[tuple[str, str]]) -> Data
     return out
 
 
-def medallion_refresh(
-    spark: SparkSession, sources_dir: str, layout: Layout, ingest_ts: _dt.datetime | None = None
+def refresh_layers(
+    spark: SparkSession, sources_dir: str, layout: Layout, ingest_ts: _dt.datetime | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Bronze, then silver, then gold; returns the row count of every written table."""
+    """Bronze, then silver, then gold, each going on where the last refresh of ``layout`` stopped.
+
+    One row per written table: ``layer``, ``table_name``, the ``new_rows``
+    that this refresh read (NULL for marts, which are recomputed) and the
+    ``row_count`` after it.
+    """
     create_schemas(spark, layout)
     sources = [t for t in TABLE_ORDER if _has_table(spark, sources_dir, t)]
-    refresh_bronze(spark, layout, sources_dir, sources, ingest_ts)
-    refresh_silver(spark, layout, {t: layout.bronze(t) for t in sources})
+    appended = append_to_bronze(spark, layout, sources_dir, sources, ingest_ts, max_files_per_trigger)
+    read = refresh_silver(spark, layout, {t: layout.bronze(t) for t in sources}, max_files_per_trigger)
     refresh_gold(spark, layout)
-    written = [("bronze", f"{t}_raw") for t in sources] + [("silver", f"{t}_clean") for t in sources]
-    written += [("gold", m) for m in MARTS]
-    return table_counts(spark, written)
+    new_rows = {("bronze", f"{t}_raw"): n for t, n in appended.items()} | {("silver", f"{t}_clean"): n for t, n in read.items()}
+    new_rows |= {("gold", m): None for m in MARTS}
+    new = spark.createDataFrame([(*table, n) for table, n in new_rows.items()], "layer string, table_name string, new_rows bigint")
+    return new.join(table_counts(spark, list(new_rows)), ["layer", "table_name"]).select("layer", "table_name", "new_rows", "row_count")
 
 
-def _has_table(spark: SparkSession, base_dir: str, name: str) -> bool:
-    from tidewater.sources.files import exists
-    from tidewater.sources.tables import table_path
+def medallion_refresh(
+    spark: SparkSession, sources_dir: str, layout: Layout, ingest_ts: _dt.datetime | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """``refresh_layers``, returning only the row count of every written table."""
+    return refresh_layers(spark, sources_dir, layout, ingest_ts, max_files_per_trigger).drop("new_rows")
 
+
+def _has_table(spark: SparkSession, base_dir: str, name: str) -> bool:
     return exists(spark, table_path(base_dir, name))
 
 
@@ -264,14 +339,11 @@ def _layout(spark: SparkSession, job: str) -> Layout:
 
 def bronze_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the line table into ``bronze.lineitem_raw`` and return the stored rows."""
-    layout = _layout(spark, "bronze_ingest")
-    return refresh_bronze(spark, layout, tables_dir, ["lineitem"])["lineitem"]
+    return refresh_bronze(spark, _layout(spark, "bronze_ingest"), tables_dir, ["lineitem"])["lineitem"]
 
 
 def _silver_from_raw(spark: SparkSession, tables_dir: str, table: str, job: str) -> DataFrame:
     layout = _layout(spark, job)
-    from tidewater.sources.tables import table_path
-
     refresh_silver(spark, layout, {table: table_path(tables_dir, f"{table}_raw")})
     return spark.table(f"silver.{table}_clean")
 
@@ -294,8 +366,6 @@ def quality_rule_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean layer over the three raw tables plus the shared tables loaded as bronze rows."""
-    from tidewater.sources.tables import table_path
-
     layout = _layout(spark, "silver_refresh")
     shared = [t for t in ("orders", "part", "supplier", "nation", "region") if _has_table(spark, tables_dir, t)]
     refresh_bronze(spark, layout, tables_dir, shared)
@@ -306,8 +376,45 @@ def silver_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.select(F.regexp_replace("table_name", "_clean$", "").alias("table_name"), "row_count")
 
 
-def medallion_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return medallion_refresh(spark, tables_dir, Layout(run_dir(spark, "medallion")))
+def medallion_refresh_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Refresh the layers stored under ``root`` and go on where they stopped; without it, start new ones."""
+    return medallion_refresh(spark, tables_dir, Layout(root or run_dir(spark, "medallion")))
+
+
+def _refreshed(spark: SparkSession, tables_dir: str, root: str | None, job: str) -> Layout:
+    """The layers stored under ``root``; without it, those of a new refresh."""
+    layout = Layout(root or run_dir(spark, job))
+    if root is None:
+        medallion_refresh(spark, tables_dir, layout)
+    return layout
+
+
+RAW_CHECKED = ("lineitem", "partsupp")
+
+
+def _check_raw_rows(spark: SparkSession, tables_dir: str, job: str) -> None:
+    refresh_silver(spark, _layout(spark, job), {t: table_path(tables_dir, f"{t}_raw") for t in RAW_CHECKED})
+
+
+def rule_results_by_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean the raw lines and offers, and show what each rule did in every load: the way to see when a source went bad."""
+    _check_raw_rows(spark, tables_dir, "rule_results_by_load")
+    return spark.table("quality.rule_results").select("table_name", "rule_name", "load_ts", "tested", "passed", "failed")
+
+
+def rejected_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean the raw lines and offers, and list the rows set aside with their keys and failed rules, so that their source can be mended."""
+    _check_raw_rows(spark, tables_dir, "rejected_rows")
+    none = lambda kind, name: F.lit(None).cast(kind).alias(name)
+    lines = spark.table("quality.lineitem_rejected").select(
+        F.lit("lineitem").alias("table_name"), F.col("l_orderkey").alias("order_key"), F.col("l_linenumber").alias("line_number"),
+        F.col("l_partkey").alias("part_key"), F.col("l_suppkey").alias("supplier_key"), INGEST_TS, "failed_rules",
+    )
+    offers = spark.table("quality.partsupp_rejected").select(
+        F.lit("partsupp").alias("table_name"), none("bigint", "order_key"), none("int", "line_number"),
+        F.col("ps_partkey").alias("part_key"), F.col("ps_suppkey").alias("supplier_key"), INGEST_TS, "failed_rules",
+    )
+    return lines.unionByName(offers)
 
 
 # Table names each layer must follow: ``<table>_raw`` in bronze, ``<table>_clean`` in silver.
@@ -323,18 +430,16 @@ def expected_tables(sources: Sequence[str]) -> dict[str, list[str]]:
     }
 
 
-def table_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Refresh all layers, then check each layer's tables exist and are named by its pattern."""
-    layout = Layout(run_dir(spark, "table_inventory"))
-    medallion_refresh(spark, tables_dir, layout)
+def table_inventory_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Check that each layer's tables under ``root`` exist and are named by its pattern; without it, refresh new layers first."""
+    layout = _refreshed(spark, tables_dir, root, "table_inventory")
     sources = [t for t in TABLE_ORDER if _has_table(spark, tables_dir, t)]
     return table_inventory(spark, expected_tables(sources), LAYER_PATTERNS, layout.root)
 
 
-def recent_run_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Refresh all layers, then list the newest 100 micro-batch events of the run log."""
-    layout = Layout(run_dir(spark, "run_events"))
-    medallion_refresh(spark, tables_dir, layout)
+def recent_run_events_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The newest 100 micro-batch events in the run log under ``root``; without it, of a new refresh."""
+    layout = _refreshed(spark, tables_dir, root, "run_events")
     return recent_events(spark.read.parquet(layout.events()), n=100)
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tidewater.sources.versions import Versions
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -55,35 +57,40 @@ def ensure_schema(spark: SparkSession, schema: str, location: str, comment: str)
 
 
 def register_table(
-    spark: SparkSession, qualified_name: str, path: str, comment: str | None = None
+    spark: SparkSession, qualified_name: str, path: str, comment: str | None = None, nested: bool = False
 ) -> DataFrame:
     """Point catalog table ``qualified_name`` at the Parquet data in ``path``.
 
-    An existing external table of that name is re-pointed (its files stay where
-    they are); a managed table is never replaced, since that would delete data.
+    An existing external table with the same columns is switched to ``path`` in
+    one step, so its name can be read at any moment; its old files stay where
+    they are. A managed table is never replaced, since that would delete data.
+    ``nested`` data lies in sub-folders whose names are no columns.
     """
-    if spark.catalog.tableExists(qualified_name):
-        existing = spark.catalog.getTable(qualified_name)
-        if (existing.tableType or "").upper() == "MANAGED":
-            raise RuntimeError(f"{qualified_name} is a managed table; refusing to replace it")
-        spark.sql(f"DROP TABLE {qualified_name}")
-    ddl = f"CREATE TABLE {qualified_name} USING parquet LOCATION {_sql_string(path)}"
-    if comment:
-        ddl += f" COMMENT {_sql_string(comment)}"
-    spark.sql(ddl)
-    return spark.table(qualified_name)
+    name, location = qualified_name, _sql_string(path)
+    if spark.catalog.tableExists(name):
+        if (spark.catalog.getTable(name).tableType or "").upper() == "MANAGED":
+            raise RuntimeError(f"{name} is a managed table; refusing to replace it")
+        reader = spark.read.option("recursiveFileLookup", nested)
+        if reader.parquet(path).schema.simpleString() == spark.table(name).schema.simpleString():
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+            if comment:
+                spark.sql(f"COMMENT ON TABLE {name} IS {_sql_string(comment)}")
+            return spark.table(name)
+        spark.sql(f"DROP TABLE {name}")
+    options = "OPTIONS (recursiveFileLookup 'true') " if nested else ""
+    spark.sql(f"CREATE TABLE {name} USING parquet {options}LOCATION {location}" + (f" COMMENT {_sql_string(comment)}" if comment else ""))
+    return spark.table(name)
 
 
 def publish_table(
     spark: SparkSession, df: DataFrame, qualified_name: str, path: str, comment: str | None = None
 ) -> DataFrame:
-    """Overwrite ``path`` with ``df`` as Parquet and register it under ``qualified_name``.
+    """Write ``df`` as the next version under ``path`` and switch the table ``qualified_name`` to it.
 
-    This is the materialized-table refresh: the whole result is recomputed and
-    replaces the previous version of the table.
+    This is the materialized-table refresh: the whole result is recomputed.
+    Readers find the old version until the new one is complete.
     """
-    df.write.mode("overwrite").parquet(path)
-    return register_table(spark, qualified_name, path, comment)
+    return register_table(spark, qualified_name, Versions(spark, path).write(df), comment)
 
 
 def _sql_string(text: str) -> str:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import threading
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,8 +67,14 @@ def _parse_time(text: str) -> _dt.datetime:
     return _dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
 
 
-def progress_events(reports: Iterable[StreamingQueryProgress], layer: str, table_name: str) -> list[tuple]:
-    """One event per reported micro-batch."""
+def progress_events(
+    reports: Iterable[StreamingQueryProgress], layer: str, table_name: str, read: Mapping[int, int] | None = None
+) -> list[tuple]:
+    """One event per reported micro-batch.
+
+    A batch that is read several times reports its rows as often; ``read``
+    gives their true number by batch id.
+    """
     rows = []
     for p in reports:
         durations = p.durationMs or {}
@@ -79,7 +85,7 @@ def progress_events(reports: Iterable[StreamingQueryProgress], layer: str, table
                 table_name,
                 str(p.runId),
                 int(p.batchId),
-                int(p.numInputRows or 0),
+                int(p.numInputRows or 0) if read is None else read.get(p.batchId, 0),
                 int(durations.get("triggerExecution", 0)),
                 p.json,
             )

@@ -7,8 +7,7 @@ with the greatest ``(sequence, tie-breakers)``. Because the reduction is a
 maximum, the result does not depend on how rows are split into batches or in
 which order they arrive, and a replayed batch changes nothing. Versions are
 numbered by the snapshot itself, so a stream with a new checkpoint adds to what
-is there. Of the versions that one run writes, the two newest stay; those of
-earlier runs are left alone.
+is there. While a run goes on, the two newest versions that it wrote stay.
 
 Where the table format has MERGE (Delta, Iceberg), the same reduction of the
 batch can feed a ``MERGE INTO`` instead of a rewrite.
@@ -22,9 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.sources.files import exists, list_dirs, remove
-
-_VERSION_PREFIX = "v="
+from tidewater.sources.versions import Versions
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
@@ -39,35 +36,15 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], sequence: str) -> DataFra
     return latest.select(*[F.col(c) if c in keys else F.col("_row")[c].alias(c) for c in df.columns])
 
 
-class Snapshot:
+class Snapshot(Versions):
     """A keyed current-state table stored as numbered versions under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], sequence: str, schema=None):
-        self.spark = spark
-        self.path = path.rstrip("/")
+        super().__init__(spark, path)
         self.keys = list(keys)
         self.sequence = sequence
         self.schema = schema
-        self._written: list[str] = []  # folders of the versions that this run wrote and has not removed
-
-    def _versions(self) -> list[int]:
-        out = []
-        for name in list_dirs(self.spark, self.path):
-            if name.startswith(_VERSION_PREFIX) and exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                out.append(int(name[len(_VERSION_PREFIX):]))
-        return sorted(out)
-
-    def version_path(self, version: int) -> str:
-        return f"{self.path}/{_VERSION_PREFIX}{version}"
-
-    def latest_version(self) -> int | None:
-        return max(self._versions(), default=None)
-
-    def read(self, version: int | None = None) -> DataFrame | None:
-        version = self.latest_version() if version is None else version
-        if version is None:
-            return None
-        return self.spark.read.parquet(self.version_path(version))
+        self._batches = 0  # merged by this object
 
     def current(self) -> DataFrame:
         df = self.read()
@@ -79,14 +56,12 @@ class Snapshot:
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         """foreachBatch body: fold ``batch`` into the latest version; its id does not matter."""
-        latest = self.latest_version()
-        previous = self.read(latest)
+        previous = self.read()
         combined = batch if previous is None else previous.unionByName(batch.select(*previous.columns))
-        path = self.version_path(0 if latest is None else latest + 1)
-        latest_per_key(combined, self.keys, self.sequence).write.mode("overwrite").parquet(path)
-        self._written.append(path)
-        while len(self._written) > 2:
-            remove(self.spark, self._written.pop(0))
+        self.write(latest_per_key(combined, self.keys, self.sequence))
+        self._batches += 1
+        if self._batches > 2:
+            self.drop_superseded(keep=2)
 
 
 def upsert_stream(
