@@ -51,3 +51,17 @@ def test_merge_multiplies_copies_and_keeps_days_from_either_side(spark):
     assert len(rows) == 5
     assert sorted(r.supplement_name for r in rows) == ["A"] * 4 + ["No intake"]
     assert all(r.user_age_group == "26-35" for r in rows)
+
+
+def test_supplement_days_against_placebo_days(spark, sf01):
+    day = dt.date(2025, 1, 1)
+    rows = [
+        ("E", False, "u", day, 70.0, None), ("E", False, "u", day, 70.0, None),  # a second intake on the day
+        ("E", False, "u", day, 80.0, None),  # another reading on the day
+        ("E", True, "u", day, 70.0, float("nan")), ("E", None, "v", day, 1.0, 1.0), (None, True, "v", day, 1.0, 1.0), ("F", True, "v", day, None, 6.0),
+    ]
+    merged = spark.createDataFrame(rows, "experiment_name string, is_placebo boolean, user_id string, date date, average_heart_rate double, sleep_hours double")
+    merged = merged.selectExpr("*", "double(null) average_glucose", "int(null) activity_level")
+    assert sorted(map(tuple, H.experiment_effects(merged).collect())) == [
+        ("E", "average_heart_rate", 2, 1, 75.0, 70.0, 5.0), ("F", "sleep_hours", 0, 1, None, 6.0, None)]
+    assert_same_rows(H.experiment_effects_job(spark, sf01), sf01, H.EXPERIMENT_EFFECTS_SQL)

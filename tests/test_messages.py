@@ -18,6 +18,13 @@ def test_only_valid_json_of_the_right_types_counts(spark):
         '{"dest":5,"arr_delay":3}': (None, 3.0),
         '{"dest":"A","arr_delay":null}': ("A", None),
         '{"dest":"A","arr_de': (None, None),
+        '{"dest":"A","arr_delay":1}]': (None, None),
+        '{"dest":"A","arr_delay":1}], "more"': (None, None),
+        '{"dest":"A","arr_delay":1}, "more"': (None, None),
+        '{"dest":"A","arr_delay":1e400}': ("A", None),
+        '{"dest":"A","arr_delay":-1e3}': ("A", -1000.0),
+        "": (None, None),
+        " {}\n": (None, None),
     }
     rows = [(0, i, bytearray(text.encode())) for i, text in enumerate(cases)] + [(0, len(cases), None)]
     found = decode_messages(spark.createDataFrame(rows, "partition int, offset long, value binary")).orderBy("offset").collect()

@@ -3,7 +3,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.relational import global_rank, number_within, with_positions
+from tidewater.operators.relational import global_rank, number_within, top_ranked, with_positions
 
 
 def _brute_rank(values, descending=True):
@@ -76,3 +76,12 @@ def test_numbering_of_a_group_split_over_many_tasks(spark):
     finally:
         for key, value in previous.items():
             spark.conf.set(key, value)
+
+
+def test_top_ranks_equal_those_of_all_rows(spark):
+    rng = random.Random(3)
+    for values in ([rng.randint(0, 9) for _ in range(60)], [5] * 30 + [7, None], [None, 1, None], [None] * 3, []):
+        df = spark.createDataFrame(list(enumerate(values)), "id int, v int")
+        for k in (1, 3, 40):
+            expected = {(i, r) for i, r in enumerate(_brute_rank(values)) if r <= k}
+            assert set(map(tuple, top_ranked(df, "v", k, "r").select("id", "r").collect())) == expected

@@ -45,3 +45,11 @@ def test_rounding_is_half_even_on_cents(spark):
 
     df = spark.createDataFrame([(0.125,), (0.135,), (2.675,), (-0.125,)], "x double")
     assert [r[0] for r in df.select(round_cents_half_even("x")).collect()] == [0.12, 0.14, 2.68, -0.12]  # 2.675 * 100 is exactly 267.5 in binary, and 268 is even
+
+
+def test_holiday_weeks_against_normal_weeks(spark, sf01):
+    weeks = [(1, 1, 30.0), (1, 1, 10.0), (1, 0, 16.0), (1, None, 99.0), (2, 0, 5.0), (None, 1, 7.0), (3, 2, 1.0)]
+    clean = spark.createDataFrame(weeks, "Dept int, IsHoliday int, Weekly_Sales double")
+    found = {r[0]: tuple(r[1:]) for r in R.holiday_sales_effect(clean).collect()}
+    assert found == {1: (2, 1, 20.0, 16.0, 25.0), 2: (0, 1, None, 5.0, None), None: (1, 0, 7.0, None, None), 3: (0, 0, None, None, None)}
+    assert_same_rows(R.holiday_sales_effect_job(spark, sf01), sf01, R.HOLIDAY_SALES_EFFECT_SQL)

@@ -11,6 +11,7 @@ import math
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.workspace import shared_root
 
@@ -153,6 +154,20 @@ def number_within(df: DataFrame, group_col: str, *order: Column, number_col: str
     return joined.select(*[tagged[c] for c in df.columns], number)
 
 
+def top_ranked(df: DataFrame, value_col: str, max_rank: int, rank_col: str = "rank") -> DataFrame:
+    """The rows whose ``RANK()`` by descending ``value_col`` is ``max_rank`` at most, ties included.
+
+    The best ``max_rank`` values already tell every rank up to that one, so no
+    other row is ranked: a distributed top-k finds them, and the rows that hold
+    one of them are kept. NULL ranks last. ``df`` is read twice.
+    """
+    best = [r[0] for r in top_k(df.select(value_col), max_rank, F.col(value_col).desc_nulls_last()).collect()]
+    ranks = {value: position for position, value in reversed(list(enumerate(best, 1)))}
+    kind = df.schema[value_col].dataType
+    ranked = df.sparkSession.createDataFrame(list(ranks.items()), T.StructType([T.StructField("_value", kind), T.StructField(rank_col, T.IntegerType())]))
+    return df.join(F.broadcast(ranked), df[value_col].eqNullSafe(ranked["_value"])).drop("_value")
+
+
 def top_k(df: DataFrame, k: int, *order: Column) -> DataFrame:
     """First ``k`` rows by ``order`` (planned as a per-task top-k and a final merge)."""
     return df.orderBy(*order).limit(k)

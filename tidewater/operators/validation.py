@@ -46,6 +46,58 @@ def grain_check(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def compare_tables(stored: DataFrame, expected: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
+    """One row on how ``stored`` differs from ``expected``, matched by ``keys``, NULL matching NULL.
+
+    ``missing_rows`` are expected keys that are not stored, ``extra_rows``
+    stored keys that are not expected, ``changed_rows`` keys of both where any
+    other column or the number of rows differs. ``amount_difference`` is the
+    stored sum of ``amount`` less the expected one; an empty sum is 0. Each
+    side is reduced to one row per key first, whose shuffle the join uses.
+    """
+    others = [c for c in expected.columns if c not in keys]
+
+    def per_key(df: DataFrame, side: str) -> DataFrame:
+        row = F.struct(*others)
+        named = [F.col(k).alias(f"{side}_{k}") for k in keys]
+        state = F.struct(F.count(F.lit(1)).alias("n"), F.min(row).alias("low"), F.max(row).alias("high"))
+        return df.groupBy(*named).agg(state.alias(side), F.sum(amount).alias(f"{side}_amount"))
+
+    same_key = F.lit(True)
+    for k in keys:
+        same_key = same_key & F.col(f"stored_{k}").eqNullSafe(F.col(f"expected_{k}"))
+    both = per_key(stored, "stored").join(per_key(expected, "expected"), same_key, "full")
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0))
+    return both.agg(
+        total("stored.n").cast("bigint").alias("stored_rows"),
+        total("expected.n").cast("bigint").alias("expected_rows"),
+        F.count_if(F.col("stored").isNull()).alias("missing_rows"),
+        F.count_if(F.col("expected").isNull()).alias("extra_rows"),
+        F.count_if(F.col("stored") != F.col("expected")).alias("changed_rows"),
+        (total("stored_amount") - total("expected_amount")).alias("amount_difference"),
+    ).withColumn("matches", F.col("missing_rows") + F.col("extra_rows") + F.col("changed_rows") == 0)
+
+
+def reference_check(child: DataFrame, child_keys: Sequence[str], parent: DataFrame, parent_keys: Sequence[str]) -> DataFrame:
+    """One row on the references of ``child`` to ``parent``: all rows, those without a key, and those without a parent.
+
+    Rows are counted per key before the join, so a key that a third of them
+    hold is one row there; repeated parent rows change nothing.
+    """
+    named = [F.col(k).alias(f"k{i}") for i, k in enumerate(child_keys)]
+    counted = child.groupBy(*named).agg(F.count(F.lit(1)).alias("n"))
+    complete = F.lit(True)
+    for i in range(len(child_keys)):
+        complete = complete & F.col(f"k{i}").isNotNull()
+    parents = parent.select(*[F.col(k).alias(f"k{i}") for i, k in enumerate(parent_keys)]).distinct().withColumn("known", F.lit(True))
+    orphan = complete & F.col("known").isNull()
+    rows = lambda which: F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0)).cast("bigint")
+    return counted.join(parents, [f"k{i}" for i in range(len(child_keys))], "left").agg(
+        rows(F.lit(True)).alias("total_rows"), rows(~complete).alias("null_rows"),
+        rows(orphan).alias("orphan_rows"), F.count_if(orphan).alias("orphan_keys"),
+    )
+
+
 def schema_contract(spark: SparkSession, df: DataFrame, expected: Sequence[tuple[str, str]]) -> DataFrame:
     """One row per expected column: expected and actual SQL type names and whether they match.
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import line_revenue, money, month_start, value_segment
-from tidewater.operators.relational import global_rank, top_k
+from tidewater.operators.relational import global_rank, top_k, top_ranked
 from tidewater.sources.tables import ensure_schema, publish_table, read_table
 from tidewater.workspace import run_dir, shared_root
 
@@ -104,9 +104,8 @@ def customer_lifetime_value(lineitem: DataFrame, orders: DataFrame, customer: Da
     )
 
 
-def top_products(lineitem: DataFrame, part: DataFrame) -> DataFrame:
-    """Every sold product with revenue, quantity, distinct orders and its
-    revenue rank over all products (ties share a rank).
+def sold_products(lineitem: DataFrame, part: DataFrame) -> DataFrame:
+    """Every sold product with revenue, quantity and distinct orders.
 
     The distinct order count is a second aggregate over (product, order)
     groups rather than ``count(DISTINCT)`` beside the sums, which Spark would
@@ -133,14 +132,18 @@ def top_products(lineitem: DataFrame, part: DataFrame) -> DataFrame:
         "total_quantity",
         "order_count",
     )
-    # The ranking reads the products twice (value counts, then the rank join);
+    # Every ranking reads the products twice (the values, then the rows);
     # saving them once keeps the line aggregate to a single pass.
     shared_root(products.sparkSession)
-    ranked = global_rank(products.checkpoint(), "total_revenue", "revenue_rank", descending=True)
-    return ranked.select(
-        "product_key", "product_name", "product_type", "total_revenue",
-        "total_quantity", "order_count", "revenue_rank",
-    )
+    return products.checkpoint()
+
+
+PRODUCT_COLUMNS = ("product_key", "product_name", "product_type", "total_revenue", "total_quantity", "order_count", "revenue_rank")
+
+
+def top_products(lineitem: DataFrame, part: DataFrame) -> DataFrame:
+    """``sold_products`` with the revenue rank over all products; ties share a rank."""
+    return global_rank(sold_products(lineitem, part), "total_revenue", "revenue_rank", descending=True).select(*PRODUCT_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -213,4 +216,6 @@ def top_high_value_customers_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def top_ranked_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return top_ranked_products(top_products(*_tables(spark, tables_dir, "lineitem", "part")))
+    """The ten best ranks by revenue; products below them are never ranked."""
+    ranked = top_ranked(sold_products(*_tables(spark, tables_dir, "lineitem", "part")), "total_revenue", 10, "revenue_rank")
+    return top_ranked_products(ranked.select(*PRODUCT_COLUMNS))

@@ -75,6 +75,28 @@ def merge_daily(health: DataFrame, supplements: DataFrame, profiles: DataFrame)
     )
 
 
+METRICS = ("average_heart_rate", "average_glucose", "sleep_hours", "activity_level")
+
+
+def experiment_effects(merged: DataFrame) -> DataFrame:
+    """Per experiment and health metric, the readings on supplement days against those on placebo days.
+
+    A reading is a distinct value of a user's day: repeated rows and further
+    intakes on the day count once, a day with both kinds of intake counts for
+    both. NULL and NaN are no readings; a mean without readings is NULL, and so
+    is the difference.
+    """
+    values = ", ".join(f"'{m}', double({m})" for m in METRICS)
+    readings = merged.where("experiment_name IS NOT NULL AND is_placebo IS NOT NULL").selectExpr(
+        "experiment_name", "is_placebo", "user_id", "date", f"stack({len(METRICS)}, {values}) AS (metric, value)"
+    ).where("value IS NOT NULL AND NOT isnan(value)").distinct()
+    groups = {"supplement": ~F.col("is_placebo"), "placebo": F.col("is_placebo")}
+    return readings.groupBy("experiment_name", "metric").agg(
+        *[F.count_if(which).alias(f"{name}_readings") for name, which in groups.items()],
+        *[F.avg(F.when(which, F.col("value"))).alias(f"{name}_mean") for name, which in groups.items()],
+    ).withColumn("difference", F.col("supplement_mean") - F.col("placebo_mean"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of tables
 # ---------------------------------------------------------------------------
@@ -99,6 +121,11 @@ def health_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def experiment_effects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether a supplement changed its users' readings, by experiment: what the daily table is merged for."""
+    return experiment_effects(health_merge_job(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 # ---------------------------------------------------------------------------
@@ -144,3 +171,17 @@ SELECT d.user_id, d.date, p.email, {_age_group_sql('p.age')} AS user_age_group,
 FROM d LEFT JOIN user_profiles p ON d.user_id = p.user_id
 WHERE d.user_id IS NOT NULL AND d.date IS NOT NULL AND p.email IS NOT NULL
 """
+
+EXPERIMENT_EFFECTS_SQL = f"""
+WITH m AS ({HEALTH_MERGE_SQL}),
+r AS (
+  SELECT DISTINCT experiment_name, is_placebo, user_id, date, metric, value FROM (
+    {" UNION ALL ".join(f"SELECT *, '{m}' AS metric, CAST({m} AS DOUBLE) AS value FROM m" for m in METRICS)}) u
+  WHERE experiment_name IS NOT NULL AND is_placebo IS NOT NULL AND value IS NOT NULL AND NOT isnan(value))
+SELECT *, supplement_mean - placebo_mean AS difference
+FROM (
+  SELECT experiment_name, metric, count(*) FILTER (WHERE NOT is_placebo) AS supplement_readings,
+         count(*) FILTER (WHERE is_placebo) AS placebo_readings, avg(value) FILTER (WHERE NOT is_placebo) AS supplement_mean,
+         avg(value) FILTER (WHERE is_placebo) AS placebo_mean
+  FROM r GROUP BY experiment_name, metric) g
+"""

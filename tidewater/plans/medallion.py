@@ -11,13 +11,16 @@ from __future__ import annotations
 import dataclasses
 import datetime as _dt
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.columns import line_revenue
 from tidewater.operators import quality as Q
-from tidewater.operators.cleaning import INGEST_TS, trim_columns
-from tidewater.operators.validation import table_inventory
+from tidewater.operators.cleaning import INGEST_TS, SOURCE_TABLE, trim_columns
+from tidewater.operators.validation import compare_tables, grain_check, table_inventory
 from tidewater.plans import gold
 from tidewater.sources.files import exists
 from tidewater.sources.tables import ensure_schema, publish_table, read_table, register_table, stream_path, stream_table, table_path
@@ -238,6 +241,72 @@ def refresh_gold(spark: SparkSession, layout: Layout, clean: Mapping[str, DataFr
     return tables
 
 
+def audit_marts(spark: SparkSession) -> DataFrame:
+    """Each mart as it is stored, against the same mart computed from the clean tables now.
+
+    ``matches`` is false for a mart that is stale or damaged; the other columns
+    (see ``compare_tables``) tell by how much.
+    """
+    audits = []
+    for name, expected in compute_marts(clean_tables(spark)).items():
+        keys, revenue, _ = MART_KEYS[name]
+        found = compare_tables(spark.table(f"gold.{name}"), expected, keys, revenue)
+        audits.append(found.select(
+            F.lit(name).alias("mart_name"), "stored_rows", "expected_rows", "missing_rows", "extra_rows", "changed_rows",
+            F.col("amount_difference").cast("decimal(38,4)").alias("revenue_difference"), "matches",
+        ))
+    return audits[0].unionByName(audits[1]).unionByName(audits[2])
+
+
+def validation_report(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Every check that approves a refresh, over the layers as they are stored: ``expected``, ``actual``, ``passed``.
+
+    Bronze tables keep the rows and columns of their sources and are fully
+    stamped; silver tables keep all bronze rows; upserted tables and marts have
+    one row per key; each mart has the revenue of the clean lines. A failed
+    check is reported and stops nothing. Only the counts reach the driver.
+    """
+    sources = [t for t in TABLE_ORDER if _has_table(spark, sources_dir, t)]
+    measures, columns = [], {}
+
+    def measure(df: DataFrame, *name: str, **values: Column) -> None:
+        """Add one-row aggregates of ``df``, to be computed with all others."""
+        counts = df.agg(*[v.cast("decimal(38,4)").alias(k) for k, v in values.items()])
+        stacked = ", ".join(f"'{k}', {k}" for k in values)
+        measures.append(counts.selectExpr(f"'{'.'.join(name)}' AS of", f"stack({len(values)}, {stacked}) AS (what, value)"))
+
+    rows = F.count(F.lit(1))
+    for t in sources:
+        source, raw = read_table(spark, sources_dir, t), spark.table(f"bronze.{t}_raw")
+        columns[t] = len(source.columns), len(set(source.dtypes) & set(raw.dtypes))
+        measure(source, "source", t, rows=rows)
+        measure(raw, "bronze", t, rows=rows, stamped=F.count_if(F.col(INGEST_TS).isNotNull() & F.col(SOURCE_TABLE).isNotNull()))
+        measure(spark.table(f"silver.{t}_clean"), "silver", t, rows=rows)
+    grain = {("silver", f"{t}_clean"): SILVER[t].upsert_keys for t in sources if SILVER[t].upsert_keys}
+    grain |= {("gold", m): keys for m, (keys, *_) in MART_KEYS.items()}
+    for (layer, table), keys in grain.items():
+        measure(grain_check(spark.table(f"{layer}.{table}"), keys), "grain", table, rows=F.max("total_rows"), keys=F.max("distinct_keys"))
+    total = lambda amount: F.coalesce(F.sum(amount), F.lit(0))
+    measure(spark.table("silver.lineitem_clean"), "revenue", "lines", sum=total(line_revenue()))
+    for m, (_, revenue, _) in MART_KEYS.items():
+        measure(spark.table(f"gold.{m}"), "revenue", m, sum=total(revenue))
+    found = {(r.of, r.what): r.value for r in reduce(DataFrame.unionByName, measures).collect()}
+
+    checks = []
+    for t in sources:
+        raw = found[f"bronze.{t}", "rows"]
+        checks += [
+            ("bronze", f"{t}_raw", "rows", found[f"source.{t}", "rows"], raw),
+            ("bronze", f"{t}_raw", "columns", *map(Decimal, columns[t])),
+            ("bronze", f"{t}_raw", "audit", raw, found[f"bronze.{t}", "stamped"]),
+            ("silver", f"{t}_clean", "rows", raw, found[f"silver.{t}", "rows"]),
+        ]
+    checks += [(layer, table, "grain", found[f"grain.{table}", "rows"], found[f"grain.{table}", "keys"]) for layer, table in grain]
+    checks += [("gold", m, "revenue", found["revenue.lines", "sum"], found[f"revenue.{m}", "sum"]) for m in MARTS]
+    schema = "layer string, table_name string, check_name string, expected decimal(38,4), actual decimal(38,4)"
+    return spark.createDataFrame(checks, schema).withColumn("passed", F.col("expected") == F.col("actual"))
+
+
 def table_counts(spark: SparkSession, tables: Sequence[tuple[str, str]]) -> DataFrame:
     """``(layer, table_name, row_count)`` for catalog tables ``<layer>.<table_name>``, in one job."""
     parts = [
@@ -389,6 +458,12 @@ def _refreshed(spark: SparkSession, tables_dir: str, root: str | None, job: str)
     return layout
 
 
+def validation_report_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Validate the layers that a refresh of ``root`` stores; without it, those of new layers."""
+    medallion_refresh(spark, tables_dir, Layout(root or run_dir(spark, "validation_report")))
+    return validation_report(spark, tables_dir)
+
+
 RAW_CHECKED = ("lineitem", "partsupp")
 
 

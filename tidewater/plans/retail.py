@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import parse_date, round_cents_half_even
-from tidewater.operators.cleaning import drop_columns, mean_impute
+from tidewater.operators.cleaning import mean_impute
 from tidewater.operators.validation import read_back_counts
 from tidewater.sources.csv import write_csv
 from tidewater.sources.tables import read_table
@@ -23,11 +23,6 @@ from tidewater.workspace import run_dir
 IMPUTED = ("CPI", "Weekly_Sales", "Unemployment")
 SALES_FLOOR = 10000  # weekly sales strictly above this are kept
 
-# Joined columns that the clean table leaves out.
-DROPPED = (
-    "index", "Date", "Temperature", "Fuel_Price", "MarkDown1", "MarkDown2",
-    "MarkDown3", "MarkDown4", "MarkDown5", "Type", "Size",
-)
 CLEAN_COLUMNS = ("Store_ID", "Month", "Dept", "IsHoliday", "Weekly_Sales", "CPI", "Unemployment")
 OUTPUT_NAMES = ("clean_data", "agg_data")
 
@@ -53,8 +48,7 @@ def retail_clean(joined: DataFrame) -> DataFrame:
     A row without a date keeps a NULL month.
     """
     imputed = impute_means(joined).withColumn("Month", F.month(parse_date("Date", "yyyy-MM-dd")).cast("int"))
-    kept = imputed.where(F.col("Weekly_Sales") > SALES_FLOOR)
-    return drop_columns(kept, DROPPED).select(*CLEAN_COLUMNS)
+    return imputed.where(F.col("Weekly_Sales") > SALES_FLOOR).select(*CLEAN_COLUMNS)
 
 
 def avg_weekly_sales_per_month(clean: DataFrame) -> DataFrame:
@@ -72,6 +66,19 @@ def avg_weekly_sales_per_month(clean: DataFrame) -> DataFrame:
     )
 
 
+def holiday_sales_effect(clean: DataFrame) -> DataFrame:
+    """Per department, mean weekly sales in holiday and in normal weeks, and by how many percent they differ.
+
+    Weeks whose ``IsHoliday`` is neither 1 nor 0 count in neither; a mean
+    without weeks is NULL, and so is what follows from it.
+    """
+    weeks = {"holiday": F.col("IsHoliday") == 1, "normal": F.col("IsHoliday") == 0}
+    counts = [F.count_if(which).alias(f"{name}_rows") for name, which in weeks.items()]
+    means = [F.avg(F.when(which, F.col("Weekly_Sales"))).alias(f"{name}_avg_sales") for name, which in weeks.items()]
+    lift = (F.try_divide("holiday_avg_sales", "normal_avg_sales") - 1) * 100
+    return clean.groupBy("Dept").agg(*counts, *means).withColumn("lift_pct", lift)
+
+
 def save_outputs(outputs: Mapping[str, DataFrame], folder: str) -> dict[str, str]:
     """Write each output as CSV with a header and no row index under ``folder``."""
     paths = {}
@@ -107,11 +114,18 @@ def retail_clean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retail_clean(_joined(spark, tables_dir))
 
 
+def holiday_sales_effect_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What holidays do to the sales of each department, over the clean retail rows."""
+    return holiday_sales_effect(retail_clean(_joined(spark, tables_dir)))
+
+
 def _run(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict[str, str]]:
-    clean = retail_clean(_joined(spark, tables_dir))
+    """The monthly means and the paths of both outputs; the clean rows are joined once and read back from Parquet."""
+    folder = run_dir(spark, "retail")
+    retail_clean(_joined(spark, tables_dir)).write.parquet(f"{folder}/clean_rows")
+    clean = spark.read.parquet(f"{folder}/clean_rows")
     monthly = avg_weekly_sales_per_month(clean)
-    paths = save_outputs({"clean_data": clean, "agg_data": monthly}, run_dir(spark, "retail"))
-    return monthly, paths
+    return monthly, save_outputs({"clean_data": clean, "agg_data": monthly}, folder)
 
 
 def retail_monthly_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,3 +181,12 @@ SELECT 'clean_data' AS output_name, CAST(count(*) AS BIGINT) AS row_count FROM (
 UNION ALL
 SELECT 'agg_data', CAST(count(*) AS BIGINT) FROM ({RETAIL_MONTHLY_SALES_SQL}) b
 """
+
+HOLIDAY_SALES_EFFECT_SQL = f"""
+SELECT *, (holiday_avg_sales / normal_avg_sales - 1) * 100 AS lift_pct
+FROM (
+  SELECT Dept, count(*) FILTER (WHERE IsHoliday = 1) AS holiday_rows, count(*) FILTER (WHERE IsHoliday = 0) AS normal_rows,
+         avg(Weekly_Sales) FILTER (WHERE IsHoliday = 1) AS holiday_avg_sales,
+         avg(Weekly_Sales) FILTER (WHERE IsHoliday = 0) AS normal_avg_sales
+  FROM ({RETAIL_CLEAN_SQL}) c GROUP BY Dept) d
+"""

@@ -10,16 +10,18 @@ def decode_messages(envelopes: DataFrame) -> DataFrame:
     """``(partition, offset, value, dest, arr_delay)`` from raw envelopes.
 
     ``value`` is the payload as UTF-8 text. ``dest`` is kept only when it is a
-    JSON string and ``arr_delay`` only when it is a JSON number; either is NULL
-    otherwise, without affecting the other. Malformed JSON, text behind the
-    object included, gives NULL for both.
+    JSON string and ``arr_delay`` only when it is a JSON number that a double
+    can hold; either is NULL otherwise, without affecting the other. Malformed
+    JSON, text behind the object included, gives NULL for both.
     """
-    # A JSON parser stops at the end of the first value; inside brackets, trailing text is an error.
+    # A JSON parser stops at the end of the first value. So the payload is the first of two elements,
+    # and the second one, a digest that no payload can hold, must still be read behind it.
     text = F.col("value").cast("string")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    opened = envelopes.select("partition", "offset", text.alias("value"), wrapped.alias("_json"))
-    alone = "size(try_variant_get(_json, '$', 'array<variant>')) = 1"
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(', "'), F.md5("value"), F.lit('"]')))
+    opened = envelopes.select("partition", "offset", text.alias("value"), F.md5("value").alias("_digest"), wrapped.alias("_json"))
+    alone = "size(try_variant_get(_json, '$', 'array<variant>')) = 2 AND try_variant_get(_json, '$[1]', 'string') = _digest"
     kind = "schema_of_variant(try_variant_get(_json, '$[0].{0}', 'variant'))"
+    number = "try_variant_get(_json, '$[0].arr_delay', 'double')"
     return opened.select(
         "partition",
         "offset",
@@ -27,7 +29,7 @@ def decode_messages(envelopes: DataFrame) -> DataFrame:
         F.expr(f"CASE WHEN {alone} AND {kind.format('dest')} = 'STRING' THEN try_variant_get(_json, '$[0].dest', 'string') END").alias("dest"),
         F.expr(
             f"CASE WHEN {alone} AND {kind.format('arr_delay')} RLIKE '^(BIGINT|DECIMAL|DOUBLE|FLOAT)' "
-            "THEN try_variant_get(_json, '$[0].arr_delay', 'double') END"
+            f"AND abs({number}) < double('Infinity') THEN {number} END"
         ).alias("arr_delay"),
     )
 
