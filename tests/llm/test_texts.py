@@ -71,6 +71,27 @@ def test_near_duplicates_are_found_among_many_pages_of_one_template(spark):
     assert found == {i: pages - 1 - i if i >= pages - pairs else i for i in range(pages)}
 
 
+@pytest.mark.parametrize("pages", [3_000, 20_000])
+def test_near_duplicates_are_found_among_pages_that_differ_in_common_words_only(spark, pages):
+    """Every word that sets pages apart is held by hundreds of them, so no rare word brings a pair together."""
+    template, pick, pairs = " ".join(f"t{k}" for k in range(180)), random.Random(5), pages // 10
+    own = [pick.sample(range(500), 20) for _ in range(pages)]
+    for i in range(pairs):
+        kept = own[i][:12]
+        own[pages - 1 - i] = kept + pick.sample(sorted(set(range(500)) - set(own[i])), 8)  # 192 of 208 words in common
+    docs = spark.createDataFrame([(i, f"{template} {' '.join(f'w{k}' for k in w)}") for i, w in enumerate(own)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs, 1, 90).collect()}
+    sets, label = np.zeros((pages, 500), np.float32), np.arange(pages)
+    for i, w in enumerate(own):
+        sets[i, w] = 1
+    for low in range(0, pages, 500):  # all pairs; 40 words less what they share, twice, set them apart
+        shared = sets[low : low + 500] @ sets.T
+        for a, b in zip(*np.nonzero(100 * (180 + shared) >= 90 * (220 - shared))):
+            if label[low + a] != label[b]:
+                label[label == max(label[low + a], label[b])] = min(label[low + a], label[b])
+    assert found == {i: int(c) for i, c in enumerate(label)} and len(set(found.values())) <= pages - pairs
+
+
 def test_repeated_passages_go_everywhere(docs, rows):
     words = {i: WORD.findall(t or "") for i, t, *_ in rows}
     runs = Counter(tuple(w[k : k + 35]) for w in words.values() for k in range(len(w) - 34))

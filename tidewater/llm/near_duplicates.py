@@ -1,13 +1,13 @@
 """Near-duplicate documents by an LSH forest over MinHash signatures.
 
 Every document gets several short MinHash keys. For each of them all documents
-are sorted by key, so that similar ones stand next to each other, and runs that
-share a long enough common prefix become candidates. A dense region is read in
-overlapping windows of its sorted order: the more documents it holds, the longer
-is the prefix that neighbours share. Links are confirmed on whole shingle sets.
+are sorted by key, so that similar ones stand next to each other, and runs with
+a common prefix become candidates. Links are confirmed on whole shingle sets.
 
-Pages of one template can fill a region that no prefix divides. Documents of
-regions larger than a window are therefore also compared by their rare shingles.
+A region of the order in which very many documents share a prefix, such as the
+pages of one template, is searched one level deeper: by what sets each document
+apart from the text that most of them share. These differences are short, and
+they give the similarity of two documents exactly.
 """
 
 from __future__ import annotations
@@ -20,16 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import components
-from tidewater.llm.text import blocks, mix, sequences, words
+from tidewater.llm.text import blocks, mix, ranges, sequences, words
 from tidewater.workspace import shared_root
 
 ORDERS = 10  # sorted orders, each with hash functions of its own
-DEPTH = 6  # hash values in a key
-SHARED = 2  # values that candidates share at least
-WINDOW_DOCS = 1_024
+DEPTH = 2  # hash values in a key, which candidates share
+WINDOW_DOCS = 1_024  # documents compared by their texts at once
 WINDOW_SHINGLES = 2_000_000
-CARRIED_ROWS = 100_000
-RARE_DOCS = 512  # documents of crowded regions that hold a rare shingle, at most
+PART_DOCS = 16_384  # documents compared by their differences at once
+PART_SHINGLES = 4_000_000
+SAMPLED = 7  # documents that tell what a crowded region has in common
+BROADCAST_BYTES = 32 << 20
 
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, ORDERS * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -75,40 +76,18 @@ def signatures(docs: DataFrame, shingle: int) -> DataFrame:
     )
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate groups from rows sorted by order and key."""
-
-    def cut(keys: np.ndarray, ids: np.ndarray, sizes: np.ndarray, whole: bool) -> tuple[list, int]:
-        """Groups among the rows, and from where rows must wait for the next batch."""
-        new = np.concatenate(([True], (keys[1:, : SHARED + 1] != keys[:-1, : SHARED + 1]).any(1)))
-        bounds = np.append(np.flatnonzero(new), len(ids))
-        if not whole and (bounds[-2] > 0 or len(ids) < CARRIED_ROWS):
-            bounds = bounds[:-1]  # the last region may go on
-        groups, total = [], np.concatenate(([0], np.cumsum(sizes)))
-        for low, high in zip(bounds[:-1], bounds[1:]):
-            while high - low > 1:
-                end = min(high, low + WINDOW_DOCS, max(low + 2, int(np.searchsorted(total, total[low] + WINDOW_SHINGLES, "right")) - 1))
-                groups.append(ids[low:end])
-                if end == high:
-                    break
-                low = (low + end) // 2
-        return groups, int(bounds[-1])
-
-    rest = None
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Candidate groups from rows sorted by region; a region has a bounded number of rows."""
+    regions, ids = np.zeros(0, np.int64), np.zeros(0, np.int64)
     for batch in _with_end(batches):
         if batch is not None:
-            if batch.num_rows == 0:
-                continue
-            raw = np.frombuffer(b"".join(batch["key"].to_pylist()), ">u4").reshape(-1, DEPTH)
-            now = (
-                np.column_stack((batch["order"].to_numpy(), raw.astype(np.int64))),
-                batch["doc_id"].to_numpy(), batch["n_shingles"].to_numpy(),
-            )
-            rest = now if rest is None else tuple(np.concatenate(x) for x in zip(rest, now))
-        if rest is None or not len(rest[1]):
+            regions, ids = np.concatenate((regions, batch["region"].to_numpy())), np.concatenate((ids, batch["doc_id"].to_numpy()))
+        if not len(ids):
             continue
-        groups, done = cut(*rest, whole=batch is None)
-        rest = tuple(x[done:] for x in rest)
+        bounds = np.append(np.flatnonzero(np.concatenate(([True], regions[1:] != regions[:-1]))), len(ids))
+        bounds = bounds if batch is None else bounds[:-1]  # the last region may go on
+        groups, done = [np.sort(ids[low:high]) for low, high in zip(bounds[:-1], bounds[1:])], int(bounds[-1])
+        regions, ids = regions[done:], ids[done:]
         if groups:
             # A group is named by its members: orders that find the same group name it alike.
             names = [int(mix(g.astype(np.uint64)).sum(dtype=np.uint64).view(np.int64)) for g in groups]
@@ -180,71 +159,132 @@ def _confirmed(percent: int, shingle: int):
     return links
 
 
-def _shingle_counts(shingle: int):
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _packed_sets(shingle: int):
+    """The text's shingle set, packed; other columns stay."""
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            at = batch.schema.get_field_index("text")
             for block in blocks(batch["text"]):
-                values, counts = np.unique(np.concatenate(_shingle_sets(block, shingle)), return_counts=True)
-                yield pa.record_batch({"shingle": pa.array(values.view(np.int64)), "n": pa.array(counts.astype(np.int64))})
+                rows = batch.slice(block.first, block.rows)
+                yield rows.set_column(at, "shingles", pa.array([s.tobytes() for s in _shingle_sets(block, shingle)], pa.binary()))
 
-    return counted
+    return packed
 
 
-def _by_rarity(common: np.ndarray, percent: int, shingle: int):
-    """Per document its numbers of common and rare shingles, a digest of the common ones, and rare ones to meet by.
+def _common_text(table: pa.Table) -> pa.Table:
+    """What most of a region's sampled documents hold, and the one of them that is closest to it."""
+    sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
+    values, counts = np.unique(np.concatenate(sets), return_counts=True)
+    common = values[2 * counts > len(sets)]
+    centre = min(range(len(sets)), key=lambda i: (len(np.setxor1d(sets[i], common, assume_unique=True)), table["doc_id"][i].as_py()))
+    return pa.table({
+        "region": table["region"].slice(0, 1), "common": pa.array([common.tobytes()], pa.binary()),
+        "centre": pa.array([table["doc_id"][centre].as_py()], pa.int64()), "centre_set": pa.array([sets[centre].tobytes()], pa.binary()),
+    })
+
+
+def _near(size: np.ndarray, other: np.ndarray, apart: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of these sizes are linked if so many shingles are in only one of them."""
+    return 100 * (size + other - apart) >= percent * (size + other + apart)
 
-    Sets of n shingles that are linked share one of the first n - ceil(n * percent / 100) + 1
-    in any order that holds for all sets; here rare shingles come first.
-    """
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+APART = "region long, doc_id long, size long, apart binary, centre long, central boolean"
+
+
+def _differences(percent: int):
+    """How each document differs from its region's common text, and whether it is linked with the region's centre."""
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch["text"]):
-                rows: list[list] = [[], [], [], []]
-                for s in _shingle_sets(block, shingle):
-                    is_common = np.isin(s, common, assume_unique=True)
-                    rare = s[~is_common]
-                    rows[0].append(len(s) - len(rare))
-                    rows[1].append(len(rare))
-                    rows[2].append(int(mix(s[is_common]).sum(dtype=np.uint64).view(np.int64)))
-                    rows[3].append(rare[: len(s) * (100 - percent) // 100 + 1].view(np.int64))
-                yield pa.record_batch({
-                    "doc_id": batch["doc_id"].slice(block.first, block.rows), "n_common": pa.array(rows[0], pa.int64()),
-                    "n_rare": pa.array(rows[1], pa.int64()), "common": pa.array(rows[2], pa.int64()), "rare": pa.array(rows[3], pa.list_(pa.int64())),
-                })
+            sizes, apart, central = [], [], []
+            for own, common, centre in zip(*(batch[c].to_pylist() for c in ("shingles", "common", "centre_set"))):
+                own, common, centre = (np.frombuffer(x, np.uint64) for x in (own, common, centre))
+                sizes.append(len(own))
+                apart.append(np.setxor1d(own, common, assume_unique=True).tobytes())
+                central.append(bool(_near(len(own), len(centre), len(np.setxor1d(own, centre, assume_unique=True)), percent)))
+            yield pa.record_batch({
+                "region": batch["region"], "doc_id": batch["doc_id"], "size": pa.array(sizes, pa.int64()), "apart": pa.array(apart, pa.binary()),
+                "centre": batch["centre"], "central": pa.array(central, pa.bool_()),
+            })
+
+    return compared
+
 
-    return split
-
-
-def _crowded_links(keyed: DataFrame, texts: DataFrame, links: DataFrame, percent: int, shingle: int) -> DataFrame | None:
-    """Further links among the documents of regions that are larger than a window; None without such regions."""
-    regions = keyed.select(F.xxhash64("order", F.substring("key", 1, 4 * SHARED)).alias("region"), "doc_id", "n_shingles")
-    crowded = regions.groupBy("region").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size")).where(
-        (F.col("n") > WINDOW_DOCS) | ((F.col("n") > 2) & (F.col("size") > WINDOW_SHINGLES))
-    ).select("region").checkpoint()
-    if crowded.isEmpty():
-        return None
-    members = regions.join(F.broadcast(crowded), "region").select("doc_id").distinct()
-    texts = texts.join(members, "doc_id", "left_semi").checkpoint()
-    counts = texts.mapInArrow(_shingle_counts(shingle), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    common = np.sort(counts.where(F.col("n") > RARE_DOCS).select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
-    parts = texts.mapInArrow(_by_rarity(common, percent, shingle), "doc_id long, n_common long, n_rare long, common long, rare array<long>").checkpoint()
-
-    # Of documents with the same common shingles, the one with the fewest others is linked with all that any is linked with by these alone.
-    least = parts.where("n_common > 0").groupBy("common", "n_common").agg(F.min(F.struct("n_rare", "doc_id")).alias("least"))
-    alike = parts.join(least, ["common", "n_common"]).where(
-        (F.col("doc_id") != F.col("least.doc_id")) & (100 * F.col("n_common") >= percent * (F.col("n_common") + F.col("n_rare") + F.col("least.n_rare")))
-    ).select(F.col("doc_id").alias("a"), F.col("least.doc_id").alias("b"))
-
-    # Holders of a rare shingle are compared unless they are known to belong together.
-    known = components(links.union(alike)).select(F.col("node").alias("doc_id"), "component")
-    holders = parts.join(known, "doc_id", "left").select(F.explode("rare").alias("shingle"), "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    groups = (
-        holders.groupBy("shingle").agg(F.sort_array(F.collect_list("doc_id")).alias("ids"), F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low <> high").select(F.xxhash64("ids").alias("group"), "ids").dropDuplicates(["group"])
-        .select("group", F.explode("ids").alias("doc_id"))
+def _compared_parts(percent: int):
+    """Links of the asking documents of one part of a region with all documents of another one.
+
+    Differences of a region are all against the same text. So what two
+    documents do not share is what their differences do not share.
+    """
+
+    def linked(table: pa.Table) -> pa.Table:
+        table = table.sort_by("doc_id")
+        asks = table["asks"].to_numpy()
+        ids, sizes, central = (table[c].to_numpy() for c in ("doc_id", "size", "central"))
+        apart = [np.frombuffer(x, np.uint64) for x in table["apart"].to_pylist()]
+        lengths = np.array([len(x) for x in apart])
+        nodes, node = np.unique(ids, return_inverse=True)
+        label = np.arange(len(nodes))
+        if central.any():
+            label[node[central]] = node[central].min()  # these belong together already
+        questions, others = np.flatnonzero(asks), np.flatnonzero(~asks)
+        if len(questions) and len(others):
+            held = np.concatenate([apart[i] for i in others])
+            owner = np.repeat(np.arange(len(others)), lengths[others])
+            order = np.argsort(held, kind="stable")
+            held, owner = held[order], owner[order]
+            for i in questions:
+                low, high = np.searchsorted(held, apart[i], "left"), np.searchsorted(held, apart[i], "right")
+                shared = np.bincount(owner[ranges(low, high - low)], minlength=len(others))
+                near = _near(sizes[i], sizes[others], lengths[i] + lengths[others] - 2 * shared, percent)
+                met = np.unique(np.append(label[node[others[near]]], label[node[i]]))
+                if len(met) > 1:
+                    label[np.isin(label, met)] = met[0]
+        moved = np.flatnonzero(label != np.arange(len(nodes)))
+        return pa.table({"a": pa.array(nodes[moved]), "b": pa.array(nodes[label[moved]])})
+
+    return linked
+
+
+def _crowded_links(members: DataFrame, texts: DataFrame, percent: int, shingle: int) -> DataFrame:
+    """All links inside the regions of ``members(region, doc_id)``, as links that join the same documents.
+
+    Most documents of a region are often linked with its centre. Only the
+    others ask, part by part, which documents they are linked with.
+    """
+    def bounded(df: DataFrame, row_bytes: int) -> DataFrame:
+        """A table with a row per region, broadcast only if it is small."""
+        return F.broadcast(df) if df.count() * row_bytes <= BROADCAST_BYTES else df
+
+    sampled = members.groupBy("region").agg(*[F.min(F.struct(F.xxhash64(F.lit(k), "doc_id").alias("h"), "doc_id")).alias(f"s{k}") for k in range(SAMPLED)])
+    sampled = sampled.select("region", F.explode(F.array_distinct(F.array(*[f"s{k}.doc_id" for k in range(SAMPLED)]))).alias("doc_id")).checkpoint()
+    common = (
+        texts.join(bounded(sampled, 16), "doc_id").select("region", "doc_id", "text")
+        .mapInArrow(_packed_sets(shingle), "region long, doc_id long, shingles binary")
+        .groupBy("region").applyInArrow(_common_text, "region long, common binary, centre long, centre_set binary").checkpoint()
+    )
+    set_bytes = common.agg(F.max(F.octet_length("common") + F.octet_length("centre_set"))).first()[0] or 0
+    regions = members.groupBy("doc_id").agg(F.collect_list("region").alias("regions"))  # one for each order at most
+    apart = (
+        texts.join(regions, "doc_id").select("doc_id", "regions", "text")
+        .mapInArrow(_packed_sets(shingle), "doc_id long, regions array<long>, shingles binary")
+        .select("doc_id", "shingles", F.explode("regions").alias("region")).join(bounded(common, set_bytes), "region")
+        .select("region", "doc_id", "shingles", "common", "centre", "centre_set").mapInArrow(_differences(percent), APART).checkpoint()
     )
-    return alike.union(_links(groups, texts, percent, shingle))
+    asking = apart.groupBy("region").agg(
+        F.count_if(~F.col("central")).alias("asking"), F.count("*").alias("docs"), F.sum(F.octet_length("apart") / 8).alias("shingles")
+    ).where("asking > 0")
+    parts = F.ceil(F.greatest(F.col("docs") / PART_DOCS, F.col("shingles") / PART_SHINGLES)).cast("int")
+    asking = asking.select("region", F.greatest(parts, F.lit(1)).alias("parts"), F.greatest(F.ceil(parts * F.col("asking") / F.col("docs")).cast("int"), F.lit(1)).alias("asking_parts"))
+    rows = apart.join(bounded(asking.checkpoint(), 16), "region")
+    part = lambda of: F.pmod(F.xxhash64("doc_id"), of).cast("int")
+    every = lambda of: F.explode(F.sequence(F.lit(0), F.col(of) - 1))
+    columns = ["region", "doc_id", "size", "apart", "central"]
+    questions = rows.where(~F.col("central")).select(*columns, F.lit(True).alias("asks"), part("asking_parts").alias("from"), every("parts").alias("to"))
+    answers = rows.select(*columns, F.lit(False).alias("asks"), part("parts").alias("to"), every("asking_parts").alias("from"))
+    links = questions.unionByName(answers).groupBy("region", "from", "to").applyInArrow(_compared_parts(percent), "a long, b long")
+    return apart.where("central").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).union(links)
 
 
 def _links(groups: DataFrame, texts: DataFrame, percent: int, shingle: int) -> DataFrame:
@@ -268,26 +308,27 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
 
     Equal sets are joined by digest before the search. Two different sets meet
     if any of the orders puts them side by side, which for pairs exactly at the
-    limit fails about once in 100,000 (at 85 percent) or 25,000 (at 80); more
-    similar pairs fail less often. Where more documents are alike than a window
-    holds, all pairs that share enough rare shingles meet, and so do those with
-    the same common ones.
+    limit fails about once in 300,000 (at 85 percent) or 27,000 (at 80); more
+    similar pairs fail less often. All that meet are compared, however many
+    documents are alike.
     """
     shared_root(docs.sparkSession)
     signed = signatures(docs, shingle).checkpoint()
     known = signed.where("doc_id IS NOT NULL AND digest IS NOT NULL")
     first = known.groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "keys")).alias("of"))
-    orders = F.expr(f"transform(sequence(0, {ORDERS - 1}), i -> substring(of.keys, i * {4 * DEPTH} + 1, {4 * DEPTH}))")
-    keyed = first.select(F.posexplode(orders).alias("order", "key"), "of.doc_id", "of.n_shingles")
-    windows = (
-        keyed.repartitionByRange("order", "key").sortWithinPartitions("order", "key")
-        .mapInArrow(_windows, "group long, doc_id long")
-        .distinct()
+    orders = F.expr(f"transform(sequence(0, {ORDERS - 1}), i -> xxhash64(i, substring(of.keys, i * {4 * DEPTH} + 1, {4 * DEPTH})))")
+    keyed = first.select(F.explode(orders).alias("region"), "of.doc_id", "of.n_shingles")
+    sizes = keyed.groupBy("region").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles")).where("docs > 1")
+    crowded = (F.col("docs") > WINDOW_DOCS) | (F.col("shingles") > WINDOW_SHINGLES)
+    members = keyed.join(sizes.select("region", crowded.alias("crowded")), "region").select("region", "doc_id", "crowded").checkpoint()
+    runs = (
+        members.where("NOT crowded").repartition("region").sortWithinPartitions("region")
+        .mapInArrow(_runs, "group long, doc_id long").distinct()
     )
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
-    links = _links(windows, texts, percent, shingle).checkpoint()
-    more = _crowded_links(keyed, texts, links, percent, shingle)
-    links = links if more is None else links.union(more)
+    links, members = _links(runs, texts, percent, shingle), members.where("crowded").select("region", "doc_id")
+    if not members.isEmpty():
+        links = links.union(_crowded_links(members, texts, percent, shingle))
     labels = components(links).withColumnRenamed("node", "first_id")
     ids = first.select("digest", F.col("of.doc_id").alias("first_id"))
     return (
