@@ -116,3 +116,44 @@ def test_csv_reader_gives_the_same_clean_rows(spark, sf001, scratch_dir):
     back = FL.read_raw_csv(spark, path)
     assert FL.clean_flights(back).exceptAll(FL.clean_flights(raw)).count() == 0
     assert FL.clean_flights(back).count() == FL.clean_flights(raw).count()
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_live_delays_match_reference_sql(spark, data_dir, tables):
+    tables = os.path.join(data_dir, tables)
+    assert_same_rows(FL.live_delay_with_history_job(spark, tables), tables, FL.LIVE_DELAY_WITH_HISTORY_SQL, ordered=True)
+
+
+def test_live_delays_go_on_after_a_restart_and_count_redeliveries_once(spark, scratch_dir):
+    from tidewater.sources.messages import ENVELOPE_SCHEMA
+    from tidewater.streaming.delays import LiveDelays, decode_arrivals
+
+    # Made-up flights and messages.
+    flights = spark.createDataFrame([(1, "A", 10.0), (1, "A", 10.0), (2, "A", -5.0), (3, None, 4.0)], "flight_id long, dest string, arr_delay double")
+    topic, root = os.path.join(scratch_dir, "topic"), os.path.join(scratch_dir, "live")
+
+    def result(*messages):
+        rows = [(None, body.encode(), "t", part, offset, None, 0) for part, offset, body in messages]
+        spark.createDataFrame(rows, ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(topic)
+        live = LiveDelays(spark, root)
+        live.start(flights, decode_arrivals(read_envelope_files(spark, topic)), available_now=True).awaitTermination()
+        return [tuple(r) for r in live.current().select("dest", "past_arrivals", "new_arrivals", "past_mean", "retraso_medio").collect()]
+
+    assert result((0, 0, '{"dest":"A","arr_delay":-1}')) == [("A", 1, 0, 10.0, 10.0), (None, 1, 0, 4.0, 4.0)]
+    late = (0, 1, '{"dest":"A","arr_delay":40}')
+    assert result(late, (1, 1, '{"dest":"B","arr_delay":7}')) == [("A", 1, 1, 10.0, 25.0), ("B", 0, 1, None, 7.0), (None, 1, 0, 4.0, 4.0)]
+    assert result(late, (0, 2, '{"arr_delay":8}')) == [("A", 1, 1, 10.0, 25.0), ("B", 0, 1, None, 7.0), (None, 1, 1, 4.0, 6.0)]
+
+
+def test_forecast_beats_the_usual_outcome_and_knows_no_arrival(spark, sf01, scratch_dir):
+    clean = FL.clean_flights(spark.read.parquet(os.path.join(sf01, "flights.parquet")))
+    found = FL.forecast_delays(clean, os.path.join(scratch_dir, "a")).collect()
+    late = sum(r.label for r in found)
+    right = sum(r.label == r.prediction for r in found)
+    assert len(found) == clean.where("month > 9").count() and right > max(late, len(found) - late)
+    # Other arrivals, and places never seen before, in the months to forecast.
+    changed = clean.withColumns({c: F.when(F.col("month") > 9, F.lit(0).cast(t)).otherwise(F.col(c)) for c, t in (("arr_time", "int"), ("arr_delay", "double"), ("air_time", "int"))})
+    again = FL.forecast_delays(changed, os.path.join(scratch_dir, "b")).collect()
+    assert sorted((r.flight_id, r.probability_late, r.prediction) for r in again) == sorted((r.flight_id, r.probability_late, r.prediction) for r in found)
+    unseen = clean.withColumn("dest", F.when(F.col("month") > 9, "never seen").otherwise(F.col("dest")))
+    assert all(0 <= r.probability_late <= 1 for r in FL.forecast_delays(unseen, os.path.join(scratch_dir, "c")).collect())

@@ -19,6 +19,8 @@ from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.workspace import shared_root
+
 FEATURES = "features"
 
 
@@ -107,9 +109,9 @@ def elbow_curve(
 
     k = 1 is computed exactly from the variances (MLlib needs k >= 2). A
     converged fit brings its own cost; otherwise one more aggregate measures
-    the rows against the final centres. The feature columns and their
-    vectors are persisted and materialised once, since every k-means round
-    reads them again.
+    the rows against the final centres. Only the feature vectors are persisted,
+    which every k-means round reads again; the columns they are made of lie in
+    the checkpoint folder.
 
     The fits are independent, so up to ``parallelism`` of them are submitted
     at once from driver threads (as MLlib's model selection does). Each
@@ -117,7 +119,8 @@ def elbow_curve(
     executors busy between rounds. Every fit keeps its own seed, so results
     do not depend on the order in which they finish.
     """
-    points = df.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+    shared_root(df.sparkSession)
+    points = df.select(*columns).checkpoint()
     vectors = assemble(points, columns).select(FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
 
     def cost_at(k: int) -> tuple[int, float]:
@@ -135,7 +138,6 @@ def elbow_curve(
             return list(pool.map(inheritable_thread_target(points.sparkSession)(cost_at), ks))
     finally:
         vectors.unpersist()
-        points.unpersist()
 
 
 def fit_principal_components(

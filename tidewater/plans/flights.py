@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import Binarizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Binarizer, FeatureHasher, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from tidewater.operators.relational import with_positions
 from tidewater.sources.csv import read_csv
 from tidewater.sources.messages import read_envelope_files
 from tidewater.sources.tables import read_table, table_path
+from tidewater.streaming.delays import LiveDelays, decode_arrivals
 from tidewater.streaming.messages import decode_messages, mean_positive_delay, start_live_mean_delay
 from tidewater.workspace import run_dir
 
@@ -129,6 +130,37 @@ def score_delays(model: PipelineModel, clean: DataFrame) -> DataFrame:
     )
 
 
+# What is known when a flight takes off; texts are hashed, so values never seen before are scored too.
+TAKE_OFF_NUMBERS = ("dep_time", "dep_delay", "distance", "hour", "minute")
+TAKE_OFF_TEXTS = ("carrier", "origin", "dest")
+HASHED_FEATURES = 512
+LAST_TRAINING_MONTH = 9
+
+
+def forecast_pipeline() -> Pipeline:
+    """A decision tree on what is known at take-off."""
+    hasher = FeatureHasher(inputCols=[*TAKE_OFF_NUMBERS, *TAKE_OFF_TEXTS], outputCol="features", numFeatures=HASHED_FEATURES)
+    binarizer = Binarizer(threshold=LATE_THRESHOLD, inputCol="arr_delay", outputCol="label")
+    return Pipeline(stages=[hasher, binarizer, DecisionTreeClassifier(maxDepth=6, seed=TREE_SEED)])
+
+
+def forecast_delays(clean: DataFrame, model_path: str, last_training_month: int = LAST_TRAINING_MONTH) -> DataFrame:
+    """``(flight_id, label, probability_late, prediction)`` of the flights after the training months.
+
+    The model is fitted on the months up to ``last_training_month``, stored
+    under ``model_path``, and loaded from there to score the others, as a
+    later job would. Copies of a flight get the same forecast.
+    """
+    seen = clean.where(F.col("month") <= last_training_month).select(*TAKE_OFF_NUMBERS, *TAKE_OFF_TEXTS, "arr_delay").persist()
+    try:
+        forecast_pipeline().fit(seen).save(model_path)
+    finally:
+        seen.unpersist()
+    scored = score_delays(PipelineModel.load(model_path), clean.where(F.col("month") > last_training_month))
+    late = (F.col("probability_late") > 0.5).cast("double")
+    return scored.select("flight_id", "label", "probability_late", late.alias("prediction"))
+
+
 def confusion_matrix(scored: DataFrame) -> DataFrame:
     """Long-form confusion matrix; empty cells are absent."""
     return scored.groupBy("label", "prediction").agg(F.count(F.lit(1)).cast("bigint").alias("count"))
@@ -183,6 +215,11 @@ def delay_confusion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return confusion_matrix(delay_classifier_job(spark, tables_dir))
 
 
+def delay_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast which flights of the last three months arrive late, with a model that has not seen these months."""
+    return forecast_delays(_clean(spark, tables_dir), f"{run_dir(spark, 'delay_forecast')}/model")
+
+
 def decode_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_messages(read_table(spark, tables_dir, "delay_messages"))
 
@@ -198,6 +235,17 @@ def stream_mean_delay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(name).orderBy(F.col("retraso_medio").desc(), F.col("dest").asc_nulls_first())
 
 
+def live_delay_with_history_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Mean delay per destination over past flights and all messages of new arrivals.
+
+    Goes on with the state stored under ``root``; without it, starts from the flights.
+    """
+    messages = decode_arrivals(read_envelope_files(spark, table_path(tables_dir, "delay_messages")))
+    live = LiveDelays(spark, root or run_dir(spark, "live_delay"))
+    live.start(_clean(spark, tables_dir), messages, available_now=True).awaitTermination()
+    return live.current()
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 # ---------------------------------------------------------------------------
@@ -253,3 +301,13 @@ STREAM_MEAN_DELAY_SQL = f"""
 SELECT dest, avg(arr_delay) AS retraso_medio FROM ({DECODE_MESSAGES_SQL}) d
 WHERE arr_delay > 0 GROUP BY dest ORDER BY retraso_medio DESC, dest NULLS FIRST
 """
+
+LIVE_DELAY_WITH_HISTORY_SQL = f"""
+WITH p AS (SELECT dest, any_value(arr_delay) AS arr_delay FROM ({FLIGHTS_CLEAN_SQL}) c WHERE arr_delay > 0 GROUP BY flight_id, dest),
+m AS (SELECT DISTINCT topic, partition, "offset", value FROM delay_messages),
+n AS ({DECODE_MESSAGES_SQL.replace("FROM delay_messages", "FROM m")}),
+a AS (SELECT dest, arr_delay, true AS past FROM p UNION ALL SELECT dest, arr_delay, false FROM n WHERE arr_delay > 0)
+SELECT dest, count(*) FILTER (WHERE past) AS past_arrivals, count(*) FILTER (WHERE NOT past) AS new_arrivals,
+       avg(arr_delay) FILTER (WHERE past) AS past_mean, avg(arr_delay) AS retraso_medio
+FROM a GROUP BY dest ORDER BY retraso_medio DESC, dest NULLS FIRST
+"""

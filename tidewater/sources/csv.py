@@ -28,10 +28,14 @@ def read_csv(
     path: str,
     schema: T.StructType | str | None = None,
     encoding: str = "UTF-8",
-    multi_line: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read CSV with a header row; the declared ``schema`` is used when given,
-    otherwise types are inferred (an extra pass over the data)."""
+    otherwise types are inferred (an extra pass over the data).
+
+    Fields that hold line breaks need ``multi_line``. A file is then read by one
+    task, however large it is; without it, Spark splits files between tasks.
+    """
     _allow_charset(spark, encoding)
     reader = (
         spark.read.option("header", True)

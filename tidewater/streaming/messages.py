@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+
 def decode_messages(envelopes: DataFrame) -> DataFrame:
-    """``(partition, offset, value, dest, arr_delay)`` from raw envelopes.
+    """``(partition, offset, value, dest, arr_delay)`` from raw envelopes; see :func:`with_payload`."""
+    return with_payload(envelopes).select("partition", "offset", "value", "dest", "arr_delay")
+
+
+def with_payload(envelopes: DataFrame) -> DataFrame:
+    """The envelopes with ``value``, the payload, as UTF-8 text, and its fields ``dest`` and ``arr_delay``.
 
-    ``value`` is the payload as UTF-8 text. ``dest`` is kept only when it is a
+    ``dest`` is kept only when it is a
     JSON string and ``arr_delay`` only when it is a JSON number that a double
     can hold; either is NULL otherwise, without affecting the other. Malformed
     JSON, text behind the object included, gives NULL for both.
@@ -18,20 +24,16 @@ def decode_messages(envelopes: DataFrame) -> DataFrame:
     # and the second one, a digest that no payload can hold, must still be read behind it.
     text = F.col("value").cast("string")
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(', "'), F.md5("value"), F.lit('"]')))
-    opened = envelopes.select("partition", "offset", text.alias("value"), F.md5("value").alias("_digest"), wrapped.alias("_json"))
+    opened = envelopes.withColumns({"value": text, "_digest": F.md5("value"), "_json": wrapped})
     alone = "size(try_variant_get(_json, '$', 'array<variant>')) = 2 AND try_variant_get(_json, '$[1]', 'string') = _digest"
     kind = "schema_of_variant(try_variant_get(_json, '$[0].{0}', 'variant'))"
     number = "try_variant_get(_json, '$[0].arr_delay', 'double')"
-    return opened.select(
-        "partition",
-        "offset",
-        "value",
-        F.expr(f"CASE WHEN {alone} AND {kind.format('dest')} = 'STRING' THEN try_variant_get(_json, '$[0].dest', 'string') END").alias("dest"),
-        F.expr(
-            f"CASE WHEN {alone} AND {kind.format('arr_delay')} RLIKE '^(BIGINT|DECIMAL|DOUBLE|FLOAT)' "
-            f"AND abs({number}) < double('Infinity') THEN {number} END"
-        ).alias("arr_delay"),
+    dest = f"CASE WHEN {alone} AND {kind.format('dest')} = 'STRING' THEN try_variant_get(_json, '$[0].dest', 'string') END"
+    delay = (
+        f"CASE WHEN {alone} AND {kind.format('arr_delay')} RLIKE '^(BIGINT|DECIMAL|DOUBLE|FLOAT)' "
+        f"AND abs({number}) < double('Infinity') THEN {number} END"
     )
+    return opened.withColumns({"dest": F.expr(dest), "arr_delay": F.expr(delay)}).drop("_digest", "_json")
 
 
 def mean_positive_delay(df: DataFrame) -> DataFrame:
