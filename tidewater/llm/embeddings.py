@@ -208,7 +208,9 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95, recall: flo
     # Parts i and j meet in group (i, j); a part meets itself in group (i, i).
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     groups = dealt.withColumn("other", other).withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
-    links = groups.select("round", "cell", "low", "high", "part", "vec_id", "copies", "vector", "cells").groupBy("round", "cell", "low", "high").applyInArrow(
+    group = ["round", "cell", "low", "high"]
+    # Dealt by all four, so that the parts of one cell are compared by different tasks.
+    links = groups.select(*group, "part", "vec_id", "copies", "vector", "cells").repartition(*group).groupBy(*group).applyInArrow(
         _links_of_cells(search, kind), "vec_id long, n long, first long"
     ).checkpoint()
 

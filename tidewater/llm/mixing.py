@@ -114,16 +114,17 @@ def mixture(docs: DataFrame, seed: int = 0) -> DataFrame:
 def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mix itself: a row of ``docs`` for each time it is drawn, dealt to shards and shuffled inside them.
 
-    A document of which only some words are taken is cut behind them.
+    A document of which only some words are taken is cut behind them. All
+    columns stay, whatever their names.
     """
-    taken = mixture(docs, seed).select(F.col("doc_id").alias("_id"), "size", F.explode("draws").alias("_draw"))
-    cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), F.col("_draw.words").cast("int")), " ")
-    text = F.when(F.col("_draw.words") < F.col("size"), cut).otherwise(F.col("text"))
-    unique = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
+    taken = mixture(docs, seed).select("doc_id", "size", F.explode("draws").alias("draw"))
+    unique = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).select("doc_id", F.struct("*").alias("row"))
+    cut = F.array_join(F.slice(F.regexp_extract_all("row.text", F.lit(WORD), F.lit(0)), F.lit(1), F.col("draw.words").cast("int")), " ")
+    text = F.when(F.col("draw.words") < F.col("size"), cut).otherwise(F.col("row.text"))
     return (
-        unique.join(taken, F.col("doc_id") == F.col("_id")).withColumn("text", text)
-        .repartition("_draw.shard").sortWithinPartitions("_draw.shard", F.xxhash64(F.lit(seed), "_draw.pass", "doc_id"))
-        .select(docs.columns)
+        unique.join(taken, "doc_id").select("doc_id", "draw", F.col("row").withField("text", text).alias("row"))
+        .repartition("draw.shard").sortWithinPartitions("draw.shard", F.xxhash64(F.lit(seed), "draw.pass", "doc_id"))
+        .select("row.*")
     )
 
 

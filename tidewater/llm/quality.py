@@ -21,7 +21,7 @@ from tidewater.llm.toxicity import _sampled, held_out
 
 WORD_BITS = 15
 SIZE = 32  # of a word vector
-NEIGHBOURS = (-2, -1, 1, 2)
+NEAR = 2  # words on either side that make a context
 AGAIN = 0  # the word that stands for a repetition of one of the two words before
 
 
@@ -58,21 +58,49 @@ def _pool(ids: np.ndarray, first: np.ndarray, vectors: np.ndarray) -> np.ndarray
     return sums / np.maximum(np.diff(first), 1)[:, None]
 
 
-def _random_indexing(ids: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Context vectors of all hashed words, scaled to length one."""
-    rng = np.random.default_rng(5)
-    index = rng.choice([-1.0, 0.0, 1.0], (1 << WORD_BITS, SIZE), p=[0.1, 0.8, 0.1]).astype(np.float32)
-    doc = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    order = np.argsort(ids, kind="stable")
-    used, begins = np.unique(ids[order], return_index=True)
-    vectors = 0.5 * index  # a word without known context keeps its own index vector
-    for step in NEIGHBOURS:
-        there = np.clip(order + step, 0, len(ids) - 1)
-        inside = (doc[there] == doc[order]) & (there == order + step)
-        for low in range(0, SIZE, 4):  # a few columns at a time keep memory small
-            around = index[:, low : low + 4][ids[there]] * inside[:, None]
-            vectors[used, low : low + 4] += np.add.reduceat(around, begins, axis=0)
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
+def _index_vectors() -> np.ndarray:
+    """The sparse random index vector of every hashed word, and a zero vector that stands between texts."""
+    index = np.random.default_rng(5).choice([-1, 0, 1], (1 << WORD_BITS, SIZE), p=[0.1, 0.8, 0.1]).astype(np.int8)
+    return np.concatenate((index, np.zeros((1, SIZE), np.int8)))
+
+
+def _add_contexts(ids: np.ndarray, first: np.ndarray, index: np.ndarray, sums: np.ndarray) -> None:
+    """Add the index vectors around every word, within its text, to the word's row of ``sums``."""
+    if not len(ids):
+        return
+    texts = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    at = np.arange(len(ids)) + NEAR * (texts + 1)
+    spaced = np.full(at[-1] + NEAR + 1, 1 << WORD_BITS)
+    spaced[at] = ids
+    around = index[spaced]
+    context = sum(around[at + step] for step in range(-NEAR, NEAR + 1) if step)
+    order = np.argsort(ids.astype(np.uint16), kind="stable")
+    begins = np.flatnonzero(np.diff(ids[order], prepend=-1))
+    sums[ids[order][begins]] += np.add.reduceat(context[order], begins, axis=0, dtype=np.int64)
+
+
+def word_vectors(docs: DataFrame) -> np.ndarray:
+    """Vectors of length one for all hashed words, from their contexts in every whole text of ``docs(text)``.
+
+    Each task adds up a table of fixed size, and the tables are added word by
+    word. The sums are integers, so equal corpora give equal vectors however
+    they are split.
+    """
+    index, names = _index_vectors(), [f"s{k}" for k in range(SIZE)]
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((1 << WORD_BITS, SIZE), np.int64)
+        for batch in batches:
+            for block in blocks(batch["text"]):
+                _add_contexts(*_word_ids(block), index, sums)
+        used = np.flatnonzero(sums.any(1))
+        yield pa.record_batch([pa.array(used), *[pa.array(column) for column in sums[used].T]], ["word", *names])
+
+    tables = docs.select("text").mapInArrow(summed, "word long, " + ", ".join(f"{n} long" for n in names))
+    found = tables.groupBy("word").agg(*[F.sum(n).alias(n) for n in names]).toArrow()
+    vectors = 0.5 * index[:-1]  # a word without known context keeps its own index vector
+    vectors[found["word"].to_numpy()] += np.stack([found[n].to_numpy() for n in names], axis=1)
+    return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)).astype(np.float32)
 
 
 def _forward(layers: list[np.ndarray], x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -119,9 +147,10 @@ def _labelled_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def fit(docs: DataFrame, labels: DataFrame, most_rows: int = 4_000, hidden: int = 24, rounds: int = 2_000) -> Model:
     """Fit vectors, network and temperature on ``docs(doc_id, text)`` and ``labels(doc_id, label)``.
 
-    A repeatable sample of about ``most_rows`` labelled rows at most is used,
-    whatever the corpus holds; only their hashed words reach the driver. Rows
-    with a NULL label are not used; without labels every text scores one half.
+    The vectors come from all texts. The network learns from a repeatable sample
+    of about ``most_rows`` labelled rows at most, whatever the corpus holds; only
+    their hashed words and the table of vectors reach the driver. Rows with a
+    NULL label are not used; without labels every text scores one half.
     """
     labels = labels.select(F.col("doc_id").alias("_id"), F.col("label").cast("double").alias("label")).dropna()
     chosen = labels.where(_sampled("_id", labels.count(), most_rows)).dropDuplicates(["_id"])
@@ -133,8 +162,7 @@ def fit(docs: DataFrame, labels: DataFrame, most_rows: int = 4_000, hidden: int
     rows.sort(key=lambda r: (bytes(r.words), r.label))  # equal runs give equal models
     order = np.random.default_rng(3).permutation(len(rows))
     texts, y = [np.frombuffer(rows[i].words, np.int32) for i in order], np.array([rows[i].label for i in order])
-    ids, first = np.concatenate(texts), np.concatenate(([0], np.cumsum([len(t) for t in texts])))
-    vectors = _random_indexing(ids, first) if len(ids) else np.zeros((1 << WORD_BITS, SIZE), np.float32)
+    vectors = word_vectors(docs)
     pooled = np.concatenate([_pool(t, np.array([0, len(t)]), vectors) for t in texts])
     centre, scale = pooled.mean(0), pooled.std(0) + 1e-6
     x, cut = (pooled - centre) / scale, len(texts) * 5 // 6 or 1
