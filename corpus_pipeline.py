@@ -10,48 +10,76 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tidewater.llm import mixing, near_duplicates, quality, suffixes, tokens
 from tidewater.workspace import run_dir
 
 LEAST_QUALITY = 0.3
 LEAST_STRING = 100  # bytes of a string that only its first document keeps
+TASK_BYTES = 4 << 20  # of text that a task encodes, until there are as many as MOST_TASKS
+MOST_TASKS = 20_000
+
+
+@F.pandas_udf(StringType())
+def whole_characters(kept: pd.Series) -> pd.Series:
+    """The text in these bytes; what a removed string has left of a character it ended in goes too."""
+    return kept.map(lambda data: data.decode("utf-8", "ignore"), na_action="ignore")
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier does not reject."""
+    """Documents that the quality classifier does not reject. NULL and empty texts, and repeated rows, are scored like all others."""
     model = quality.fitted_on_tables(spark, docs, sf_dir)
-    scored = quality.score(docs.withColumnRenamed("score", "_own_score"), model, tuple(c if c != "score" else "_own_score" for c in docs.columns))
-    return scored.where(F.col("score") >= LEAST_QUALITY).drop("score").toDF(*docs.columns)
+    scored = quality.score(docs.select("text", F.struct("*").alias("row")), model, ("row",))
+    return scored.where(F.col("score") >= LEAST_QUALITY).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: five-word runs, similarity of 0.8 or more."""
+    """One document of each group of near duplicates: five-word runs, similarity of 0.8 or more.
+
+    Texts without words are no duplicates of each other. Rows that repeat a
+    ``doc_id`` are one document, and those without one all stay.
+    """
     extra = near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
     return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_earlier_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the strings that an earlier one holds; those with nothing left go."""
-    found = suffixes.without_earlier(docs, LEAST_STRING).where("n_removed > 0").select(F.col("doc_id").alias("_id"), "kept")
-    # A string can end inside a character, whose rest is dropped.
-    left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    changed = docs.join(found, F.col("doc_id") == F.col("_id"), "left").where(F.col("_id").isNull() | (F.trim(left) != ""))
-    text = F.when(F.col("_id").isNull(), F.col("text")).otherwise(left)
-    return changed.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Documents without the strings that an earlier one holds; those with nothing left go.
+
+    Untouched documents stay as they are, NULL and empty texts included; so do
+    rows without ``doc_id``. ``n_chars`` counts what is left.
+    """
+    found = suffixes.without_earlier(docs, LEAST_STRING).where("n_removed > 0").select("doc_id", whole_characters("kept").alias("rest"))
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(found, "doc_id", "left").where("rest IS NULL OR trim(rest) <> ''")
+    return rows.select(with_text(F.col("row"), F.coalesce("rest", "row.text")).alias("row")).select("row.*")
+
+
+def with_text(row: Column, text: Column) -> Column:
+    """A row of ``documents`` with another text and the number of its characters."""
+    return row.withField("text", text).withField("n_chars", F.length(text).cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The mix by source weights: a row for each time a document is drawn."""
-    return mixing.mixed_documents(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """The mix by source weights: a row for each time a document is drawn.
+
+    Texts without words and rows without ``doc_id`` are never drawn; rows that repeat one are one document.
+    """
+    mixed = mixing.mixed_documents(docs).select(F.struct("*").alias("row"))
+    return mixed.select(with_text(F.col("row"), F.col("row.text")).alias("row")).select("row.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every text, with digests of the ids and of the text they decode to."""
+    """Token ids of every text, with digests of the ids and of the text they decode to; NULL counts as empty.
+
+    Encoding takes far longer than reading, so the texts are dealt out to more tasks than their files make.
+    """
     vocabulary = tokens.load(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return tokens.encode_with_digests(docs, vocabulary)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return tokens.encode_with_digests(docs.select("doc_id", "text").repartition(min(MOST_TASKS, 1 + size // TASK_BYTES)), vocabulary)
 
 
 STAGES = [
