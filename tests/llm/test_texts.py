@@ -249,6 +249,18 @@ def test_classifiers_are_right_on_held_out_rows(spark, sf01, job, label, least):
     assert sum(r.predicted == r[label] for r in scored) / len(scored) >= least
 
 
+def test_word_vectors_add_up_the_contexts_of_all_texts(spark, docs, rows):
+    index, sums = quality._index_vectors().astype(int), np.zeros((1 << quality.WORD_BITS, quality.SIZE))
+    for _, text, *_ in rows:
+        ids = quality._word_ids(next(blocks(pa.array([text]))))[0].tolist()
+        for k, word in enumerate(ids):
+            for near in ids[max(k - 2, 0) : k] + ids[k + 1 : k + 3]:
+                sums[word] += index[near]
+    expected = 0.5 * index[:-1] + sums
+    expected /= np.maximum(np.linalg.norm(expected, axis=1, keepdims=True), 1e-6)
+    assert np.allclose(quality.word_vectors(docs.repartition(40)), expected, atol=1e-6)
+
+
 def test_empty_tables_give_empty_results(spark, no_docs):
     none = spark.createDataFrame([], "doc_id long, label int")
     for found in (

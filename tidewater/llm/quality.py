@@ -8,6 +8,7 @@ and one temperature fitted on rows unseen in training calibrates the result.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,10 +19,12 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.text import LETTERS_AND_SYMBOLS, Block, blocks, words
 from tidewater.llm.toxicity import _sampled, held_out
+from tidewater.workspace import shared_root
 
 WORD_BITS = 15
 SIZE = 32  # of a word vector
 NEAR = 2  # words on either side that make a context
+ADDED_TABLES = 16  # of sums, added at once
 AGAIN = 0  # the word that stands for a repetition of one of the two words before
 
 
@@ -79,27 +82,45 @@ def _add_contexts(ids: np.ndarray, first: np.ndarray, index: np.ndarray, sums: n
     sums[ids[order][begins]] += np.add.reduceat(context[order], begins, axis=0, dtype=np.int64)
 
 
+def _packed(sums: np.ndarray) -> pa.Array:
+    """A table of sums in one cell; most are small, so that it compresses well."""
+    return pa.array([zlib.compress(np.ascontiguousarray(sums.view(np.uint8).reshape(-1, 8).T), 1)], pa.binary())
+
+
+def _added(tables: list[bytes]) -> np.ndarray:
+    sums = np.zeros((1 << WORD_BITS, SIZE), np.int64)
+    for table in tables:
+        sums += np.frombuffer(zlib.decompress(table), np.uint8).reshape(8, -1).T.copy().view(np.int64).reshape(sums.shape)
+    return sums
+
+
 def word_vectors(docs: DataFrame) -> np.ndarray:
     """Vectors of length one for all hashed words, from their contexts in every whole text of ``docs(text)``.
 
-    Each task adds up a table of fixed size, and the tables are added word by
-    word. The sums are integers, so equal corpora give equal vectors however
-    they are split.
+    Each task adds up a table of fixed size, and a few tables at a time are
+    added until one is left. The sums are integers, so equal corpora give equal
+    vectors however they are split.
     """
-    index, names = _index_vectors(), [f"s{k}" for k in range(SIZE)]
+    index = _index_vectors()
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((1 << WORD_BITS, SIZE), np.int64)
         for batch in batches:
             for block in blocks(batch["text"]):
                 _add_contexts(*_word_ids(block), index, sums)
-        used = np.flatnonzero(sums.any(1))
-        yield pa.record_batch([pa.array(used), *[pa.array(column) for column in sums[used].T]], ["word", *names])
-
-    tables = docs.select("text").mapInArrow(summed, "word long, " + ", ".join(f"{n} long" for n in names))
-    found = tables.groupBy("word").agg(*[F.sum(n).alias(n) for n in names]).toArrow()
-    vectors = 0.5 * index[:-1]  # a word without known context keeps its own index vector
-    vectors[found["word"].to_numpy()] += np.stack([found[n].to_numpy() for n in names], axis=1)
+        if sums.any():
+            yield pa.record_batch([_packed(sums)], ["sums"])
+
+    def added(key: tuple, tables: pa.Table) -> pa.Table:
+        return pa.table({"part": pa.array([key[0].as_py()], pa.int64()), "sums": _packed(_added(tables["sums"].to_pylist()))})
+
+    shared_root(docs.sparkSession)
+    tables = docs.select("text").mapInArrow(summed, "sums binary").select(F.spark_partition_id().cast("long").alias("part"), "sums").checkpoint()
+    while tables.count() > ADDED_TABLES:
+        part = F.floor(F.col("part") / ADDED_TABLES)
+        tables = tables.select(part.alias("part"), "sums").groupBy("part").applyInArrow(added, "part long, sums binary").checkpoint()
+    sums = _added([bytes(r.sums) for r in tables.collect()])
+    vectors = 0.5 * index[:-1] + sums  # a word without known context keeps its own index vector
     return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)).astype(np.float32)
 
 
