@@ -251,7 +251,9 @@ def _crowded_links(members: DataFrame, texts: DataFrame, percent: int, shingle:
     """All links inside the regions of ``members(region, doc_id)``, as links that join the same documents.
 
     Most documents of a region are often linked with its centre. Only the
-    others ask, part by part, which documents they are linked with.
+    others ask, part by part, which documents they are linked with. Texts are
+    read where they lie while the lists of documents are small enough to go
+    to them; ``texts`` may repeat a document.
     """
     def bounded(df: DataFrame, row_bytes: int) -> DataFrame:
         """A table with a row per region, broadcast only if it is small."""
@@ -265,9 +267,9 @@ def _crowded_links(members: DataFrame, texts: DataFrame, percent: int, shingle:
         .groupBy("region").applyInArrow(_common_text, "region long, common binary, centre long, centre_set binary").checkpoint()
     )
     set_bytes = common.agg(F.max(F.octet_length("common") + F.octet_length("centre_set"))).first()[0] or 0
-    regions = members.groupBy("doc_id").agg(F.collect_list("region").alias("regions"))  # one for each order at most
+    regions = members.groupBy("doc_id").agg(F.collect_list("region").alias("regions")).checkpoint()  # one for each order at most
     apart = (
-        texts.join(regions, "doc_id").select("doc_id", "regions", "text")
+        texts.join(bounded(regions, 40 + 8 * ORDERS), "doc_id").select("doc_id", "regions", "text")
         .mapInArrow(_packed_sets(shingle), "doc_id long, regions array<long>, shingles binary")
         .select("doc_id", "shingles", F.explode("regions").alias("region")).join(bounded(common, set_bytes), "region")
         .select("region", "doc_id", "shingles", "common", "centre", "centre_set").mapInArrow(_differences(percent), APART).checkpoint()
@@ -325,8 +327,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         members.where("NOT crowded").repartition("region").sortWithinPartitions("region")
         .mapInArrow(_runs, "group long, doc_id long").distinct()
     )
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
-    links, members = _links(runs, texts, percent, shingle), members.where("crowded").select("region", "doc_id")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
+    links, members = _links(runs, texts.dropDuplicates(["doc_id"]), percent, shingle), members.where("crowded").select("region", "doc_id")
     if not members.isEmpty():
         links = links.union(_crowded_links(members, texts, percent, shingle))
     labels = components(links).withColumnRenamed("node", "first_id")
