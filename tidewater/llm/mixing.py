@@ -4,8 +4,10 @@ The documents of a source fall into blocks. A source's target says how many of
 its blocks the mix draws, several passes over the source included. A splitting
 tree deals these quotas to the output shards: each node halves its blocks at
 the middle of a random order, so the blocks per source on either side follow
-the multivariate hypergeometric law and add up exactly. Every shard then gets
-blocks of its own, shuffled inside it. All steps are DataFrame functions.
+the multivariate hypergeometric law and add up exactly. Half of a random order
+is in random order again, so one order serves all levels, and a block finds its
+way down the tree by its place. Every shard then gets blocks of its own,
+shuffled inside it. All steps are DataFrame functions.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from tidewater.workspace import shared_root
 WORD = r"[^\x20\x09-\x0D]+"
 SHARD_WORDS = 10_000_000
 BLOCKS_PER_SHARD = 64
+RANGE_BITS = 12  # leading bits of a random hash that name its range; ranges are added up before their rows
 
 
 def word_count(text: Column) -> Column:
@@ -53,6 +56,35 @@ def source_targets(
     return numbered.select("source", "source_size", F.least("_most", F.lit(level) * F.col("_weight")).alias("target"))
 
 
+def _with_total_before(rows: DataFrame, keys: list[str], order: Column, size: str, name: str) -> DataFrame:
+    """``rows`` with the total of ``size`` over those of equal ``keys`` that come earlier by ``order``, a random hash.
+
+    Ranges of hashes are added up first, and then the rows inside each, so no
+    task sorts all rows of a key.
+    """
+    earlier = lambda column, *of: F.coalesce(F.sum(column).over(Window.partitionBy(*of[:-1]).orderBy(*of[-1]).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    rows = rows.withColumn("_order", order).withColumn("_range", F.struct(*keys, F.shiftright("_order", 64 - RANGE_BITS).alias("_of")))
+    totals = rows.groupBy("_range").agg(F.sum(size).alias("_total"))
+    totals = totals.select(F.col("_range").alias("_known"), earlier("_total", *[F.col("_range")[k] for k in keys], [F.col("_range._of")]).alias("_ahead"))
+    inside = rows.withColumn("_inside", earlier(size, "_range", ["_order", "_block"]))
+    return inside.join(totals, F.col("_range") == F.col("_known")).select(*rows.drop("_order", "_range").columns, (F.col("_ahead") + F.col("_inside")).alias(name))
+
+
+def _leaf(place: Column, n: int, levels: int) -> Column:
+    """The leaf that a block reaches in a tree of ``levels`` splits, by its place in the random order of ``n`` blocks."""
+
+    def split(node: Column, _: Column) -> Column:
+        half = F.shiftright(node["n"] + 1, 1)
+        right = node["place"] >= half
+        return F.struct(
+            F.when(right, node["place"] - half).otherwise(node["place"]).alias("place"), F.when(right, node["n"] - half).otherwise(half).alias("n"),
+            (2 * node["leaf"] + right.cast("long")).alias("leaf"),
+        )
+
+    root = F.struct(place.cast("long").alias("place"), F.lit(n).cast("long").alias("n"), F.lit(0).cast("long").alias("leaf"))
+    return F.aggregate(F.array_repeat(F.lit(0), levels), root, split)["leaf"].cast("int")
+
+
 def draw(sizes: DataFrame, targets: DataFrame, seed: int = 0, shard_words: int = SHARD_WORDS) -> DataFrame:
     """Rows of ``sizes(doc_id, source, size)`` with ``source_size``, ``target`` and their ``draws``.
 
@@ -77,15 +109,13 @@ def draw(sizes: DataFrame, targets: DataFrame, seed: int = 0, shard_words: int =
         F.sum("size").alias("_size"), F.first("source_size").alias("source_size"), F.first("target").alias("target")
     ).where("_size > 0")
     passes = F.sequence(F.lit(0), F.greatest(F.lit(0), F.ceil(F.col("target") / F.col("source_size")) - 1).cast("int"))
-    quotas = blocks.withColumn("_pass", F.explode(passes))
-    permuted = Window.partitionBy("source", "_pass").orderBy(hashed(F.lit("order"), F.col("_pass"), F.col("_block")), "_block")
-    start = F.col("_pass") * F.col("source_size") + F.sum("_size").over(permuted.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_size")
+    quotas = blocks.withColumn("_pass", F.explode(passes)).checkpoint()
+    quotas = _with_total_before(quotas, ["source", "_pass"], hashed(F.lit("order"), F.col("_pass"), F.col("_block")), "_size", "_start")
+    start = F.col("_pass") * F.col("source_size") + F.col("_start")
     quotas = quotas.withColumn("_words", F.least(F.col("_size"), F.round("target").cast("long") - start)).where("_words > 0")
-    quotas = quotas.withColumn("_shard", F.lit(0))
-    for level in range(levels):
-        order = hashed(F.lit(level), F.col("source"), F.col("_pass"), F.col("_block"))
-        half = F.ntile(2).over(Window.partitionBy("_shard").orderBy(order, "source", "_pass", "_block"))
-        quotas = quotas.withColumn("_shard", 2 * F.col("_shard") + half - 1)
+    quotas = quotas.select("source", "_block", "_pass", "_words", F.lit(1).alias("_one")).checkpoint()
+    quotas = _with_total_before(quotas, [], hashed(F.lit("tree"), F.col("source"), F.col("_pass"), F.col("_block")), "_one", "_place")
+    quotas = quotas.withColumn("_shard", _leaf(F.col("_place"), quotas.count(), levels))
     drawn = quotas.groupBy(F.col("source").alias("_source"), F.col("_block").alias("_of")).agg(
         F.sort_array(F.collect_list(F.struct(F.col("_pass").alias("pass"), F.col("_shard").alias("shard"), F.col("_words").alias("words")))).alias("draws")
     )
