@@ -165,6 +165,28 @@ def test_sources_meet_their_targets_to_the_word(docs, rows):
     assert drawn.columns == docs.columns and drawn.count() == sum(len(r.draws) for r in mix)
 
 
+def test_targets_follow_the_weights_and_excess_goes_to_the_others(spark):
+    sizes = spark.createDataFrame([("a", 100), ("b", 500), ("b", 500), ("c", 900), (None, 100), ("d", 0)], "source string, size long")
+    # Weights in order of names: a 3, b 1, c 2, d 3, NULL 1. 3,150 words are shared; all but b stop at twice their size.
+    found = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
+    assert found == pytest.approx({"a": 200, "b": 950, "c": 1800, "d": 0, None: 200})
+
+
+def test_every_shard_gets_its_share_of_blocks_from_all_sources(spark):
+    sizes = spark.range(6_000).selectExpr("id AS doc_id", "CASE WHEN id % 3 = 0 THEN 'a' WHEN id % 3 = 1 THEN 'b' END AS source", "10L AS size").checkpoint()
+    drawn = mixing.draw(sizes, mixing.source_targets(sizes), shard_words=12_000).collect()  # 90,000 words in 8 shards
+    words, targets = Counter(), {r.source: r.target for r in drawn}
+    for r in drawn:
+        assert sum(d.words for d in r.draws) <= 20 and len({d["pass"] for d in r.draws}) == len(r.draws)
+        for d in r.draws:
+            words[d.shard, r.source] += d.words
+    assert {s for s, _ in words} == set(range(8))
+    for shard in range(8):
+        for source, target in targets.items():
+            assert words[shard, source] == pytest.approx(target / 8, rel=0.35)
+        assert sum(words[shard, source] for source in targets) == pytest.approx(90_000 / 8, rel=0.15)
+
+
 def test_fingerprints_estimate_the_weighted_overlap(docs, rows):
     texts = sorted(((i, t or "") for i, t, *_ in rows), reverse=True)
     pairs = lambda t: Counter(zip(w, w[1:])) if len(w := t.split()) > 1 else Counter(w)
@@ -216,6 +238,37 @@ def test_licences_match_in_their_canonical_form(spark):
     assert found == {1: ("MIT", ["MIT"]), 2: (None, []), 3: (None, []), 4: (None, []), 5: (None, ["MIT"])}
 
 
+def test_headers_and_identifiers_name_their_licence(spark):
+    apache = """# Copyright 2020 A. Person
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+import os"""
+    gpl = """/*
+ * This program is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU General Public License
+ * as published by the Free Software Foundation; either version 2
+ * of the License, or (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful
+ */"""
+    mpl = """// This Source Code Form is subject to the terms of the Mozilla Public
+// License, v. 2.0. If a copy of the MPL was not distributed with this
+// file, You can obtain one at https://mozilla.org/MPL/2.0/.
+
+let x"""
+    texts = {
+        apache: ["Apache-2.0"], gpl: ["GPL-2.0"], mpl: ["MPL-2.0"], apache.replace("may not", "may"): [], "a\n\n\n": [], "\n\na\nb\n": [],
+        "// SPDX-License-Identifier: GPL-3.0-or-later\nx": ["GPL-3.0"], "# SPDX-License-Identifier: LGPL-2.1-only\nx": ["LGPL-2.1"],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.licence, r.notices) for r in licences.find_licences(docs, licences.known_licences(spark)).collect()}
+    assert [found[i] for i in range(len(texts))] == [(None, notices) for notices in texts.values()]
+
+
 def test_search_ranks_ties_by_id_in_any_order_of_the_table():
     text = "one two three"
     terms = np.unique(words(next(blocks(pa.array([text]))), LETTERS, lower=True).hash)

@@ -3,7 +3,7 @@
 A text is lower-cased, loses its title, copyright lines and punctuation, and gets one
 spelling for words that licences write in several ways. Its digest is then
 joined with the digests of known licences. Only whole units match: the whole
-text, or a whole line of it. All steps are DataFrame functions.
+text, a paragraph or a line of it. All steps are DataFrame functions.
 """
 
 from __future__ import annotations
@@ -49,9 +49,38 @@ NAMES = {
         for kind, name in _CREATIVE_COMMONS.items() for v in ("3.0", "4.0")
     },
 }
+_FREE_SOFTWARE = "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU "
+_ANY_LATER = ", or (at your option) any later version."
+_APACHE = 'the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at'
+#: First paragraphs of the headers that licences ask for in each file.
+HEADERS = {
+    "Apache-2.0": [
+        f"Licensed under {_APACHE}",
+        "Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements. See the NOTICE file distributed with this work "
+        f"for additional information regarding copyright ownership. The ASF licenses this file to You under {_APACHE}",
+    ],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. "
+        f"If a copy of the MPL was not distributed with this file, You can obtain one at {site}mozilla.org/MPL/2.0/." for site in ("http://", "http://www.")
+    ],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt or copy at http://www.boost.org/LICENSE_1_0.txt)"],
+    "MIT": [f"Use of this source code is governed by an MIT-style license that can be found in the LICENSE file{rest}." for rest in ("", " or at http://opensource.org/licenses/MIT")],
+    **{
+        f"{short}-{v}": [
+            _FREE_SOFTWARE.format(what) + text
+            for what in ("program", "library", "file", "software") for n in {v, v.removesuffix(".0")}
+            for text in (
+                *(f"{_GNU[short]} as published by the Free Software Foundation, either version {n} of the License{later}" for later in (_ANY_LATER, _ANY_LATER.replace("(at your option)", "at your option"))),
+                f"{_GNU[short]} as published by the Free Software Foundation, version {n}.", f"{_GNU[short]} as published by the Free Software Foundation, version {n} of the License.",
+                f"{_GNU[short]} version {n} as published by the Free Software Foundation.", f"{_GNU[short]}, version {n}, as published by the Free Software Foundation.",
+            )
+        ]
+        for short, versions in {"GPL": ("2.0", "3.0"), "LGPL": ("2.1", "3.0"), "AGPL": ("3.0",)}.items() for v in versions
+    },
+}
 #: One-line notices by the licence they name.
 NOTICES = {
-    licence: [f"SPDX-License-Identifier: {licence}"] + [
+    licence: [f"SPDX-License-Identifier: {licence}{which}" for which in ("", *(["-only", "-or-later"] if licence.split("-")[0] in _GNU else []))] + [
         f"{subject}{verb} under {the}{name}."
         for subject in ("", *(f"This {what} is " for what in ("work", "project", "software", "program", "library", "code", "file")))
         for verb in ("licensed", "released", "distributed", "available", "made available") for the in ("the ", "") for name in names
@@ -70,20 +99,26 @@ NAMED = "(neitherthenameof|softwareisprovidedby|innoeventshall)[^\n]{1,120}?(nor
 
 
 def canonical_lines(text: Column) -> Column:
-    """The lines of a text, copyright lines and list signs left out, in a form that is equal for equal licences."""
+    """The lines of a text, copyright lines and list signs left out, in a form that is equal for equal licences; blank ones are empty."""
     text = F.regexp_replace(F.lower(text), r"(?m)^[ \t]*(?:\(?[0-9a-z][.)]|[*-])[ \t]+", "")
     text = F.translate(text, PUNCTUATION, "")
     for spelling, common in SPELLINGS.items():
         text = F.replace(text, F.lit(spelling), F.lit(common))
-    return F.filter(F.split(text, "\n"), lambda line: (line != "") & ~line.rlike("^(copyright)?c?[0-9]{4}|^copyrightc?(yyyy|year)|^copyrightcthe|^allrightsreserved$"))
+    return F.filter(F.split(text, "\n"), lambda line: ~line.rlike("^(copyright)?c?[0-9]{4}|^copyrightc?(yyyy|year)|^copyrightcthe|^allrightsreserved$"))
 
 
 def canonical_text(lines: Column) -> Column:
     """A whole text from its canonical lines, without title and names."""
-    body = F.filter(lines, lambda line, i: (i >= TITLE_LINES) | ~line.rlike(TITLE))
+    body = F.filter(F.array_remove(lines, ""), lambda line, i: (i >= TITLE_LINES) | ~line.rlike(TITLE))
     return F.regexp_replace(F.array_join(body, ""), NAMED, "$1$2")
 
 
+def canonical_paragraphs(lines: Column) -> Column:
+    """The paragraphs of several lines, however these are broken."""
+    paragraphs = F.filter(F.split(F.array_join(lines, "\n"), "\n\n+"), lambda p: F.trim(p, F.lit("\n")).contains("\n"))
+    return F.transform(paragraphs, lambda p: F.replace(p, F.lit("\n"), F.lit("")))
+
+
 def digest(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
@@ -91,7 +126,7 @@ def digest(text: Column) -> Column:
 def known_licences(spark: SparkSession) -> DataFrame:
     """``text`` and ``licence`` of the built-in licences and notices."""
     terms = [(t[: t.index(END_OF_TERMS) + len(END_OF_TERMS)], name) for name, t in TEXTS.items() if END_OF_TERMS in t]
-    rows = [(t, name) for name, t in TEXTS.items()] + terms + [(t, name) for name, notices in NOTICES.items() for t in notices]
+    rows = [(t, name) for name, t in TEXTS.items()] + terms + [(t, name) for known in (NOTICES, HEADERS) for name, notices in known.items() for t in notices]
     return spark.createDataFrame(rows, "text string, licence string")
 
 
@@ -108,7 +143,8 @@ def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     known = known.groupBy(digest(F.col("text")).alias("digest")).agg(F.min("licence").alias("licence"))
     unit = lambda is_whole, text: F.struct(F.lit(is_whole).alias("whole"), digest(text).alias("digest"))
     lines = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("_id"), canonical_lines(F.col("text")).alias("lines"))
-    units = F.concat(F.array(unit(True, canonical_text(F.col("lines")))), F.transform("lines", lambda line: unit(False, line)))
+    parts = F.concat(F.array_remove("lines", ""), canonical_paragraphs(F.col("lines")))
+    units = F.concat(F.array(unit(True, canonical_text(F.col("lines")))), F.transform(parts, lambda part: unit(False, part)))
     found = (
         lines.select("_id", F.explode(units).alias("unit")).select("_id", "unit.*").join(F.broadcast(known), "digest")
         .groupBy("_id").agg(F.min(F.when(F.col("whole"), F.col("licence"))).alias("licence"), F.sort_array(F.collect_set("licence")).alias("notices"))
