@@ -199,6 +199,9 @@ def test_fingerprints_estimate_the_weighted_overlap(docs, rows):
         a, b = pairs(text), pairs(edited)
         if a and b:
             assert abs(found[i].near_edited - sum((a & b).values()) / sum((a | b).values())) < 0.3
+        c = pairs(following)
+        if a and c:
+            assert abs(found[i].near_next - sum((a & c).values()) / sum((a | c).values())) < 0.3
     prints = {r.doc_id: r.fingerprint for r in fingerprints.fingerprints(docs).collect()}
     assert prints == {i: r.fingerprint for i, r in found.items()}
 
