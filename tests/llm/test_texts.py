@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tidewater.llm import fingerprints, licences, mixing, near_duplicates, passages, quality, search, suffixes, tokens, toxicity
+from tidewater.llm import exchange, fingerprints, licences, mixing, near_duplicates, passages, quality, search, suffixes, tokens, toxicity
 from tidewater.llm.text import LETTERS, blocks, words
 
 WORD = re.compile(r"[^ \t-\r]+")
@@ -118,11 +118,51 @@ def test_earlier_strings_go_from_later_documents(docs, rows, sorted_bytes):
 
 def test_neighbourhoods_of_a_common_line_are_not_sorted_by_one_task():
     ids, hashes = np.arange(3_000), np.repeat(np.array([7, 8], np.uint64), [2_990, 10]) << np.uint64(32)
-    at, marks = suffixes._settled(ids, np.zeros(3_000, np.int32), hashes | ids.astype(np.uint64), 100)
+    at, marks = suffixes._settled(ids, np.zeros(3_000, np.int32), hashes | ids.astype(np.uint64), hashes, 100)
     fates = dict(zip(at.tolist(), (marks % 3).tolist()))
     assert fates == {i: suffixes.DEALT if i < 2_990 else suffixes.SORTED for i in range(3_000)}
 
 
+def test_a_passage_of_many_documents_leaves_each_task_about_once():
+    sender, keys, sent = passages._Sender(7), np.arange(20, dtype=np.uint64) << np.uint64(40), 0
+    marked = Counter()
+    for block in range(30):  # each of 100 documents holds the same 20 runs and one of its own
+        docs, places = np.repeat(np.arange(100), 21), np.tile(np.arange(21), 100)
+        own = (np.arange(100, dtype=np.uint64) + np.uint64(100 * block + 1_000)) << np.uint64(40)
+        runs = np.column_stack((np.tile(keys, (100, 1)), own)).ravel()
+        told, packed = sender.rows(np.arange(100) + 100 * block, docs, places, runs)
+        sent += sum(len(k) // 8 for k in packed["keys"].to_pylist())
+        marked.update(len(p) // 4 for p in told["places"].to_pylist())
+    assert sent == 20 + 30 * 100 and marked == {2_000: 30}
+
+
+def test_a_task_remembers_the_least_document_of_common_keys():
+    pick, met, least = np.random.default_rng(6), exchange.Met(), {}
+    for _ in range(20):
+        ids, keys, checks = pick.integers(0, 1_000, 300), pick.integers(0, 40, 300).astype(np.uint64), pick.integers(0, 2, 300).astype(np.uint64)
+        later, again = met.meet(ids, keys, checks)
+        counts = Counter(zip(keys.tolist(), checks.tolist()))
+        for i, key in zip(ids.tolist(), zip(keys.tolist(), checks.tolist())):
+            least[key] = min(i, least.get(key, i))
+        own = list(zip(keys.tolist(), checks.tolist()))
+        assert all(i > least[key] for i, key, x in zip(ids.tolist(), own, later) if x)  # never without a smaller one
+        assert all(x for key, x in zip(own, again) if counts[key] > 1)
+
+
+def test_strings_common_to_many_documents_stay_in_the_first(spark):
+    """Half of the texts hold one line, between words of their own; a third are copies of one text."""
+    line = "this line of made up words stands in every second document of the table and is longer than fifty bytes"
+    texts = [f"copy {line}" if i % 3 == 0 else f"own{i} before {line} after own{i}" if i % 2 else f"only own{i}" for i in range(1_500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    seen, expected = set(), {}
+    for i, text in enumerate(texts):
+        starts = {text[k : k + 50] for k in range(len(text) - 49)}
+        expected[i] = len({k + j for k in range(len(text) - 49) if text[k : k + 50] in seen for j in range(50)})
+        seen |= starts
+    for sorted_bytes in (suffixes.SORTED_BYTES, 5_000):
+        assert {r.doc_id: r.n_removed for r in suffixes.without_earlier(docs, 50, sorted_bytes).collect()} == expected
+
+
 def test_suffixes_are_sorted_to_any_depth():
     pick = random.Random(3)
     for _ in range(200):

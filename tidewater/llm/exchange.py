@@ -4,7 +4,9 @@ An operator that compares short stretches of all texts has many hashes per
 document. They travel as packed arrays: each task sends one row per bucket and
 block of texts, so that Spark moves a few large values, not billions of rows.
 Whole copies of a text are set apart before (``distinct_texts``), so a text
-that fills a third of the corpus takes part once.
+that fills a third of the corpus takes part once. A passage that fills a third
+of it is settled where its copies meet first, in the task that reads them
+(``Met``), and every task sends it on about once.
 """
 
 from __future__ import annotations
@@ -13,13 +15,15 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.text import mix
 
 BUCKET_BYTES = 32 << 20  # of text whose hashes meet in one bucket
-PACKED = "bucket int, docs binary, counts binary, places binary, keys binary"
+FREQUENT_TEXTS = 1_000  # the texts with most copies, which are looked up apart from the others
+PACKED = "bucket int, docs binary, counts binary, places binary, keys binary, checks binary"
 
 
 def distinct_texts(docs: DataFrame) -> DataFrame:
@@ -29,9 +33,15 @@ def distinct_texts(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).where("doc_id IS NOT NULL")
     digests = docs.select("doc_id", F.md5(F.col("text").cast("binary")).alias("digest"))
-    groups = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count_distinct("doc_id").alias("copies"))
-    known = digests.join(groups, "digest").groupBy("doc_id").agg(
-        F.max(F.col("doc_id") != F.col("first_id")).alias("copy"), F.max("copies").alias("copies")
+    groups = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count_distinct("doc_id").alias("copies")).where("copies > 1")
+    # Copies of a frequent text would all be joined by one task: these few texts are broadcast, and their copies spread by id.
+    frequent = groups.orderBy(F.desc("copies"), "digest").limit(FREQUENT_TEXTS).toDF("digest", "frequent_id", "frequent_copies")
+    apart = digests.join(F.broadcast(frequent), "digest", "left").withColumn(
+        "digest", F.when(F.col("frequent_id").isNull(), F.col("digest")).otherwise(F.col("doc_id").cast("string"))
+    )
+    known = apart.join(groups, "digest", "left").groupBy("doc_id").agg(
+        F.max(F.col("doc_id") != F.coalesce("frequent_id", "first_id", "doc_id")).alias("copy"),
+        F.max(F.coalesce("frequent_copies", "copies", F.lit(1))).alias("copies"),
     )
     return docs.dropDuplicates(["doc_id"]).join(known, "doc_id")
 
@@ -53,22 +63,65 @@ def _from_planes(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.concatenate(parts)).view(kind).ravel() if parts else np.zeros(0, kind)
 
 
-def packed(ids: np.ndarray, docs: np.ndarray, places: np.ndarray, keys: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Rows for ``PACKED``: key and place of entries whose rows ``docs`` (ascending) have the given ``ids``."""
+def _rows(buckets: list[int], parts: list[np.ndarray], ids: np.ndarray, docs: np.ndarray, places: np.ndarray, *keys: np.ndarray) -> pa.RecordBatch:
+    cells: list[list] = [buckets, [], [], [], [], []]
+    for at in parts:
+        begins = np.flatnonzero(np.diff(docs[at], prepend=-1))
+        cells[1].append(_planes(ids[docs[at[begins]]].astype(np.int64)))
+        cells[2].append(_planes(np.diff(np.append(begins, len(at))).astype(np.int32)))
+        cells[3].append(_planes(places[at].astype(np.int32)))
+        for cell, half in zip(cells[4:], (*keys, None, None)):
+            cell.append(b"" if half is None else half[at].tobytes())
+    names = ["bucket", "docs", "counts", "places", "keys", "checks"]
+    return pa.record_batch([pa.array(c, t) for c, t in zip(cells, [pa.int32(), *[pa.binary()] * 5])], names)
+
+
+def packed(ids: np.ndarray, docs: np.ndarray, places: np.ndarray, keys: np.ndarray, buckets: int, checks: np.ndarray | None = None) -> pa.RecordBatch:
+    """Rows for ``PACKED``: key and place of entries whose rows ``docs`` (ascending) have the given ``ids``.
+
+    ``checks`` are 64 further bits of each key, for keys that decide what goes.
+    """
     bucket = (keys >> np.uint64(32)) % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
     bounds = np.flatnonzero(np.diff(bucket[order], prepend=np.uint64(buckets), append=np.uint64(buckets)))
-    rows: dict[str, list] = {"bucket": [], "docs": [], "counts": [], "places": [], "keys": []}
-    for low, high in zip(bounds[:-1], bounds[1:]):
-        at = order[low:high]
-        begins = np.flatnonzero(np.diff(docs[at], prepend=-1))
-        rows["bucket"].append(int(bucket[at[0]]))
-        rows["docs"].append(_planes(ids[docs[at[begins]]].astype(np.int64)))
-        rows["counts"].append(_planes(np.diff(np.append(begins, len(at))).astype(np.int32)))
-        rows["places"].append(_planes(places[at].astype(np.int32)))
-        rows["keys"].append(keys[at].tobytes())
-    types = [pa.int32(), *[pa.binary()] * 4]
-    return pa.record_batch([pa.array(v, t) for v, t in zip(rows.values(), types)], list(rows))
+    parts = [order[low:high] for low, high in zip(bounds[:-1], bounds[1:])]
+    return _rows([int(bucket[at[0]]) for at in parts], parts, ids, docs, places, keys, checks)
+
+
+def told(ids: np.ndarray, docs: np.ndarray, marks: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """A row for ``PACKED`` with marks that are settled already: it has no keys and goes to any bucket."""
+    some = [np.arange(len(docs))] if len(docs) else []
+    return _rows([int(b) for b in mix(ids[docs[:1]].astype(np.uint64)) % np.uint64(buckets)], some, ids, docs, marks)
+
+
+class Met:
+    """Keys that one task has met more than once, with the least id of each.
+
+    What it forgets beyond ``most`` keys is sent on again and changes no result.
+    """
+
+    def __init__(self, most: int = 1 << 18):
+        self.most, self.keys, self.checks, self.least = most, np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def meet(self, ids: np.ndarray, keys: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each entry, whether its key was met with a smaller id, and whether it was met more than once."""
+        later, again = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
+        if not len(keys):
+            return later, again
+        order = np.lexsort((ids, checks, keys))
+        ids_, keys_, checks_ = ids[order], keys[order], checks[order]
+        new = np.concatenate(([True], (keys_[1:] != keys_[:-1]) | (checks_[1:] != checks_[:-1])))
+        starts, group = np.flatnonzero(new), np.cumsum(new) - 1
+        several, least = np.diff(np.append(starts, len(order))) > 1, ids_[starts].astype(np.int64)
+        if len(self.keys):
+            at = np.minimum(np.searchsorted(self.keys, keys_[starts]), len(self.keys) - 1)
+            old = (self.keys[at] == keys_[starts]) & (self.checks[at] == checks_[starts])
+            several, least = several | old, np.where(old, np.minimum(least, self.least[at]), least)
+        later[order], again[order] = ids_ > least[group], several[group]
+        heard = [np.concatenate(x) for x in ((keys_[starts][several], self.keys), (checks_[starts][several], self.checks), (least[several], self.least))]
+        kept = np.unique(heard[0], return_index=True)[1][: self.most]
+        self.keys, self.checks, self.least = (x[kept] for x in heard)
+        return later, again
 
 
 def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
@@ -109,17 +162,23 @@ def gathered(marks: DataFrame, name: str) -> DataFrame:
     return marks.groupBy("part").applyInArrow(gather, f"doc_id long, {name} binary")
 
 
-def marked(entries: DataFrame, choose: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]], parts: int, name: str) -> DataFrame:
+def marked(entries: DataFrame, choose: Callable[..., tuple[np.ndarray, np.ndarray]], parts: int, name: str) -> DataFrame:
     """``doc_id`` and packed marks ``name``, from what ``choose`` says about each bucket of ``entries``.
 
-    ``choose`` gets the document ids, places and keys of all entries of a
-    bucket and returns the entries to mark with their marks.
+    ``choose`` gets the document ids, places, keys and checks of all entries of
+    a bucket and returns the entries to mark with their marks. Marks that were
+    settled before pass through.
     """
 
     def decide(table: pa.Table) -> pa.Table:
-        ids = np.repeat(_from_planes(table["docs"], np.int64), _from_planes(table["counts"], np.int32))
-        at, marks = choose(ids, _from_planes(table["places"], np.int32), _joined(table["keys"], np.uint64))
-        return dealt_by_document(ids[at], marks, parts)
+        is_open = pc.greater(pc.binary_length(table["keys"]), 0)
+        (ids, places), (told_ids, told_marks) = (
+            (np.repeat(_from_planes(t["docs"], np.int64), _from_planes(t["counts"], np.int32)), _from_planes(t["places"], np.int32))
+            for t in (table.filter(is_open), table.filter(pc.invert(is_open)))
+        )
+        keys, checks = _joined(table["keys"], np.uint64), _joined(table["checks"], np.uint64)
+        at, marks = choose(ids, places, keys, checks if len(checks) else np.zeros_like(keys))
+        return dealt_by_document(np.concatenate((ids[at], told_ids)), np.concatenate((marks, told_marks)), parts)
 
     return gathered(entries.groupBy("bucket").applyInArrow(decide, MARKS), name)
 

@@ -23,13 +23,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.exchange import MARKS, PACKED, bucket_count, dealt_by_document, distinct_texts, gathered, marked, marks_of, packed
-from tidewater.llm.text import _BYTE_CODES, Block, Prefixes, blocks, covered, ranges
+from tidewater.llm.exchange import MARKS, PACKED, Met, bucket_count, dealt_by_document, distinct_texts, gathered, marked, marks_of, packed, told
+from tidewater.llm.text import _BYTE_CODES, Block, Prefixes, blocks, covered, mix, ranges
 from tidewater.workspace import run_dir
 
 SORTED_BYTES = 1 << 20  # suffixes sorted together; a hash with more neighbourhoods than fit is dealt out by string
 #: What becomes of a neighbourhood: an earlier document holds it alike, its suffixes are sorted, or its strings are dealt out.
 HELD, SORTED, DEALT = range(3)
+_CHECK_CODES = mix(_BYTE_CODES)  # a second code for each byte: strings go by 64 bits more than their keys have
 
 
 def _order(keys: np.ndarray) -> np.ndarray:
@@ -94,6 +95,7 @@ class Neighbourhoods:
     low: np.ndarray
     high: np.ndarray
     keys: np.ndarray  # upper half: the least hash; lower half: digest of the whole neighbourhood
+    checks: np.ndarray  # 64 further bits of that digest
     first: np.ndarray  # bounds of each row's neighbourhoods
 
 
@@ -112,16 +114,17 @@ def neighbourhoods(block: Block, length: int) -> Neighbourhoods:
     low, high = starts[new], starts[np.append(new[1:], len(starts)) - 1] if len(new) else starts[new]
     digest = codes.stretch(low, high + length)
     keys = ((value[new] * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32) << np.uint64(32)) | (digest >> np.uint64(32))
-    return Neighbourhoods(doc[new], low, high, keys, np.searchsorted(doc[new], np.arange(block.rows + 1)))
+    checks = Prefixes(_CHECK_CODES[block.data]).stretch(low, high + length)
+    return Neighbourhoods(doc[new], low, high, keys, checks, np.searchsorted(doc[new], np.arange(block.rows + 1)))
 
 
-def _settled(ids: np.ndarray, places: np.ndarray, keys: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+def _settled(ids: np.ndarray, places: np.ndarray, keys: np.ndarray, checks: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Three times the place of every neighbourhood that may go, plus what becomes of it; up to ``most`` of a hash are sorted."""
     if not len(keys):
         return np.zeros(0, int), np.zeros(0, int)
-    order = np.lexsort((ids, keys))
-    ids_, keys_ = ids[order], keys[order]
-    new = np.concatenate(([True], keys_[1:] != keys_[:-1]))
+    order = np.lexsort((ids, checks, keys))
+    ids_, keys_, checks_ = ids[order], keys[order], checks[order]
+    new = np.concatenate(([True], (keys_[1:] != keys_[:-1]) | (checks_[1:] != checks_[:-1])))
     earlier = ids_ > ids_[np.flatnonzero(new)][np.cumsum(new) - 1]
     hashes = keys_ >> np.uint64(32)
     starts = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1])))
@@ -133,16 +136,6 @@ def _settled(ids: np.ndarray, places: np.ndarray, keys: np.ndarray, most: int) -
     return order[at], 3 * places[order[at]].astype(np.int64) + fate[at]
 
 
-def _later(docs: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The entries whose key an earlier document has too."""
-    order = np.argsort(keys, kind="stable")
-    if not len(order):
-        return order
-    starts = np.flatnonzero(np.concatenate(([True], keys[order][1:] != keys[order][:-1])))
-    earliest = np.repeat(np.minimum.reduceat(docs[order], starts), np.diff(np.append(starts, len(order))))
-    return order[docs[order] > earliest]
-
-
 def _repeated_starts(text: np.ndarray, sizes: np.ndarray, docs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Piece and offset of every string of ``length`` bytes that a piece of an earlier document holds."""
     piece = np.repeat(np.arange(len(sizes)), sizes + 1)  # an end sign follows each piece
@@ -173,29 +166,35 @@ def without_earlier(docs: DataFrame, length: int = 50, sorted_bytes: int = SORTE
     texts, buckets = distinct_texts(docs), bucket_count(docs)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = Met()
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
             for block in blocks(batch["text"]):
-                found = neighbourhoods(block, length)
-                yield packed(ids[block.first :], found.doc, np.arange(len(found.doc)) - found.first[found.doc], found.keys, buckets)
-
-    def single_strings(ids: np.ndarray, block: Block, found: Neighbourhoods, at: np.ndarray) -> pa.RecordBatch:
-        """Rows like those of ``open_pieces``, with a digest for each string and no sizes."""
+                found, own = neighbourhoods(block, length), ids[block.first :]
+                places = np.arange(len(found.doc)) - found.first[found.doc]
+                held, _ = met.meet(own[found.doc], found.keys, found.checks)
+                yield told(own, found.doc[held], 3 * places[held] + HELD, buckets)
+                yield packed(own, found.doc[~held], places[~held], found.keys[~held], buckets, found.checks[~held])
+
+    def single_strings(ids: np.ndarray, block: Block, found: Neighbourhoods, at: np.ndarray, met: Met) -> pa.RecordBatch:
+        """Rows like those of ``open_pieces``, with a digest for each string and no sizes; without digests where an earlier text is known."""
         counts = found.high[at] - found.low[at] + 1
         starts, doc = ranges(found.low[at], counts), np.repeat(found.doc[at], counts)
-        keys = Prefixes(_BYTE_CODES[block.data]).stretch(starts, starts + length)
-        bucket = ((keys >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+        keys, checks = (Prefixes(codes[block.data]).stretch(starts, starts + length) for codes in (_BYTE_CODES, _CHECK_CODES))
+        known, _ = met.meet(ids[doc], keys, checks)
+        bucket = np.where(known, buckets + int(ids[0]) % buckets, (keys >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         begins = np.flatnonzero(np.diff(bucket[order], prepend=-1))
         parts = [order[a:b] for a, b in zip(begins, np.append(begins[1:], len(order)))]
         cells = lambda values: pa.array([values[part].tobytes() for part in parts], pa.binary())
-        none = pa.array([b""] * len(parts), pa.binary())
+        digests = lambda values: pa.array([b"" if known[part[0]] else values[part].tobytes() for part in parts], pa.binary())
         return pa.record_batch({
-            "bucket": pa.array(bucket[order][begins], pa.int32()), "docs": cells(ids[doc].astype(np.int64)), "hashes": none,
-            "starts": cells((starts - block.offsets[doc]).astype(np.int32)), "sizes": none, "pieces": cells(keys),
+            "bucket": pa.array(bucket[order][begins] % buckets, pa.int32()), "docs": cells(ids[doc].astype(np.int64)), "hashes": digests(checks),
+            "starts": cells((starts - block.offsets[doc]).astype(np.int32)), "sizes": pa.array([b""] * len(parts), pa.binary()), "pieces": digests(keys),
         })
 
     def open_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = Met()
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
             for block in blocks(batch["text"]):
@@ -203,7 +202,7 @@ def without_earlier(docs: DataFrame, length: int = 50, sorted_bytes: int = SORTE
                 found = neighbourhoods(block, length)
                 at, apart = (np.concatenate([m[m % 3 == fate] // 3 + found.first[i] for i, m in enumerate(marks)]) for fate in (SORTED, DEALT))
                 if len(apart):
-                    yield single_strings(ids[block.first :], block, found, apart)
+                    yield single_strings(ids[block.first :], block, found, apart, met)
                 hashes = found.keys[at] >> np.uint64(32)
                 order = np.argsort(hashes % np.uint64(buckets), kind="stable")
                 at, hashes = at[order], hashes[order]
@@ -225,11 +224,14 @@ def without_earlier(docs: DataFrame, length: int = 50, sorted_bytes: int = SORTE
 
     def compare(table: pa.Table) -> pa.Table:
         read = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
-        whole = pc.greater(pc.binary_length(table["sizes"]), 0)
-        everything, table = table, table.filter(pc.invert(whole))
+        whole, is_open = (pc.greater(pc.binary_length(table[name]), 0) for name in ("sizes", "pieces"))
+        everything, table = table, table.filter(pc.invert(is_open))
+        ids, places = [read("docs", np.int64)], [read("starts", np.int32)]
+        table = everything.filter(pc.and_(is_open, pc.invert(whole)))
         docs_, starts = read("docs", np.int64), read("starts", np.int32)
-        later = _later(docs_, read("pieces", np.uint64))
-        ids, places = [docs_[later]], [starts[later]]
+        later, _ = Met().meet(docs_, read("pieces", np.uint64), read("hashes", np.uint64))
+        ids.append(docs_[later])
+        places.append(starts[later])
         table = everything.filter(whole)
         docs_, hashes, sizes = read("docs", np.int64), read("hashes", np.uint32), read("sizes", np.int32).astype(np.int64)
         starts, pieces = read("starts", np.int32), read("pieces", np.uint8)
@@ -275,14 +277,15 @@ def without_earlier(docs: DataFrame, length: int = 50, sorted_bytes: int = SORTE
                     "n_removed": pa.array(rows[0], pa.int64()), "n_spans": pa.array(rows[1], pa.int64()), "kept": pa.array(rows[2], pa.binary()),
                 })
 
-    first = texts.where("NOT copy").select("doc_id", "text")
+    # A fixed order of rows lets a task that is run again send the same rows to the same buckets.
+    first = texts.where("NOT copy").select("doc_id", "text").sortWithinPartitions("doc_id")
     # Two joins need these marks; as a table, they are exchanged once.
     folder = run_dir(docs.sparkSession, "earlier_strings")
     settle = partial(_settled, most=sorted_bytes // length)
     marked(first.mapInArrow(cut, PACKED), settle, buckets, "settled").write.parquet(folder)
     settled = docs.sparkSession.read.parquet(folder)
     pieces = "bucket int, docs binary, hashes binary, starts binary, sizes binary, pieces binary"
-    sorted_ = first.join(settled, "doc_id").mapInArrow(open_pieces, pieces).groupBy("bucket").applyInArrow(compare, MARKS)
+    sorted_ = first.join(settled, "doc_id").sortWithinPartitions("doc_id").mapInArrow(open_pieces, pieces).groupBy("bucket").applyInArrow(compare, MARKS)
     starts = gathered(sorted_, "starts")
     return (
         texts.join(settled, "doc_id", "left").join(starts, "doc_id", "left")
