@@ -157,3 +157,16 @@ def test_forecast_beats_the_usual_outcome_and_knows_no_arrival(spark, sf01, scra
     assert sorted((r.flight_id, r.probability_late, r.prediction) for r in again) == sorted((r.flight_id, r.probability_late, r.prediction) for r in found)
     unseen = clean.withColumn("dest", F.when(F.col("month") > 9, "never seen").otherwise(F.col("dest")))
     assert all(0 <= r.probability_late <= 1 for r in FL.forecast_delays(unseen, os.path.join(scratch_dir, "c")).collect())
+
+
+def test_forecast_trains_on_parts_of_bounded_size(spark, sf001, scratch_dir, monkeypatch):
+    clean = FL.clean_flights(spark.read.parquet(os.path.join(sf001, "flights.parquet")))
+    whole = sorted(FL.forecast_delays(clean, os.path.join(scratch_dir, "whole")).collect())
+    monkeypatch.setattr(FL, "FLIGHTS_PER_TASK", 50)
+    parts = FL.spread_flights(clean)
+    sizes = [r["count"] for r in parts.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == clean.count() > 100 and max(sizes) <= 60
+    assert sorted(FL.forecast_delays(clean, os.path.join(scratch_dir, "parts")).collect()) == whole
+    # Hashing makes hundreds of features; the tree gets those that tell flights apart, and one at least.
+    assert 0 < len(FL.forecast_pipeline(clean).getStages()[1].getIndices()) < FL.HASHED_FEATURES // 2
+    assert FL.forecast_pipeline(clean.limit(1)).getStages()[1].getIndices() == [0]

@@ -8,8 +8,9 @@ import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import Binarizer, FeatureHasher, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Binarizer, FeatureHasher, StringIndexer, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -134,14 +135,28 @@ def score_delays(model: PipelineModel, clean: DataFrame) -> DataFrame:
 TAKE_OFF_NUMBERS = ("dep_time", "dep_delay", "distance", "hour", "minute")
 TAKE_OFF_TEXTS = ("carrier", "origin", "dest")
 HASHED_FEATURES = 512
+FLIGHTS_PER_TASK = 200_000  # in training, which keeps up to 4 bytes of each feature for each flight
 LAST_TRAINING_MONTH = 9
 
 
-def forecast_pipeline() -> Pipeline:
-    """A decision tree on what is known at take-off."""
-    hasher = FeatureHasher(inputCols=[*TAKE_OFF_NUMBERS, *TAKE_OFF_TEXTS], outputCol="features", numFeatures=HASHED_FEATURES)
+def forecast_pipeline(flights: DataFrame) -> Pipeline:
+    """A decision tree on what is known at take-off of these ``flights``.
+
+    Most hashed features are the same for all flights. No tree can split on
+    them, so they are left out before it lays out all features of each flight.
+    """
+    hasher = FeatureHasher(inputCols=[*TAKE_OFF_NUMBERS, *TAKE_OFF_TEXTS], outputCol="hashed", numFeatures=HASHED_FEATURES)
+    extremes = hasher.transform(flights).select(Summarizer.metrics("min", "max").summary(F.col("hashed"))).first()[0]
+    varied = [i for i, (low, high) in enumerate(zip(extremes.min.toArray(), extremes.max.toArray())) if low != high]
+    slicer = VectorSlicer(inputCol="hashed", outputCol="features", indices=varied or [0])
     binarizer = Binarizer(threshold=LATE_THRESHOLD, inputCol="arr_delay", outputCol="label")
-    return Pipeline(stages=[hasher, binarizer, DecisionTreeClassifier(maxDepth=6, seed=TREE_SEED)])
+    return Pipeline(stages=[hasher, slicer, binarizer, DecisionTreeClassifier(maxDepth=6, seed=TREE_SEED)])
+
+
+def spread_flights(flights: DataFrame) -> DataFrame:
+    """The flights in parts of bounded size, as a small file holds very many; equal tables give equal parts."""
+    parts = -(-flights.count() // FLIGHTS_PER_TASK)
+    return flights.repartition(parts).sortWithinPartitions(*flights.columns) if parts > 1 else flights
 
 
 def forecast_delays(clean: DataFrame, model_path: str, last_training_month: int = LAST_TRAINING_MONTH) -> DataFrame:
@@ -153,7 +168,7 @@ def forecast_delays(clean: DataFrame, model_path: str, last_training_month: int
     """
     seen = clean.where(F.col("month") <= last_training_month).select(*TAKE_OFF_NUMBERS, *TAKE_OFF_TEXTS, "arr_delay").persist()
     try:
-        forecast_pipeline().fit(seen).save(model_path)
+        forecast_pipeline(seen).fit(spread_flights(seen)).save(model_path)
     finally:
         seen.unpersist()
     scored = score_delays(PipelineModel.load(model_path), clean.where(F.col("month") > last_training_month))
