@@ -271,6 +271,24 @@ def test_search_ranks_by_bm25_over_all_documents(docs, rows):
         assert [(r.doc_id, round(r.score, 4)) for r in sorted(found, key=lambda r: r.rank) if r.query_id == q] == best
 
 
+def test_search_counts_terms_once_for_all_queries(spark, docs, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def rows_read(queries_at_once):
+        monkeypatch.setattr(search, "QUERIES_AT_ONCE", queries_at_once)
+        before = read.value
+        found = search.search(docs.select("doc_id", "text").mapInArrow(counted, "doc_id long, text string"), docs.where("doc_id % 14 = 0"), 5)
+        return read.value - before, sorted(found.collect())
+
+    (few, best), (many, same) = rows_read(100), rows_read(2)
+    assert few == many and best == same
+
+
 def test_licences_match_in_their_canonical_form(spark):
     text = licences.TEXTS["MIT"]
     docs = spark.createDataFrame(
