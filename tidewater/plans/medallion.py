@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as _dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -216,25 +218,33 @@ def clean_tables(spark: SparkSession) -> dict[str, DataFrame]:
     return {t: spark.table(f"silver.{t}_clean") for t in ("lineitem", "orders", "customer", "nation", "region", "part")}
 
 
+# How each mart is made from the clean tables.
+MART_PLANS: dict[str, Callable[[Mapping[str, DataFrame]], DataFrame]] = {
+    "monthly_revenue_by_region": lambda s: gold.monthly_revenue_by_region(s["lineitem"], s["orders"], s["customer"], s["nation"], s["region"]),
+    "customer_lifetime_value": lambda s: gold.customer_lifetime_value(s["lineitem"], s["orders"], s["customer"]),
+    "top_products": lambda s: gold.top_products(s["lineitem"], s["part"]),
+}
+
+
 def compute_marts(clean: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The three marts from clean tables, by name."""
-    s = clean
-    return {
-        "monthly_revenue_by_region": gold.monthly_revenue_by_region(s["lineitem"], s["orders"], s["customer"], s["nation"], s["region"]),
-        "customer_lifetime_value": gold.customer_lifetime_value(s["lineitem"], s["orders"], s["customer"]),
-        "top_products": gold.top_products(s["lineitem"], s["part"]),
-    }
+    return {name: plan(clean) for name, plan in MART_PLANS.items()}
 
 
 def refresh_gold(spark: SparkSession, layout: Layout, clean: Mapping[str, DataFrame] | None = None) -> dict[str, DataFrame]:
-    """Recompute the three marts from the clean tables and publish them together.
+    """Recompute the three marts from the clean tables, side by side, and publish them together.
 
     Every mart is written in full before the first table is switched to its
     new version. A refresh that fails on the way publishes nothing, and the
     next one writes over what it has left.
     """
-    marts = compute_marts(clean or clean_tables(spark))
-    written = {name: Versions(spark, layout.gold(name)).write(df) for name, df in marts.items()}
+    clean = clean or clean_tables(spark)
+
+    def write(name: str) -> str:
+        return Versions(spark, layout.gold(name)).write(MART_PLANS[name](clean))
+
+    with ThreadPoolExecutor(len(MARTS)) as pool:
+        written = dict(zip(MARTS, pool.map(inheritable_thread_target(spark)(write), MARTS)))
     tables = {name: register_table(spark, f"gold.{name}", path, MART_KEYS[name][2]) for name, path in written.items()}
     for name in written:
         Versions(spark, layout.gold(name)).drop_superseded()
