@@ -186,3 +186,15 @@ def test_every_batch_is_logged_and_counted_beyond_the_kept_progress(spark, scrat
     assert sorted(map(tuple, counts.collect())) == [
         ("valid_partsupp_keys", 50, 50, 0), ("valid_quantity", 50, 45, 5), ("valid_supplycost", 50, 45, 5)]
     assert spark.table("silver.partsupp_clean").count() == 40
+
+
+def test_a_failed_refresh_writes_the_other_marts_and_publishes_none(spark, sf001, scratch_dir):
+    layout = M.Layout(scratch_dir)
+    M.refresh_layers(spark, sf001, layout)
+    before = {m: spark.table(f"gold.{m}").count() for m in M.MARTS}
+    clean = M.clean_tables(spark)
+    broken = clean["part"].withColumn("p_name", F.raise_error(F.lit("unreadable")).cast("string"))
+    with pytest.raises(Exception, match="unreadable"):
+        M.refresh_gold(spark, layout, clean | {"part": broken})
+    assert [m for m in M.MARTS if os.path.exists(f"{layout.gold(m)}/v=1/_SUCCESS")] == ["monthly_revenue_by_region", "customer_lifetime_value"]
+    assert {m: spark.table(f"gold.{m}").count() for m in M.MARTS} == before

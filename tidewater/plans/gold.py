@@ -117,12 +117,15 @@ def sold_products(lineitem: DataFrame, part: DataFrame) -> DataFrame:
         F.sum(line_revenue()).alias("_revenue"),
         F.sum(money("l_quantity")).alias("_quantity"),
     )
+    # Every ranking reads the products twice (the values, then the rows);
+    # saving their sums once keeps the line aggregate to a single pass.
+    shared_root(lineitem.sparkSession)
     per_part = per_order.groupBy("l_partkey").agg(
         F.sum("_revenue").cast("decimal(38,4)").alias("total_revenue"),
         F.sum("_quantity").cast("decimal(28,2)").alias("total_quantity"),
         F.count("l_orderkey").cast("bigint").alias("order_count"),
-    )
-    products = per_part.join(
+    ).checkpoint()
+    return per_part.join(
         part.select("p_partkey", "p_name", "p_type"), F.col("l_partkey") == F.col("p_partkey")
     ).select(
         F.col("p_partkey").cast("bigint").alias("product_key"),
@@ -132,10 +135,6 @@ def sold_products(lineitem: DataFrame, part: DataFrame) -> DataFrame:
         "total_quantity",
         "order_count",
     )
-    # Every ranking reads the products twice (the values, then the rows);
-    # saving them once keeps the line aggregate to a single pass.
-    shared_root(products.sparkSession)
-    return products.checkpoint()
 
 
 PRODUCT_COLUMNS = ("product_key", "product_name", "product_type", "total_revenue", "total_quantity", "order_count", "revenue_rank")
