@@ -4,13 +4,26 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from tidewater.functions.columns import value_segment
+from tidewater.functions.columns import line_revenue, money, value_segment
 from tidewater.plans import gold, validation
 
 D, day = Decimal, dt.date
 
 
+def test_revenue_of_any_amount_is_that_of_its_decimals(spark):
+    prices = [0.0, 0.01, 19.99, 1.005, 1.004999, -2.675, 0.125, 90123.45, 999_999_999.99, 1_000_000_000.01, 8e12 + 0.29, None]
+    discounts = [0.0, 0.07, 0.065, 0.29, 1.0, 1.5, -0.1, 2000.5, None]
+    lines = spark.createDataFrame([(p, d) for p in prices for d in discounts], "price double, discount double")
+    for kind in ("double", "decimal(20,6)"):
+        price, discount = F.col("price").cast(kind), F.col("discount").cast(kind)
+        plain = money(price) * (F.lit(1) - money(discount))
+        found = lines.select(line_revenue(price, discount).alias("found"), plain.alias("plain"))
+        assert dict(found.dtypes) == {"found": "decimal(38,4)", "plain": "decimal(38,4)"}
+        assert all(r.found == r.plain for r in found.collect())
+
+
 @pytest.fixture(scope="module")
 def shop(spark):
     """Order 9 is unknown, order 5 has no lines, product 99 is unknown, customer 3 lives in no known nation."""
