@@ -10,10 +10,8 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tidewater.llm import mixing, near_duplicates, quality, suffixes, tokens
 from tidewater.workspace import run_dir
@@ -24,16 +22,10 @@ TASK_BYTES = 4 << 20  # of text that a task encodes, until there are as many as
 MOST_TASKS = 20_000
 
 
-@F.pandas_udf(StringType())
-def whole_characters(kept: pd.Series) -> pd.Series:
-    """The text in these bytes; what a removed string has left of a character it ended in goes too."""
-    return kept.map(lambda data: data.decode("utf-8", "ignore"), na_action="ignore")
-
-
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject. NULL and empty texts, and repeated rows, are scored like all others."""
     model = quality.fitted_on_tables(spark, docs, sf_dir)
-    scored = quality.score(docs.select("text", F.struct("*").alias("row")), model, ("row",))
+    scored = quality.score(docs.select(F.struct("*").alias("row")), model, ("row",), text_in="row")
     return scored.where(F.col("score") >= LEAST_QUALITY).select("row.*")
 
 
@@ -53,7 +45,7 @@ def drop_earlier_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Untouched documents stay as they are, NULL and empty texts included; so do
     rows without ``doc_id``. ``n_chars`` counts what is left.
     """
-    found = suffixes.without_earlier(docs, LEAST_STRING).where("n_removed > 0").select("doc_id", whole_characters("kept").alias("rest"))
+    found = suffixes.without_earlier(docs, LEAST_STRING, as_text=True).where("n_removed > 0").select("doc_id", F.col("kept").alias("rest"))
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(found, "doc_id", "left").where("rest IS NULL OR trim(rest) <> ''")
     return rows.select(with_text(F.col("row"), F.coalesce("rest", "row.text")).alias("row")).select("row.*")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tidewater.llm import mixing
+from tidewater.llm import mixing, quality
 
 # Columns beside those of the documents table, with names that the stages use themselves.
 EXTRA = "size long, _id long, kept boolean, score double, row string, draw int, left string"
@@ -50,6 +50,17 @@ def test_poor_texts_go_and_good_ones_stay(spark, sf01):
     assert sum((r.quality == 1) == (r.stays == 1) for r in judged) / len(judged) > 0.95
 
 
+def test_rows_pass_with_one_copy_of_their_text(spark, table, prose, sf001):
+    docs = table([(1, prose(80)), (2, None), (3, "")])
+    model = quality.fitted_on_tables(spark, docs, sf001)
+    plain = {r.doc_id: r.score for r in quality.score(docs, model).collect()}
+    whole = quality.score(docs.select(F.struct("*").alias("row")), model, ("row",), text_in="row")
+    assert {r.row.doc_id: r.score for r in whole.collect()} == plain
+    # Each Python step of a task holds a worker of its own, whose memory stays taken.
+    plan = corpus_pipeline.drop_earlier_strings(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "EvalPython" not in plan
+
+
 def test_one_of_each_group_of_near_duplicates_stays(spark, table, prose):
     first, other = prose(200), prose(50)
     texts = [(5, first), (2, first + " end"), (9, re.sub("[a-z]", lambda m: m[0].upper(), first)), (4, other), (7, other), (1, None), (3, ""), (6, ""), (None, other)]

@@ -191,17 +191,18 @@ def fit(docs: DataFrame, labels: DataFrame, most_rows: int = 4_000, hidden: int
     return Model(vectors, centre, scale, layers, _temperature(_forward(layers, x[cut:])[1], y[cut:]))
 
 
-def score(docs: DataFrame, model: Model, columns: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def score(docs: DataFrame, model: Model, columns: tuple[str, ...] = ("doc_id",), text_in: str | None = None) -> DataFrame:
     """The given ``columns`` and the quality ``score`` (0 to 1, calibrated) of every row, by its whole ``text``.
 
     NULL and empty texts pool to the zero vector and are scored as such;
-    repeated rows are scored each.
+    repeated rows are scored each. ``text_in`` names a struct among the columns
+    that holds ``text``: whole rows then pass through with one copy of their text.
     """
-    docs = docs.select(*columns, F.col("text").alias("_scored"))
+    docs = docs.select(*columns) if text_in else docs.select(*columns, F.col("text").alias("_scored"))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch["_scored"]):
+            for block in blocks(batch[text_in].field("text") if text_in else batch["_scored"]):
                 pooled = _pool(*_word_ids(block), model.vectors)
                 rows = [batch[c].slice(block.first, block.rows) for c in range(len(columns))]
                 yield pa.record_batch([*rows, pa.array(model.probability(pooled))], [*columns, "score"])

@@ -153,7 +153,7 @@ def _repeated_starts(text: np.ndarray, sizes: np.ndarray, docs: np.ndarray, leng
     return piece[hit], hit - begins[piece[hit]]
 
 
-def without_earlier(docs: DataFrame, length: int = 50, sorted_bytes: int = SORTED_BYTES) -> DataFrame:
+def without_earlier(docs: DataFrame, length: int = 50, sorted_bytes: int = SORTED_BYTES, as_text: bool = False) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the ``kept`` bytes of ``docs(doc_id, text)``.
 
     A byte of the UTF-8 text goes if a string of ``length`` bytes that covers
@@ -162,6 +162,8 @@ def without_earlier(docs: DataFrame, length: int = 50, sorted_bytes: int = SORTE
     of removed bytes. NULL texts count as empty; rows that repeat a ``doc_id``
     count once, rows without one are left out. Other columns are ignored.
     ``sorted_bytes`` bounds what is sorted together and does not change the result.
+    With ``as_text``, ``kept`` is a text: what a removed string has left of a
+    character that it ended in goes too.
     """
     texts, buckets = distinct_texts(docs), bucket_count(docs)
 
@@ -271,10 +273,11 @@ def without_earlier(docs: DataFrame, length: int = 50, sorted_bytes: int = SORTE
                     own = gone[begin:end]
                     rows[0].append(int(own.sum()))
                     rows[1].append(int(np.count_nonzero(own[1:] & ~own[:-1])) + int(own[:1].sum()))
-                    rows[2].append(block.data[begin:end][~own].tobytes())
+                    left = block.data[begin:end][~own].tobytes()
+                    rows[2].append(left.decode("utf-8", "ignore") if as_text else left)
                 yield pa.record_batch({
                     "doc_id": batch["doc_id"].slice(block.first, block.rows), "n_bytes": pa.array(np.diff(block.offsets)),
-                    "n_removed": pa.array(rows[0], pa.int64()), "n_spans": pa.array(rows[1], pa.int64()), "kept": pa.array(rows[2], pa.binary()),
+                    "n_removed": pa.array(rows[0], pa.int64()), "n_spans": pa.array(rows[1], pa.int64()), "kept": pa.array(rows[2], pa.string() if as_text else pa.binary()),
                 })
 
     # A fixed order of rows lets a task that is run again send the same rows to the same buckets.
@@ -290,7 +293,7 @@ def without_earlier(docs: DataFrame, length: int = 50, sorted_bytes: int = SORTE
     return (
         texts.join(settled, "doc_id", "left").join(starts, "doc_id", "left")
         .select("doc_id", "text", "copy", "settled", "starts")
-        .mapInArrow(kept, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+        .mapInArrow(kept, f"doc_id long, n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}")
     )
 
 
