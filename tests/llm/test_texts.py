@@ -15,6 +15,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tidewater.llm import exchange, fingerprints, licences, mixing, near_duplicates, passages, quality, search, suffixes, tokens, toxicity
 from tidewater.llm.text import LETTERS, blocks, words
@@ -71,6 +72,20 @@ def test_near_duplicates_are_found_among_many_pages_of_one_template(spark):
     assert found == {i: pages - 1 - i if i >= pages - pairs else i for i in range(pages)}
 
 
+def test_texts_are_set_apart_from_their_regions_by_one_python_step(spark):
+    """Each Python step of a task holds a worker of its own, whose memory stays taken."""
+    texts = spark.createDataFrame([(1, "a b c d"), (2, "a b c x"), (1, "y"), (3, "y"), (2, None), (9, "in no region")], "doc_id long, text string").coalesce(1)
+    regions = spark.createDataFrame([(1, [7, 8]), (2, [7]), (3, [7, 8])], "doc_id long, regions array<long>")
+    sets = {t: near_duplicates._shingle_sets(next(blocks(pa.array([t]))), 1)[0] for t in ("a b c d", "a b c x", "a b c", "y", "")}
+    common = spark.createDataFrame([(7, sets["a b c"].tobytes(), 1, sets["a b c d"].tobytes()), (8, sets["y"].tobytes(), 3, sets["y"].tobytes())], "region long, common binary, centre long, centre_set binary")
+    found = near_duplicates._set_apart(texts, F.broadcast(regions), F.broadcast(common), 60, 1)
+    assert found._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    apart = lambda text, other: np.setxor1d(sets[text], sets[other]).tobytes()
+    wanted = [(7, 1, 4, apart("a b c d", "a b c"), 1, True), (8, 1, 4, apart("a b c d", "y"), 3, False), (7, 2, 4, apart("a b c x", "a b c"), 1, True)]
+    wanted += [(7, i, 1, apart("y", "a b c"), 1, False) for i in (1, 3)] + [(8, i, 1, b"", 3, True) for i in (1, 3)] + [(7, 2, 0, apart("", "a b c"), 1, False)]
+    assert sorted((r.region, r.doc_id, r["size"], bytes(r.apart), r.centre, r.central) for r in found.collect()) == sorted(wanted)
+
+
 @pytest.mark.parametrize("pages", [3_000, 20_000])
 def test_near_duplicates_are_found_among_pages_that_differ_in_common_words_only(spark, pages):
     """Every word that sets pages apart is held by hundreds of them, so no rare word brings a pair together."""

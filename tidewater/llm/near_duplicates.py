@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -192,25 +193,43 @@ def _near(size: np.ndarray, other: np.ndarray, apart: np.ndarray, percent: int)
 APART = "region long, doc_id long, size long, apart binary, centre long, central boolean"
 
 
-def _differences(percent: int):
+def _differences(percent: int, shingle: int):
     """How each document differs from its region's common text, and whether it is linked with the region's centre."""
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, apart, central = [], [], []
-            for own, common, centre in zip(*(batch[c].to_pylist() for c in ("shingles", "common", "centre_set"))):
-                own, common, centre = (np.frombuffer(x, np.uint64) for x in (own, common, centre))
-                sizes.append(len(own))
-                apart.append(np.setxor1d(own, common, assume_unique=True).tobytes())
-                central.append(bool(_near(len(own), len(centre), len(np.setxor1d(own, centre, assume_unique=True)), percent)))
-            yield pa.record_batch({
-                "region": batch["region"], "doc_id": batch["doc_id"], "size": pa.array(sizes, pa.int64()), "apart": pa.array(apart, pa.binary()),
-                "centre": batch["centre"], "central": pa.array(central, pa.bool_()),
-            })
+            # A document has a row for each of its regions, mostly side by side: equal neighbours are one text here.
+            text = batch["text"]
+            new = pc.fill_null(pc.not_equal(text[1:], text[:-1]), True).to_numpy(zero_copy_only=False)
+            starts = np.flatnonzero(np.concatenate((np.ones(min(len(text), 1), bool), new, [True])))
+            for block in blocks(text.take(pa.array(starts[:-1]))):
+                bounds = starts[block.first : block.first + block.rows + 1]
+                rows, sets = batch.slice(bounds[0], bounds[-1] - bounds[0]), _shingle_sets(block, shingle)
+                sizes, apart, central = [], [], []
+                for i, common, centre in zip(np.repeat(np.arange(block.rows), np.diff(bounds)), rows["common"], rows["centre_set"]):
+                    own, common, centre = sets[i], *(np.frombuffer(x.as_buffer(), np.uint64) for x in (common, centre))
+                    sizes.append(len(own))
+                    apart.append(np.setxor1d(own, common, assume_unique=True).tobytes())
+                    central.append(bool(_near(len(own), len(centre), len(np.setxor1d(own, centre, assume_unique=True)), percent)))
+                yield pa.record_batch({
+                    "region": rows["region"], "doc_id": rows["doc_id"], "size": pa.array(sizes, pa.int64()), "apart": pa.array(apart, pa.binary()),
+                    "centre": rows["centre"], "central": pa.array(central, pa.bool_()),
+                })
 
     return compared
 
 
+def _set_apart(texts: DataFrame, regions: DataFrame, common: DataFrame, percent: int, shingle: int) -> DataFrame:
+    """``APART`` for every document and each of its ``regions``.
+
+    One Python step does it all: each further one would hold a worker of its own in every task.
+    """
+    return (
+        texts.join(regions, "doc_id").select("doc_id", "text", F.explode("regions").alias("region")).join(common, "region")
+        .select("region", "doc_id", "text", "common", "centre", "centre_set").mapInArrow(_differences(percent, shingle), APART)
+    )
+
+
 def _compared_parts(percent: int):
     """Links of the asking documents of one part of a region with all documents of another one.
 
@@ -268,12 +287,7 @@ def _crowded_links(members: DataFrame, texts: DataFrame, percent: int, shingle:
     )
     set_bytes = common.agg(F.max(F.octet_length("common") + F.octet_length("centre_set"))).first()[0] or 0
     regions = members.groupBy("doc_id").agg(F.collect_list("region").alias("regions")).checkpoint()  # one for each order at most
-    apart = (
-        texts.join(bounded(regions, 40 + 8 * ORDERS), "doc_id").select("doc_id", "regions", "text")
-        .mapInArrow(_packed_sets(shingle), "doc_id long, regions array<long>, shingles binary")
-        .select("doc_id", "shingles", F.explode("regions").alias("region")).join(bounded(common, set_bytes), "region")
-        .select("region", "doc_id", "shingles", "common", "centre", "centre_set").mapInArrow(_differences(percent), APART).checkpoint()
-    )
+    apart = _set_apart(texts, bounded(regions, 40 + 8 * ORDERS), bounded(common, set_bytes), percent, shingle).checkpoint()
     asking = apart.groupBy("region").agg(
         F.count_if(~F.col("central")).alias("asking"), F.count("*").alias("docs"), F.sum(F.octet_length("apart") / 8).alias("shingles")
     ).where("asking > 0")
